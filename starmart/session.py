@@ -47,3 +47,38 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder, unique to this call."""
     return f"{shared_folder(spark)}/starmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[int] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Jobs with Python steps (pandas functions) run code of this package on
+    the executors.  The package is zipped on the driver once per session and
+    registered with ``addPyFile``; Spark copies it to every executor.
+    """
+    import io
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for base, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    folder = tempfile.mkdtemp(prefix="starmart-code-")
+    path = os.path.join(folder, "starmart.zip")
+    with open(path, "wb") as handle:
+        handle.write(buffer.getvalue())
+    sc.addPyFile(path)
+    _shipped.add(id(sc))
