@@ -38,11 +38,43 @@ def sheet_star(spark: SparkSession, folder: str) -> Star:
 
 
 def publish(spark: SparkSession, folder: str, root: str, spec: StarSpec | None = None,
-            check_keys: bool = False) -> store.TableList:
+            check_keys: bool = False, after_table=None) -> store.TableList:
     """Read the sheet, normalise headers, split by the layout and store the star."""
     spec = spec or sales_spec(spark, folder)
     star = split_star(tables.sales_sheet(spark, folder), spec)
-    return store.publish_star(star, root, check_keys=check_keys, source=_source_id(spark, folder))
+    return store.publish_star(star, root, check_keys=check_keys, source=_source_id(spark, folder),
+                              after_table=after_table)
+
+
+class PublishStopped(RuntimeError):
+    """A publish was stopped part way through."""
+
+
+def republish_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, stop a second publish part way, check loads, then publish again.
+
+    The second publish is stopped after its first two tables are complete,
+    leaving partial output in the unused slot.  A load at that point must
+    return the first star unchanged; the rerun overwrites the partial
+    output and commits.  Returns the load summary after the rerun.
+    """
+    root = new_work_folder(spark, "republish")
+    first = publish(spark, folder, root)
+
+    def stop_after_two(name, written=[]):
+        written.append(name)
+        if len(written) == 2:
+            raise PublishStopped(f"stopped after {written}")
+
+    try:
+        publish(spark, folder, root, after_table=stop_after_two)
+    except PublishStopped:
+        pass
+    during = store.read_table_list(spark, root, first.name)
+    if during.generation != first.generation or [t.path for t in during.tables] != [t.path for t in first.tables]:
+        raise AssertionError("a stopped publish changed what loads see")
+    publish(spark, folder, root)
+    return store.loaded_summary(store.load_star(spark, root, first.name))
 
 
 def _source_id(spark: SparkSession, folder: str) -> str:

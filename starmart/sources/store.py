@@ -97,12 +97,15 @@ def read_table_list(spark: SparkSession, root: str, name: str) -> TableList:
 
 def write_tables(spark: SparkSession, root: str, name: str,
                  tables: list[tuple[str, str, str | None, DataFrame]],
-                 source: str = "", pinned: tuple[str, ...] = ()) -> TableList:
+                 source: str = "", pinned: tuple[str, ...] = (),
+                 after_table=None) -> TableList:
     """Write ``(table name, role, dimension, frame)`` tables, then the table list.
 
     Frames are written as they are (callers de-duplicate).  Each table goes
     to the slot the current generation does not use, replacing what that
-    slot held; the new table list is committed last.
+    slot held; the new table list is committed last.  ``after_table`` is
+    called with each table name once that table is complete (progress
+    reporting; an exception raised there stops the publish).
     """
     folder = star_folder(root, name)
     gen = latest_generation(spark, folder) + 1
@@ -113,12 +116,15 @@ def write_tables(spark: SparkSession, root: str, name: str,
         frame.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         stored.append(StoredTable(table_name, role, path, list(frame.columns), written.count(), dimension))
+        if after_table is not None:
+            after_table(table_name)
     listing = TableList(dataset_name(name), gen, stored, source, tuple(pinned))
     hadoopfs.write_text_atomically(spark, f"{folder}/{LIST_FOLDER}", f"gen-{gen:09d}.json", listing.to_json())
     return listing
 
 
-def publish_star(star: Star, root: str, check_keys: bool = False, source: str = "") -> TableList:
+def publish_star(star: Star, root: str, check_keys: bool = False, source: str = "",
+                 after_table=None) -> TableList:
     """Store a star: each dimension, then the fact, then the table list.
 
     With ``check_keys`` the publish fails before writing anything when a
@@ -129,7 +135,7 @@ def publish_star(star: Star, root: str, check_keys: bool = False, source: str =
     spark = star.fact.sparkSession
     tables = [(star.spec.dim_table(d), "dimension", d, df) for d, df in star.dims.items()]
     tables.append((star.spec.fact_table, "fact", None, star.fact))
-    return write_tables(spark, root, star.spec.name, tables, source, star.spec.pinned)
+    return write_tables(spark, root, star.spec.name, tables, source, star.spec.pinned, after_table)
 
 
 @dataclass
