@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import decimal_sum, money_sum, present
 from starmart.functions.months import fill_month_gaps, fill_month_gaps_by_group, month_label, month_start
+from starmart.session import shared_folder
 
 ORDERDATE = "ORDERDATE"
 REVENUE = "REVENUE"
@@ -247,7 +248,7 @@ def kpi_report(joined: DataFrame, n: int = 10) -> DataFrame:
 
     One grouping-sets aggregate over the joined rows yields the monthly,
     segment and customer groups together (the joined table is read once);
-    each KPI is then derived from those small aggregates.  Columns: KPI,
+    the aggregate is checkpointed and each KPI is derived from it.  Columns: KPI,
     POSITION, MONTHSTART, CUSTOMERSEGMENT, CUSTOMERID, CUSTOMERNAME, VALUE.
     """
     month = month_start(F.col(ORDERDATE)).alias("MONTHSTART")
@@ -257,8 +258,11 @@ def kpi_report(joined: DataFrame, n: int = 10) -> DataFrame:
         .agg(F.grouping_id().alias("__gid"), decimal_sum(F.col(REVENUE)).alias("__rev"),
              F.count(F.lit(1)).alias("__rows"), F.count(F.col(ORDERID)).alias("__orders"))
     sets = sets.withColumn("__rev", F.coalesce(F.col("__rev"), F.lit(0).cast("decimal(38,6)")).cast("double"))
-    # Every KPI below derives from ``sets``; Spark reuses its shuffle output
-    # across the branches, so the joined rows are aggregated once.
+    # Every KPI below derives from ``sets``, one row per month, segment or
+    # customer group.  Checkpointing it (to the session's checkpoint folder)
+    # runs the star join and the aggregate once instead of once per branch.
+    shared_folder(joined.sparkSession)
+    sets = sets.checkpoint(eager=True)
     # grouping_id bits follow the column order MONTHSTART, SEGMENT, CUSTOMERID, CUSTOMERNAME.
     monthly = sets.where((F.col("__gid") == 0b0111) & F.col("MONTHSTART").isNotNull()) \
         .select("MONTHSTART", F.col("__rev").alias(REVENUE), F.col("__rows").alias("ORDERSPERMONTH"))
