@@ -7,7 +7,7 @@ month, segment or customer group, never over raw lines.  Grouping keys
 must be present: rows with a null key are left out of that KPI.  Revenue
 sums skip null and NaN, and an all-missing group sums to 0.
 
-Option strings follow the original reporting functions: they ignore case
+Option strings ignore case
 and spaces (``"customer segment"`` equals ``"CUSTOMERSEGMENT"``).
 """
 
@@ -72,7 +72,8 @@ def running_mean(counts: DataFrame, measure: str, out: str) -> DataFrame:
 def running_avg_order_volume(joined: DataFrame) -> DataFrame:
     """MONTHSTART, MONTH, AVERAGEGORDERVOLUMEPERMONTH: running mean of monthly counts.
 
-    The column name keeps the spelling of the original report.
+    The column name keeps its established spelling, stray G included, so
+    existing dashboards keep working.
     """
     means = running_mean(_order_counts(joined), "ORDERSPERMONTH", "AVERAGEGORDERVOLUMEPERMONTH")
     return _labelled(means, "AVERAGEGORDERVOLUMEPERMONTH")
