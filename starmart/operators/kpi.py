@@ -7,8 +7,8 @@ month, segment or customer group, never over raw lines.  Grouping keys
 must be present: rows with a null key are left out of that KPI.  Revenue
 sums skip null and NaN, and an all-missing group sums to 0.
 
-Option strings ignore case
-and spaces (``"customer segment"`` equals ``"CUSTOMERSEGMENT"``).
+Option strings ignore case and spaces (``"customer segment"`` equals
+``"CUSTOMERSEGMENT"``).
 """
 
 from __future__ import annotations
