@@ -4,15 +4,8 @@ Two ids are linked when rows of both carry the same name after trimming,
 NFC normalisation and Unicode case-folding.  Groups are the connected
 components of the bipartite id-name graph, labelled by their smallest id.
 
-The components are found with iterative min-label propagation over
-DataFrames: every name takes the smallest label of its ids, every id the
-smallest label of its names, followed by a pointer-jumping step (an id
-takes the label of its label) that shortens long chains.  Each round is
-a few aggregations and joins, and each new label table is checkpointed
-to the session's checkpoint folder so the plan never grows with the
-number of rounds.  A name shared by very many ids is a hot key; its
-minimum is combined on the map side and adaptive execution splits the
-skewed join.
+Each name links its ids to the smallest of them, so a name shared by very
+many ids gives as many links as it has ids.
 """
 
 from __future__ import annotations
@@ -24,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.session import shared_folder, ship_code
+from starmart.operators.components import connected_components
+from starmart.session import ship_code
 
 
 @F.pandas_udf(T.StringType())
@@ -38,32 +32,6 @@ def fold_name(names: pd.Series) -> pd.Series:
     return names.map(fold)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite graph given as (ID, NAME) edges.
-
-    Returns ID, GROUPID (the smallest ID of the component).
-    """
-    spark = edges.sparkSession
-    shared_folder(spark)
-    edges = edges.distinct().checkpoint()
-    labels = edges.select("ID").distinct().withColumn("LABEL", F.col("ID")).checkpoint()
-    for _ in range(max_rounds):
-        by_name = edges.join(labels, "ID").groupBy("NAME").agg(F.min("LABEL").alias("NLABEL"))
-        by_id = edges.join(by_name, "NAME").groupBy("ID").agg(F.min("NLABEL").alias("CAND"))
-        step = labels.join(by_id, "ID", "left").select(
-            "ID", F.least(F.col("LABEL"), F.coalesce(F.col("CAND"), F.col("LABEL"))).alias("LABEL"))
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.LABEL") == F.col("b.ID"), "left").select(
-            F.col("a.ID").alias("ID"),
-            F.least(F.col("a.LABEL"), F.coalesce(F.col("b.LABEL"), F.col("a.LABEL"))).alias("LABEL"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("LABEL", "OLD"), "ID") \
-            .where(F.col("LABEL") != F.col("OLD")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("ID", F.col("LABEL").alias("GROUPID"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def resolve_identities(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """One row per distinct non-null id: CUSTOMERID, GROUPID."""
     ship_code(df.sparkSession)
@@ -71,6 +39,7 @@ def resolve_identities(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
     edges = (df.where(F.col(id_col).isNotNull() & F.col(name_col).isNotNull())
              .select(F.col(id_col).alias("ID"), F.col(name_col).alias("RAW")).distinct()
              .select("ID", fold_name(F.col("RAW")).alias("NAME")).where(F.col("NAME").isNotNull()))
-    groups = connected_components(edges)
-    return ids.join(groups, "ID", "left").select(
-        F.col("ID").alias("CUSTOMERID"), F.coalesce(F.col("GROUPID"), F.col("ID")).alias("GROUPID"))
+    first = edges.groupBy("NAME").agg(F.min("ID").alias("B"))
+    groups = connected_components(edges.join(first, "NAME").select(F.col("ID").alias("A"), "B"))
+    return ids.join(groups, ids.ID == groups.NODE, "left").select(
+        F.col("ID").alias("CUSTOMERID"), F.coalesce("COMPONENT", "ID").alias("GROUPID"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for.  Adaptive execution coalesces small
 #: shuffle partitions, splits skewed join partitions and switches joins to
@@ -44,12 +44,36 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+_made: list[str] = []
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder, unique to this call."""
-    return f"{shared_folder(spark)}/starmart/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/starmart/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.append(folder)
+    return folder
+
 
+def clear_work_folders(spark: SparkSession) -> None:
+    """Delete the work folders that this process has made so far.
+
+    Call it when no DataFrame returned earlier is still to be read.
+    """
+    from starmart.sources import hadoopfs
 
-_shipped: set[int] = set()
+    while _made:
+        hadoopfs.delete(spark, _made.pop())
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back.
+
+    This cuts the lineage: later steps start from files that survive the
+    loss of an executor.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -65,7 +89,7 @@ def ship_code(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if getattr(sc, "_starmart_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buffer = io.BytesIO()
@@ -81,4 +105,4 @@ def ship_code(spark: SparkSession) -> None:
     with open(path, "wb") as handle:
         handle.write(buffer.getvalue())
     sc.addPyFile(path)
-    _shipped.add(id(sc))
+    sc._starmart_shipped = True

@@ -61,6 +61,12 @@ def write_text_atomically(spark: SparkSession, folder: str, name: str, text: str
     return f"{folder}/{name}"
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made; an absent one is fine."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of a file or folder's current content: names, sizes, times."""
     fs, jpath = _fs_and_path(spark, path)
