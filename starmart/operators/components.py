@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starmart.session import saved
 
 
+EDGES_PER_FILE = 500_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns A, B) with its component's smallest node.
 
@@ -24,9 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = saved(
         edges.where("A <> B").select(F.greatest("A", "B").alias("A"), F.least("A", "B").alias("B")).distinct(),
         "components")
-    before = None
-    while before != (before := _fingerprint(current)):
-        current = saved(_small_star(_large_star(current)), "components")
+    before, now = None, _fingerprint(current)
+    while before != now:
+        # There are never more edges than at first: few edges need few files.
+        files = 1 + now[0] // EDGES_PER_FILE
+        current = saved(_small_star(_large_star(current)).coalesce(files), "components")
+        before, now = now, _fingerprint(current)
     return (nodes.join(current.select(F.col("A").alias("NODE"), "B"), "NODE", "left")
             .select("NODE", F.coalesce("B", "NODE").alias("COMPONENT")))
 
