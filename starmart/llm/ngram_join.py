@@ -15,12 +15,13 @@ between groups is left unchecked.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +34,7 @@ from starmart.session import saved, ship_code
 PERCENT = 75
 
 #: Counters of the document frequencies, which only order the lists by length.
-_COUNTERS = 1 << 22
+_COUNTERS, _PARTS = 1 << 22, 64
 
 #: A list expected to name more documents than this is split into lanes.
 _LANE = 20_000
@@ -63,7 +64,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(_linked(docs, signed, tries, percent), "links")
     groups = saved(_labels(alone, links), "link-groups")
 
-    more = _linked(docs, signed, _counted(_pairs_across(lists, groups), percent), percent)
+    more = _linked(docs, signed, _pairs_across(lists, groups, percent), percent)
     links = links.union(saved(more, "links"))
     groups = _labels(alone, links)
 
@@ -104,20 +105,25 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
             sets = list(shingle_sets(batch.column(0).to_pylist()))
             at, n = np.unique(_counter(np.concatenate(sets)), return_counts=True)
             seen[at] += n.astype(np.uint32)
-        yield pa.record_batch([pa.array([np.minimum(seen, 65535).astype("<u2").tobytes()], pa.binary())], ["C"])
+        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(seen, _PARTS)]
+        yield pa.record_batch([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["PART", "COUNTS"])
 
-    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a + b
+    def add(rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+        total: dict[int, np.ndarray] = {}
+        for part, counts in rows:
+            total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts), dtype=np.uint32)
+        return ((part, counts.tobytes()) for part, counts in total.items())
 
-    counts = docs.select("TEXT").mapInArrow(count, "C binary").rdd
-    return (counts.map(lambda row: np.frombuffer(row[0], "<u2").astype(np.uint32))
-            .treeReduce(add, depth=3))
+    counts = docs.select("TEXT").mapInArrow(count, "PART int, COUNTS binary")
+    parts = dict(counts.rdd.map(tuple).partitionBy(16).mapPartitions(add).collect())
+    empty = bytes(4 * _COUNTERS // _PARTS)
+    return np.frombuffer(b"".join(parts.get(i, empty) for i in range(_PARTS)), dtype=np.uint32)
 
 
 def _short_lists(docs: DataFrame, percent: int) -> DataFrame:
     """The entries of the shortest lists of each document that other documents share.
 
-    Columns LIST, LANE, NODE, N and the smallest and largest node of the lane.
+    Columns LIST, LANE, NODE, N, RANK (of the list among the node's, shortest first) and the smallest and largest node of the lane.
     """
     spark = docs.sparkSession
     frequencies = spark.sparkContext.broadcast(_frequencies(docs))
@@ -125,7 +131,7 @@ def _short_lists(docs: DataFrame, percent: int) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, done = frequencies.value, set()
         for batch in slices(batches):
-            lists, lanes, nodes, sizes = [], [], [], []
+            lists, lanes, nodes, sizes, ranks = [], [], [], [], []
             for shingles in shingle_sets(batch.column(0).to_pylist()):
                 node, n = _node(shingles), len(shingles)
                 if not n or node in done:
@@ -135,19 +141,20 @@ def _short_lists(docs: DataFrame, percent: int) -> DataFrame:
                 often = count[_counter(shingles)].astype(np.uint64)
                 # One fixed order for all documents: by frequency, then by hash.
                 order = (np.minimum(often, np.uint64(65535)) << np.uint64(48)) | (shingles & np.uint64(2**48 - 1))
-                pick = np.argpartition(order, short - 1)[:short]
+                pick = np.argsort(order)[:short]
                 lists.append(order[pick].astype(np.int64))
                 wide = (often[pick] // np.uint64(_LANE)).astype(np.int64)
                 lanes.append(np.where(wide > 0, node % (wide + 1), -1))
                 nodes.append(np.full(short, node, dtype=np.int64))
-                sizes.append(np.full(short, n, dtype=np.int64))
+                sizes.append(np.full(short, n, dtype=np.int32))
+                ranks.append(np.arange(short, dtype=np.int32))
             if lists:
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (lists, lanes, nodes, sizes)],
-                                      ["LIST", "LANE", "NODE", "N"])
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (lists, lanes, nodes, sizes, ranks)],
+                                      ["LIST", "LANE", "NODE", "N", "RANK"])
 
     lane = Window.partitionBy("LIST", "LANE")
     return saved(
-        docs.select("TEXT").mapInArrow(entries, "LIST long, LANE long, NODE long, N long")
+        docs.select("TEXT").mapInArrow(entries, "LIST long, LANE long, NODE long, N int, RANK int")
         .withColumn("LOW", F.min(F.struct("NODE", "N")).over(lane))
         .withColumn("HIGH", F.max(F.struct("NODE", "N")).over(lane))
         .where("LOW.NODE <> HIGH.NODE OR LANE >= 0"), "short-lists")
@@ -165,27 +172,38 @@ def _hub_pairs(lists: DataFrame) -> DataFrame:
     return pair("LOW").union(pair("HIGH")).union(across).where("NODE <> NODE2")
 
 
-def _pairs_across(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of different groups on lists that name more than one group."""
-    named = lists.select("LIST", "NODE", "N").join(groups, "NODE")
+def _needed(percent: int) -> Column:
+    """The overlap T that links sets of N and N2 shingles."""
+    return F.ceil((F.col("N") + F.col("N2")) * percent / (100 + percent))
+
+
+def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that may be linked, from lists that name more than one group.
+
+    Sets that share T shingles share one of the first N - T + 1 of either, and
+    what they share before and after it must make up the rest.
+    """
+    named = lists.select("LIST", "NODE", "N", "RANK").join(groups, "NODE")
     mixed = (named.groupBy("LIST").agg(F.min("COMPONENT").alias("_low"), F.max("COMPONENT").alias("_high"))
              .where("_low <> _high").select("LIST"))
     named = saved(named.join(mixed, "LIST"), "open-lists")
-    other = named.select("LIST", *(F.col(c).alias(f"{c}2") for c in ("NODE", "N", "COMPONENT")))
-    return (named.join(other, "LIST").where("NODE < NODE2 AND COMPONENT <> COMPONENT2")
-            .select("NODE", "N", "NODE2", "N2"))
+    other = named.select("LIST", *(F.col(c).alias(f"{c}2") for c in ("NODE", "N", "RANK", "COMPONENT")))
+    needed = _needed(percent)
+    near = ((F.col("RANK") <= F.col("N") - needed) & (F.col("RANK2") <= F.col("N2") - needed)
+            & (F.least("RANK", "RANK2") + F.least(F.col("N") - F.col("RANK"), F.col("N2") - F.col("RANK2")) >= needed))
+    return (named.join(other, "LIST").where("NODE < NODE2 AND COMPONENT <> COMPONENT2").where(near)
+            .select(F.col("NODE").alias("A"), F.col("NODE2").alias("B")))
 
 
 def _counted(pairs: DataFrame, percent: int) -> DataFrame:
-    """Count the short lists that a pair shares, and keep pairs that can still be linked.
+    """Count the short lists on which a node meets a hub, and keep pairs that look linked.
 
     What the short lists don't show lies on the long lists of one of the two.
     """
     fits = F.least("N", "N2") * 100 >= F.greatest("N", "N2") * percent
-    needed = F.ceil((F.col("N") + F.col("N2")) * percent / (100 + percent))
     on_long_lists = F.ceil(F.greatest("N", "N2") * percent / 100) - 1
     return (pairs.where(fits).groupBy("NODE", "N", "NODE2", "N2").agg(F.count("*").alias("SHARED"))
-            .where(F.col("SHARED") + on_long_lists >= needed)
+            .where(F.col("SHARED") + on_long_lists >= _needed(percent))
             .select(F.col("NODE").alias("A"), F.col("NODE2").alias("B"), "SHARED"))
 
 
