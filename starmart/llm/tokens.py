@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
 #: Words that a process remembers before it starts anew, and the longest of them.
-_WORDS, _LONGEST = 400_000, 64
+_WORDS, _LONGEST = 1_000_000, 64
+
+#: A word of Latin letters with or without symbols behind it.  Such symbols are tokens of their own,
+#: capitals count as small letters, and no accent can join the two parts.
+_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -30,6 +35,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._known: dict[str, bytes] = {"": b""}
+        self._last = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._last[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         known = self._known
@@ -37,16 +44,33 @@ class WordEncoder:
             self._known = known = {"": b""}
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*split) - known.keys())
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            for word, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        parts = [(m[1].lower(), m[2]) if (m := _PARTS.fullmatch(word)) else ("", word) for word in new]
+        self._learn_letters(list({head for head, _ in parts} - known.keys()))
+        self._learn(list({tail for _, tail in parts} - known.keys()))
+        for word, (head, tail) in zip(new, parts, strict=True):
+            known[word] = known[head] + known[tail]
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > _LONGEST:
-                del known[word]
+                known.pop(word, None)
+                known.pop(word.lower(), None)
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters many at a time; the last token of each is marked as such."""
+        for start in range(0, len(words), 256):
+            part = words[start:start + 256]
+            found = self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+            data = ids.tobytes()
+            for word, at, end in zip(part, [0, *ends[:-1]], ends, strict=True):
+                self._known[word] = data[at:end]
+
 
 def encoder(vocabulary: str) -> WordEncoder:
     """The process's encoder for a vocabulary, given as the file's content."""
