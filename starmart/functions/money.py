@@ -25,11 +25,12 @@ def as_decimal(col: Column) -> Column:
     return present(col).cast(SUM_TYPE)
 
 
-def money_sum(col: Column) -> Column:
-    """Sum skipping null and NaN; 0 when nothing is left; as double."""
-    return F.coalesce(F.sum(as_decimal(col)), F.lit(0).cast(SUM_TYPE)).cast("double")
+def money_sum(col: Column, copies: Column | None = None) -> Column:
+    """Sum skipping null and NaN, each amount ``copies`` times; 0 when nothing is left; as double."""
+    return F.coalesce(decimal_sum(col, copies), F.lit(0).cast(SUM_TYPE)).cast("double")
 
 
-def decimal_sum(col: Column) -> Column:
+def decimal_sum(col: Column, copies: Column | None = None) -> Column:
     """Exact partial sum (decimal, may be null) for later combination."""
-    return F.sum(as_decimal(col))
+    amount = as_decimal(col)
+    return F.sum(amount if copies is None else amount * copies)

@@ -5,7 +5,8 @@ normalised) and returns a small DataFrame.  They group first and only then
 sort, label or fill months, so windows and sorts run over one row per
 month, segment or customer group, never over raw lines.  Grouping keys
 must be present: rows with a null key are left out of that KPI.  Revenue
-sums skip null and NaN, and an all-missing group sums to 0.
+sums skip null and NaN, and an all-missing group sums to 0.  A column
+LINECOPIES, if there is one, says how many joined rows a row stands for.
 
 Option strings ignore case and spaces (``"customer segment"`` equals
 ``"CUSTOMERSEGMENT"``).
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import decimal_sum, money_sum, present
 from starmart.functions.months import fill_month_gaps, fill_month_gaps_by_group, month_label, month_start
+from starmart.operators.star import COPIES
 from starmart.session import shared_folder
 
 ORDERDATE = "ORDERDATE"
@@ -31,6 +33,20 @@ ORDERID = "ORDERID"
 RANK_SALT = 64
 
 
+def _copies(joined: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in joined.columns else F.lit(1).cast("bigint")
+
+
+def _revenue(joined: DataFrame) -> Column:
+    return money_sum(F.col(REVENUE), _copies(joined))
+
+
+def _lines(joined: DataFrame, of: Column | None = None) -> Column:
+    """The number of joined rows (for which ``of`` holds)."""
+    copies = _copies(joined)
+    return F.coalesce(F.sum(copies if of is None else F.when(of, copies)), F.lit(0))
+
+
 def _fold(option: str) -> str:
     return option.replace(" ", "").upper()
 
@@ -49,7 +65,7 @@ def _labelled(df: DataFrame, *measures: str) -> DataFrame:
 
 def revenue_by_month(joined: DataFrame) -> DataFrame:
     """MONTHSTART, MONTH, REVENUE for every month from the first to the last."""
-    monthly = _monthly(joined, REVENUE=money_sum(F.col(REVENUE)))
+    monthly = _monthly(joined, REVENUE=_revenue(joined))
     return _labelled(fill_month_gaps(monthly, "MONTHSTART", {REVENUE: F.col(REVENUE)}), REVENUE)
 
 
@@ -59,7 +75,7 @@ def orders_per_month(joined: DataFrame) -> DataFrame:
 
 
 def _order_counts(joined: DataFrame) -> DataFrame:
-    monthly = _monthly(joined, ORDERSPERMONTH=F.count(F.lit(1)))
+    monthly = _monthly(joined, ORDERSPERMONTH=_lines(joined))
     return fill_month_gaps(monthly, "MONTHSTART", {"ORDERSPERMONTH": F.col("ORDERSPERMONTH")})
 
 
@@ -72,8 +88,7 @@ def running_mean(counts: DataFrame, measure: str, out: str) -> DataFrame:
 def running_avg_order_volume(joined: DataFrame) -> DataFrame:
     """MONTHSTART, MONTH, AVERAGEGORDERVOLUMEPERMONTH: running mean of monthly counts.
 
-    The column name keeps its established spelling, stray G included, so
-    existing dashboards keep working.
+    The column name's stray G is part of the table's agreed layout.
     """
     means = running_mean(_order_counts(joined), "ORDERSPERMONTH", "AVERAGEGORDERVOLUMEPERMONTH")
     return _labelled(means, "AVERAGEGORDERVOLUMEPERMONTH")
@@ -82,7 +97,7 @@ def running_avg_order_volume(joined: DataFrame) -> DataFrame:
 def revenue_by_segment(joined: DataFrame) -> DataFrame:
     """CUSTOMERSEGMENT, REVENUE, largest first, ties by segment text."""
     return (joined.where(F.col(SEGMENT).isNotNull())
-            .groupBy(SEGMENT).agg(money_sum(F.col(REVENUE)).alias(REVENUE))
+            .groupBy(SEGMENT).agg(_revenue(joined).alias(REVENUE))
             .orderBy(F.desc(REVENUE), F.asc(SEGMENT)))
 
 
@@ -101,13 +116,13 @@ def _customers(joined: DataFrame) -> DataFrame:
 def customer_lifetime_revenue(joined: DataFrame) -> DataFrame:
     """CUSTOMERID, CUSTOMERNAME, LIFETIMEREVENUE per id and exact name."""
     return _customers(joined).groupBy(CUSTOMERID, CUSTOMERNAME) \
-        .agg(money_sum(F.col(REVENUE)).alias("LIFETIMEREVENUE"))
+        .agg(_revenue(joined).alias("LIFETIMEREVENUE"))
 
 
 def customer_lifetime_volume(joined: DataFrame) -> DataFrame:
     """CUSTOMERID, CUSTOMERNAME, LIFETIMEORDERVOLUME: lines with an order id."""
     return _customers(joined).groupBy(CUSTOMERID, CUSTOMERNAME) \
-        .agg(F.count(F.col(ORDERID)).alias("LIFETIMEORDERVOLUME"))
+        .agg(_lines(joined, F.col(ORDERID).isNotNull()).alias("LIFETIMEORDERVOLUME"))
 
 
 def top_n(df: DataFrame, measure: str, keys: list[str], n: int | None) -> DataFrame:
@@ -168,7 +183,7 @@ def revenue_by_segment_and_month(joined: DataFrame) -> DataFrame:
     """CUSTOMERSEGMENT, MONTHSTART, REVENUE for every segment and every month."""
     monthly = (joined.where(F.col(SEGMENT).isNotNull() & F.col(ORDERDATE).isNotNull())
                .groupBy(SEGMENT, month_start(F.col(ORDERDATE)).alias("MONTHSTART"))
-               .agg(money_sum(F.col(REVENUE)).alias(REVENUE)))
+               .agg(_revenue(joined).alias(REVENUE)))
     return fill_month_gaps_by_group(monthly, SEGMENT, "MONTHSTART", {REVENUE: F.col(REVENUE)}) \
         .orderBy(SEGMENT, "MONTHSTART")
 
@@ -181,7 +196,7 @@ def distinct_orders_per_month(joined: DataFrame) -> DataFrame:
 
 def average_order_value_per_month(joined: DataFrame) -> DataFrame:
     """MONTHSTART, REVENUE, ORDERS, AVERAGEORDERVALUE (null for empty months)."""
-    monthly = _monthly(joined, REVENUE=money_sum(F.col(REVENUE)), ORDERS=F.countDistinct(F.col(ORDERID)))
+    monthly = _monthly(joined, REVENUE=_revenue(joined), ORDERS=F.countDistinct(F.col(ORDERID)))
     filled = fill_month_gaps(monthly, "MONTHSTART", {REVENUE: F.col(REVENUE), "ORDERS": F.col("ORDERS")})
     return filled.select(
         "MONTHSTART", REVENUE, "ORDERS",
@@ -214,7 +229,7 @@ def top_customers_per_segment(joined: DataFrame, n: int = 10) -> DataFrame:
     """CUSTOMERSEGMENT, POSITION, CUSTOMERID, CUSTOMERNAME, SEGMENTREVENUE."""
     groups = (_customers(joined).where(F.col(SEGMENT).isNotNull())
               .groupBy(SEGMENT, CUSTOMERID, CUSTOMERNAME)
-              .agg(money_sum(F.col(REVENUE)).alias("SEGMENTREVENUE")))
+              .agg(_revenue(joined).alias("SEGMENTREVENUE")))
     ranked = top_within_groups(groups, [SEGMENT], "SEGMENTREVENUE", [CUSTOMERID, CUSTOMERNAME], n, CUSTOMERID)
     return ranked.select(SEGMENT, "POSITION", CUSTOMERID, CUSTOMERNAME, "SEGMENTREVENUE") \
         .orderBy(SEGMENT, "POSITION")
@@ -231,8 +246,8 @@ def null_group_keys(joined: DataFrame) -> DataFrame:
     aggs = []
     for c in GROUP_COLUMNS:
         is_null = F.col(c).isNull()
-        aggs.append(F.count(F.when(is_null, F.lit(1))).alias(f"{c}__rows"))
-        aggs.append(money_sum(F.when(is_null, F.col(REVENUE))).alias(f"{c}__rev"))
+        aggs.append(_lines(joined, is_null).alias(f"{c}__rows"))
+        aggs.append(money_sum(F.when(is_null, F.col(REVENUE)), _copies(joined)).alias(f"{c}__rev"))
     wide = joined.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("GROUPCOLUMN"), F.col(f"{c}__rows").alias("NULLROWS"),
@@ -253,11 +268,11 @@ def kpi_report(joined: DataFrame, n: int = 10) -> DataFrame:
     POSITION, MONTHSTART, CUSTOMERSEGMENT, CUSTOMERID, CUSTOMERNAME, VALUE.
     """
     month = month_start(F.col(ORDERDATE)).alias("MONTHSTART")
-    base = joined.select(month, SEGMENT, CUSTOMERID, CUSTOMERNAME, ORDERID, REVENUE)
+    base = joined.select(month, SEGMENT, CUSTOMERID, CUSTOMERNAME, ORDERID, REVENUE, _copies(joined).alias(COPIES))
     sets = base.groupingSets([["MONTHSTART"], [SEGMENT], [CUSTOMERID, CUSTOMERNAME]],
                              "MONTHSTART", SEGMENT, CUSTOMERID, CUSTOMERNAME) \
-        .agg(F.grouping_id().alias("__gid"), decimal_sum(F.col(REVENUE)).alias("__rev"),
-             F.count(F.lit(1)).alias("__rows"), F.count(F.col(ORDERID)).alias("__orders"))
+        .agg(F.grouping_id().alias("__gid"), decimal_sum(F.col(REVENUE), F.col(COPIES)).alias("__rev"),
+             _lines(base).alias("__rows"), _lines(base, F.col(ORDERID).isNotNull()).alias("__orders"))
     sets = sets.withColumn("__rev", F.coalesce(F.col("__rev"), F.lit(0).cast("decimal(38,6)")).cast("double"))
     # Every KPI below derives from ``sets``, one row per month, segment or
     # customer group.  Checkpointing it (to the session's checkpoint folder)

@@ -69,7 +69,11 @@ def star_from_routing(table: DataFrame, routing: Routing) -> Star:
     return Star(routing.spec, fact, dims)
 
 
-def join_star(star: Star, only: list[str] | None = None) -> DataFrame:
+#: How often a joined row stands for itself, in joins with counted dimensions.
+COPIES = "LINECOPIES"
+
+
+def join_star(star: Star, only: list[str] | None = None, counted: tuple[str, ...] = ()) -> DataFrame:
     """Join the fact to each dimension (or to ``only`` those), in layout order.
 
     Output: the fact's columns, then each joined dimension's non-key columns.
@@ -77,6 +81,9 @@ def join_star(star: Star, only: list[str] | None = None) -> DataFrame:
     (fact and dimensions sharing one lineage) joins as cleanly as a stored
     one.  Spark picks broadcast or sort-merge per dimension from its size;
     adaptive execution splits partitions of skewed keys.
+
+    Dimensions in ``counted`` give no columns.  Where they have several rows for a key, the
+    line is not repeated: the column LINECOPIES says how many rows it stands for.
     """
     names = list(star.dims) if only is None else [n for n in star.dims if n in set(only)]
     joined = star.fact
@@ -89,9 +96,17 @@ def join_star(star: Star, only: list[str] | None = None) -> DataFrame:
         if key not in table.columns:
             raise ValueError(f"dimension {dim} has no key column {key}")
         tmp = f"__key{i}"
+        if dim in counted:
+            table = table.groupBy(quote(key)).agg(F.count("*").alias(f"__n{i}"))
         right = table.withColumnRenamed(key, tmp)
         joined = joined.join(right, F.col(quote(key)).eqNullSafe(F.col(tmp)), "inner").drop(tmp)
-        out_cols += [F.col(quote(c)) for c in table.columns if c != key]
+        if dim not in counted:
+            out_cols += [F.col(quote(c)) for c in table.columns if c != key]
+    if counted:
+        copies = F.lit(1).cast("bigint")
+        for i, dim in enumerate(names):
+            copies = copies * F.col(f"__n{i}") if dim in counted else copies
+        out_cols.append(copies.alias(COPIES))
     return joined.select(*out_cols)
 
 

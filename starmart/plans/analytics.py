@@ -12,11 +12,11 @@ from starmart.sources import tables
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_per_month(sales.merged(spark, folder), "CUSTOMERID", "CUSTOMERS")
+    return sketches.approx_distinct_per_month(sales.kpi_lines(spark, folder), "CUSTOMERID", "CUSTOMERS")
 
 
 def approx_distinct_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_per_month(sales.merged(spark, folder), "ORDERID", "ORDERS")
+    return sketches.approx_distinct_per_month(sales.kpi_lines(spark, folder), "ORDERID", "ORDERS")
 
 
 def approx_revenue_quantiles_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def approx_revenue_quantiles_by_segment(spark: SparkSession, folder: str) -> Dat
 
 def approx_top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     joined = sales.merged(spark, folder).where(F.col("CUSTOMERID").isNotNull())
-    return sketches.approx_heavy_hitters(joined, "CUSTOMERID", share=0.01, k=2000)
+    return sketches.approx_heavy_hitters(joined, "CUSTOMERID", share=0.01)
 
 
 def stratified_sample_lines(spark: SparkSession, folder: str, k: int = 100, seed: int = 7) -> DataFrame:
@@ -46,5 +46,8 @@ def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    monthly = kpi.revenue_by_month(sales.merged(spark, folder)).select("MONTHSTART", "REVENUE")
+    joined = sales.kpi_lines(spark, folder)
+    months = joined.select(month_start(F.col("ORDERDATE")).alias("MONTHSTART")).distinct().withColumn("__o", F.lit(True))
+    monthly = (kpi.revenue_by_month(joined).join(months, "MONTHSTART", "left")
+               .select("MONTHSTART", "REVENUE", F.coalesce("__o", F.lit(False)).alias("HASORDERS")))
     return learning.revenue_forecast(monthly, horizon=6)

@@ -54,7 +54,7 @@ def republish_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, stop a second publish part way, check loads, then publish again.
 
     The second publish is stopped after its first two tables are complete,
-    leaving partial output in the unused slot.  A load at that point must
+    leaving partial output in its own folders.  A load at that point must
     return the first star unchanged; the rerun overwrites the partial
     output and commits.  Returns the load summary after the rerun.
     """
@@ -74,7 +74,7 @@ def republish_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     if during.generation != first.generation or [t.path for t in during.tables] != [t.path for t in first.tables]:
         raise AssertionError("a stopped publish changed what loads see")
     publish(spark, folder, root)
-    return store.loaded_summary(store.load_star(spark, root, first.name))
+    return store.loaded_summary(store.load_star(spark, root, first.name)).drop("ROLE")
 
 
 def _source_id(spark: SparkSession, folder: str) -> str:
@@ -115,6 +115,16 @@ def merged(spark: SparkSession, folder: str) -> DataFrame:
     return join_star(store.load_star(spark, root, name).star)
 
 
+def kpi_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored star joined for KPIs: products only count.
+
+    Lines without a product match every product row without a key.  Counting those
+    rows first keeps one row per line, however many there are.
+    """
+    root, name = stored_sales_star(spark, folder)
+    return join_star(store.load_star(spark, root, name).star, counted=("PRODUCT",))
+
+
 # --- storage jobs -----------------------------------------------------------
 
 def publish_sales_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,70 +162,70 @@ def sales_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, reload, join and compute the six KPIs in one stacked table."""
     root = new_work_folder(spark, "report")
     listing = publish(spark, folder, root)
-    joined = join_star(store.load_star(spark, root, listing.name).star)
+    joined = join_star(store.load_star(spark, root, listing.name).star, counted=("PRODUCT",))
     return kpi.kpi_report(joined)
 
 
 # --- KPIs over the stored star ---------------------------------------------
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.revenue_by_month(merged(spark, folder))
+    return kpi.revenue_by_month(kpi_lines(spark, folder))
 
 
 def orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.orders_per_month(merged(spark, folder))
+    return kpi.orders_per_month(kpi_lines(spark, folder))
 
 
 def running_avg_order_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.running_avg_order_volume(merged(spark, folder))
+    return kpi.running_avg_order_volume(kpi_lines(spark, folder))
 
 
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.revenue_by_segment(merged(spark, folder))
+    return kpi.revenue_by_segment(kpi_lines(spark, folder))
 
 
 def customer_lifetime_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.customer_lifetime_revenue(merged(spark, folder))
+    return kpi.customer_lifetime_revenue(kpi_lines(spark, folder))
 
 
 def customer_lifetime_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.customer_lifetime_volume(merged(spark, folder))
+    return kpi.customer_lifetime_volume(kpi_lines(spark, folder))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.top_customers(merged(spark, folder), 10, "lifetime revenue")
+    return kpi.top_customers(kpi_lines(spark, folder), 10, "lifetime revenue")
 
 
 def top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.top_customers(merged(spark, folder), 10, "lifetime order volume")
+    return kpi.top_customers(kpi_lines(spark, folder), 10, "lifetime order volume")
 
 
 def segment_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.segment_ranking(merged(spark, folder))
+    return kpi.segment_ranking(kpi_lines(spark, folder))
 
 
 def revenue_by_month_2017(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.revenue_by_month_in(merged(spark, folder), "2017-01-01 00:00:00", "2018-01-01 00:00:00")
+    return kpi.revenue_by_month_in(kpi_lines(spark, folder), "2017-01-01 00:00:00", "2018-01-01 00:00:00")
 
 
 def revenue_by_segment_and_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.revenue_by_segment_and_month(merged(spark, folder))
+    return kpi.revenue_by_segment_and_month(kpi_lines(spark, folder))
 
 
 def distinct_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.distinct_orders_per_month(merged(spark, folder))
+    return kpi.distinct_orders_per_month(kpi_lines(spark, folder))
 
 
 def average_order_value_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.average_order_value_per_month(merged(spark, folder))
+    return kpi.average_order_value_per_month(kpi_lines(spark, folder))
 
 
 def top_customers_per_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.top_customers_per_segment(merged(spark, folder))
+    return kpi.top_customers_per_segment(kpi_lines(spark, folder))
 
 
 def null_group_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi.null_group_keys(merged(spark, folder))
+    return kpi.null_group_keys(kpi_lines(spark, folder))
 
 
 # --- splitting the sheet ----------------------------------------------------
