@@ -16,10 +16,13 @@ from pyspark.sql import types as T
 from starmart.functions.headers import quote
 
 # Text layouts of date cells, as regular expressions over the whole value.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-US_DATETIME_MINUTES = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-US_DATETIME_SECONDS = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+US_DATETIME_MINUTES = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+US_DATETIME_SECONDS = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+
+#: Nothing but white space of any script.
+BLANK = r"(?U)^\s*\z"
 
 #: Layout names reported by :func:`date_layout`.
 LAYOUTS = ("null", "blank", "iso_date", "us_date", "us_datetime", "other")
@@ -33,7 +36,7 @@ def date_columns(columns: list[str], exclude: tuple[str, ...] = ()) -> list[str]
 def date_layout(col: Column) -> Column:
     """Name of the text layout of each value (see :data:`LAYOUTS`)."""
     return (F.when(col.isNull(), F.lit("null"))
-            .when(F.trim(col, F.lit(" \t\n\r\f\u000b")) == "", F.lit("blank"))
+            .when(col.rlike(BLANK), F.lit("blank"))
             .when(col.rlike(ISO_DATE), F.lit("iso_date"))
             .when(col.rlike(US_DATE), F.lit("us_date"))
             .when(col.rlike(US_DATETIME_MINUTES) | col.rlike(US_DATETIME_SECONDS), F.lit("us_datetime"))
@@ -42,7 +45,7 @@ def date_layout(col: Column) -> Column:
 
 def parse_date_text(col: Column, name: str = "value") -> Column:
     """Parse date text to ``timestamp_ntz``; blank gives null, other text fails."""
-    blank = F.trim(col, F.lit(" \t\n\r\f\u000b")) == ""
+    blank = col.rlike(BLANK)
     return (F.when(col.isNull() | blank, F.lit(None).cast("timestamp_ntz"))
             .when(col.rlike(ISO_DATE), F.to_timestamp_ntz(col, F.lit("yyyy-MM-dd")))
             .when(col.rlike(US_DATE), F.to_timestamp_ntz(col, F.lit("M/d/yyyy")))

@@ -78,14 +78,17 @@ def merge_into_fact(fact: DataFrame, feed: DataFrame) -> DataFrame:
 
     Stored rows of lines the feed never names stay unchanged (a null
     PRODUCTID never matches); every line with a current version contributes
-    exactly that version's fact columns; deleted lines disappear.  The feed's
+    exactly that version's values of the fact's own columns (null where the feed has none); deleted lines disappear.  The feed's
     line keys are far fewer than fact rows, so the anti join broadcasts them
     when small and shuffles both sides otherwise.
     """
     named = feed.select(*LINE_KEY).distinct()
     kept = fact.join(named, list(LINE_KEY), "left_anti")
-    changed = current_lines(feed).select(*[F.col(c).cast(fact.schema[c].dataType) for c in FACT_COLUMNS])
-    return kept.select(*FACT_COLUMNS).unionByName(changed)
+    columns = [c for c in FACT_COLUMNS if c in fact.columns]
+    columns += [c for c in fact.columns if c not in columns]
+    given = {c: F.col(quote(c)) if c in feed.columns else F.lit(None) for c in columns}
+    changed = current_lines(feed).select(*[given[c].cast(fact.schema[c].dataType).alias(c) for c in columns])
+    return kept.select(*[F.col(quote(c)) for c in columns]).unionByName(changed)
 
 
 def latest_attributes(current: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:

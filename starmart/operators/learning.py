@@ -23,7 +23,7 @@ FEATURES = ["LIFETIMEREVENUE", "LIFETIMEORDERVOLUME", "ORDERS", "RECENCYDAYS"]
 
 def customer_features(joined: DataFrame) -> DataFrame:
     """CUSTOMERID with lifetime revenue, lines, distinct orders and recency."""
-    last_day = F.max(F.col("LASTORDER")).over(Window.partitionBy())
+    last_day = F.lit(joined.agg(F.max(F.col("ORDERDATE").cast("date"))).first()[0]).cast("date")
     per_customer = (joined.where(F.col("CUSTOMERID").isNotNull())
                     .groupBy("CUSTOMERID")
                     .agg(money_sum(F.col("REVENUE")).alias("LIFETIMEREVENUE"),
@@ -85,7 +85,8 @@ def segment_classifier(joined: DataFrame, seed: int = 42) -> DataFrame:
 def revenue_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     """Linear trend plus month-of-year effects fitted to a monthly series.
 
-    ``monthly`` has MONTHSTART and REVENUE (one row per month).  Returns the
+    ``monthly`` has MONTHSTART, REVENUE and HASORDERS (one row per month).
+    Months without orders are no evidence of zero revenue and stay out of the fit.  Returns the
     history and ``horizon`` further months: MONTHSTART, REVENUE (null for
     future months) and FORECAST.
     """
@@ -94,12 +95,12 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     last = indexed.agg(F.max("MONTHSTART").alias("LAST"), F.max("T").alias("TMAX"))
     future = last.select(F.posexplode(F.sequence(F.lit(1), F.lit(horizon))).alias("__i", "STEP"), "LAST", "TMAX") \
         .select(F.add_months(F.col("LAST"), F.col("STEP")).alias("MONTHSTART"),
-                F.lit(None).cast("double").alias("REVENUE"), (F.col("TMAX") + F.col("STEP")).alias("T"))
-    series = indexed.select("MONTHSTART", "REVENUE", "T").unionByName(future)
+                F.lit(None).cast("double").alias("REVENUE"), F.lit(False).alias("HASORDERS"), (F.col("TMAX") + F.col("STEP")).alias("T"))
+    series = indexed.select("MONTHSTART", "REVENUE", "HASORDERS", "T").unionByName(future)
     moy = F.month("MONTHSTART")
     feats = series.select("*", *[(moy == m).cast("double").alias(f"M{m}") for m in range(2, 13)])
     assembler = VectorAssembler(inputCols=["T"] + [f"M{m}" for m in range(2, 13)], outputCol="__x")
     data = assembler.transform(feats)
     model = LinearRegression(featuresCol="__x", labelCol="REVENUE", predictionCol="FORECAST",
-                             regParam=0.1, elasticNetParam=0.0).fit(data.where(F.col("REVENUE").isNotNull()))
+                             regParam=0.1, elasticNetParam=0.0).fit(data.where("HASORDERS"))
     return model.transform(data).select("MONTHSTART", "REVENUE", "FORECAST").orderBy("MONTHSTART")

@@ -1,6 +1,7 @@
 """Stratified sampling: up to K uniformly drawn rows per stratum, exactly.
 
-Each row gets a seeded uniform number u; the sample of a stratum is its K
+Each row gets a uniform number u, hashed from its values, its number among
+equal rows and the seed, so the same seed always draws the same rows; the sample of a stratum is its K
 rows with the smallest u, which is a uniform draw without replacement.
 Ranking a whole stratum would put all of its rows in one task, so the
 ranking is restricted to candidates: per stratum with n rows, only rows
@@ -17,19 +18,23 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.headers import quote
+
 
 def stratified_sample(df: DataFrame, stratum: Column, k: int, seed: int) -> DataFrame:
     """Up to ``k`` rows per value of ``stratum`` (rows with a null stratum dropped)."""
     if k < 0:
         raise ValueError("k must be 0 or more")
     keyed = df.withColumn("__stratum", stratum).where(F.col("__stratum").isNotNull()) \
-        .withColumn("__u", F.rand(seed))
+        .withColumn("__h", F.xxhash64(*[F.col(quote(c)) for c in df.columns]))
+    copy = F.row_number().over(Window.partitionBy("__h").orderBy("__stratum"))
+    keyed = keyed.withColumn("__u", F.pmod(F.xxhash64("__h", copy, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52)))
     sizes = keyed.groupBy("__stratum").agg(F.count(F.lit(1)).alias("__n"))
     margin = k + 10 * math.sqrt(k) + 10
     factor = 1.0
     chosen = None
     pending = sizes
-    for _ in range(12):
+    while True:  # ends at the latest when every row is a candidate
         limits = pending.withColumn("__p", F.least(F.lit(1.0), F.lit(margin * factor) / F.col("__n")))
         candidates = keyed.join(limits, "__stratum") \
             .where(F.col("__u") <= F.col("__p"))
@@ -43,4 +48,4 @@ def stratified_sample(df: DataFrame, stratum: Column, k: int, seed: int) -> Data
             break
         pending = sizes.join(short, "__stratum")
         factor *= 4
-    return chosen.drop("__stratum", "__u", "__n", "__p", "__c", "__r")
+    return chosen.drop("__stratum", "__h", "__u", "__n", "__p", "__c", "__r")

@@ -4,23 +4,16 @@
   relative standard deviation of 1%, so estimates stay well inside 5%.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``)
   with accuracy 10,000: the rank error is at most n / 10,000.
-* Heavy hitters use mergeable Misra-Gries summaries: each partition keeps
-  at most ``k`` counters, summaries merge by adding counters and cutting
-  back to ``k``; every count is underestimated by at most T / (k + 1).
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions.money import present
 from starmart.functions.months import month_start
-from starmart.session import ship_code
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -44,63 +37,15 @@ def revenue_quantiles_by_segment(joined: DataFrame) -> DataFrame:
                     F.col("q")[2].alias("P99")))
 
 
-_SUMMARY = T.StructType([T.StructField("ITEM", T.LongType(), True),
-                         T.StructField("COUNT", T.LongType(), False)])
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Cut a counter set back to ``k`` counters (Misra-Gries reduction)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Mergeable heavy-hitter summary of ``column``.
-
-    Returns ITEM, COUNT (an underestimate of the item's rows) for at most
-    ``k`` items, plus one row with a null ITEM whose COUNT is the number of
-    non-null rows T.  Partition summaries are computed with pandas inside
-    the tasks, combined by a grouped sum and cut back to ``k`` counters once
-    more; that final step sees at most ``k + 2`` rows.
-    """
-    ship_code(df.sparkSession)
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            total = _reduce(total.add(pdf[column].value_counts(), fill_value=0).astype("int64"), k)
-        frame = pd.DataFrame({"ITEM": pd.array(total.index, dtype="Int64"), "COUNT": total.values.astype("int64")})
-        yield pd.concat([frame, pd.DataFrame({"ITEM": pd.array([None], dtype="Int64"), "COUNT": [rows]})])
-
-    partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(local, _SUMMARY)
-    merged = partial.groupBy("ITEM").agg(F.sum("COUNT").alias("COUNT"))
-    top = merged.where(F.col("ITEM").isNotNull()).orderBy(F.desc("COUNT"), F.asc("ITEM")).limit(k + 1)
-    small = top.unionByName(merged.where(F.col("ITEM").isNull()))
-    whole = Window.partitionBy()
-    ranked = small.withColumn("__r", F.when(F.col("ITEM").isNotNull(), F.row_number().over(
-        Window.orderBy(F.col("ITEM").isNull(), F.desc("COUNT"), F.asc("ITEM")))))
-    cut = F.coalesce(F.max(F.when(F.col("__r") == k + 1, F.col("COUNT"))).over(whole), F.lit(0))
-    return ranked.withColumn("__cut", cut).where(F.col("ITEM").isNull() | (F.col("__r") <= k)).select(
-        "ITEM", F.when(F.col("ITEM").isNull(), F.col("COUNT")).otherwise(F.col("COUNT") - F.col("__cut"))
-        .alias("COUNT"))
-
-
-def approx_heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Items holding at least ``share`` of non-null rows, with estimated counts.
+def approx_heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Items holding at least ``share`` of the non-null rows, with estimated counts (LINES).
 
-    With ``k`` counters every estimate is at most T / (k + 1) below the true
-    count, so keeping estimates of at least ``share * T - T/(k+1)`` returns
-    every item above ``share`` and none below ``share - 2/(k+1)``.  The
-    reported count adds half the error bound back.
+    One pass with a frequent-items sketch of ``tracked`` items, whose counts are
+    off by less than 4 / ``tracked`` of all rows.  Items are kept from three quarters of
+    ``share`` on, so none above it is missed.
     """
-    summary = misra_gries(df, column, k)
-    total = F.max(F.when(F.col("ITEM").isNull(), F.col("COUNT"))).over(Window.partitionBy())
-    bound = F.col("__T") / F.lit(k + 1)
-    return (summary.withColumn("__T", total).where(F.col("ITEM").isNotNull())
-            .where(F.col("COUNT") >= F.col("__T") * F.lit(share) - bound)
-            .select(F.col("ITEM").alias(column), (F.col("COUNT") + bound / 2).cast("double").alias("LINES")))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(int(2 / share)), F.lit(tracked))
+    found = df.where(F.col(column).isNotNull()).agg(top.alias("__top"), F.count("*").alias("__n"))
+    return (found.select(F.explode("__top").alias("__i"), "__n")
+            .where(F.col("__i.count") >= F.col("__n") * 0.75 * share)
+            .select(F.col("__i.item").alias(column), F.col("__i.count").cast("double").alias("LINES")))

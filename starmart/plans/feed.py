@@ -52,7 +52,7 @@ def apply_feed(spark: SparkSession, root: str, name: str, feed: DataFrame) -> st
     """Apply a change feed to a stored star and republish it as a new version.
 
     The new tables are computed from the current version and written to the
-    other slot; the new table list is committed last, so readers switch
+    its own folders; the new table list is committed last, so readers switch
     from the old star to the new one at once.
     """
     loaded = store.load_star(spark, root, name)

@@ -2,17 +2,15 @@
 
 Layout under a root folder::
 
-    ROOT/<NAME>/StarSchema/<TABLENAME>/slot-0/   Parquet files of one version
-    ROOT/<NAME>/StarSchema/<TABLENAME>/slot-1/   Parquet files of the other
+    ROOT/<NAME>/StarSchema/<TABLENAME>/gen-000000001/   Parquet files of one version
     ROOT/<NAME>/StarSchema/_tables/gen-<N>.json   table list of publish N
 
-A publish writes every table into the slot its predecessor did not use,
-replacing that slot's old content, and only then writes the table list of
-the new generation.  Readers resolve tables through the newest table list,
+A publish writes every table into folders of its own and only then the
+table list of the new generation.  Readers resolve tables through the newest table list,
 so they see the previous star or the new one, never a mix and never a
 partly written table.  A publish that stopped part way leaves no table
-list; the next publish reuses the same slot and overwrites the partial
-output.  Tables dropped from the layout stay on disk but are not listed,
+list; the next publish takes the same number and overwrites the partial
+output.  Folders of old generations stay for readers that still use them.  Tables dropped from the layout stay on disk but are not listed,
 so they are never loaded.  One writer per star at a time is assumed.
 """
 
@@ -101,15 +99,15 @@ def write_tables(spark: SparkSession, root: str, name: str,
                  after_table=None) -> TableList:
     """Write ``(table name, role, dimension, frame)`` tables, then the table list.
 
-    Frames are written as they are (callers de-duplicate).  Each table goes
-    to the slot the current generation does not use, replacing what that
-    slot held; the new table list is committed last.  ``after_table`` is
+    Frames are written as they are (callers de-duplicate).  Every publish has
+    folders of its own, so readers keep the star that they opened; only what
+    a stopped publish left is replaced.  The new table list is committed last.  ``after_table`` is
     called with each table name once that table is complete (progress
     reporting; an exception raised there stops the publish).
     """
     folder = star_folder(root, name)
     gen = latest_generation(spark, folder) + 1
-    slot = f"slot-{gen % 2}"
+    slot = f"gen-{gen:09d}"
     stored = []
     for table_name, role, dimension, frame in tables:
         path = f"{folder}/{table_name}/{slot}"
@@ -144,10 +142,12 @@ class LoadedStar:
     listing: TableList
 
 
-def load_star(spark: SparkSession, root: str, name: str, convert_dates: bool = True) -> LoadedStar:
+def load_star(spark: SparkSession, root: str, name: str, convert_dates: bool = True,
+              exclude: tuple[str, ...] = ()) -> LoadedStar:
     """Load the tables of the newest table list, each read separately.
 
-    Date columns (names containing ``DATE``) become ``timestamp_ntz``; no
+    Date columns (names containing ``DATE``, but for those in ``exclude``)
+    become ``timestamp_ntz``; no
     de-duplication happens on load.  Dimensions keep their stored order.
     """
     listing = read_table_list(spark, root, name)
@@ -158,7 +158,7 @@ def load_star(spark: SparkSession, root: str, name: str, convert_dates: bool = T
             raise FileNotFoundError(f"stored table {t.name} is missing at {t.path}")
         df = spark.read.parquet(t.path)
         if convert_dates:
-            df = convert_date_columns(df)
+            df = convert_date_columns(df, exclude)
         if t.role == "fact":
             fact = df
         else:

@@ -75,24 +75,35 @@ def _candidates(files: DataFrame) -> DataFrame:
     return files.where(F.lower(F.col("path")).endswith(".xlsx")).select("path", "content")
 
 
+def _problem(content: bytes) -> str | None:
+    """Why a workbook can't be ingested; null if every sheet can be read to its end."""
+    from starmart.sources.xlsx import NotAWorkbook
+    try:
+        book = _open(content)
+        for _, target in book.sheets:
+            if target in book.names:
+                for _ in book.rows(target):
+                    pass
+    except NotAWorkbook as err:
+        return str(err)
+    except Exception as err:  # whatever a damaged part makes the decoders raise
+        return f"damaged archive: {type(err).__name__}: {err}"
+    return None
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
     """Files that cannot be ingested: SOURCEPATH, LENGTH, REASON."""
     ship_code(files.sparkSession)
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from starmart.sources.xlsx import NotAWorkbook
         for pdf in batches:
             out = []
             for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
                 if not _is_xlsx(path):
                     out.append((path, length, "not an .xlsx file name"))
                     continue
-                try:
-                    _open(content)
-                except NotAWorkbook as err:
-                    out.append((path, length, str(err)))
-                except Exception as err:  # any other decoding failure
-                    out.append((path, length, f"damaged archive: {type(err).__name__}: {err}"))
+                if reason := _problem(content):
+                    out.append((path, length, reason))
             yield pd.DataFrame(out, columns=["SOURCEPATH", "LENGTH", "REASON"])
 
     return files.select("path", "length", "content").mapInPandas(check, REJECTED_SCHEMA)
@@ -106,10 +117,9 @@ def sheet_inventory(files: DataFrame) -> DataFrame:
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    book = _open(content)
-                except Exception:
+                if _problem(content):
                     continue
+                book = _open(content)
                 for i, (name, target) in enumerate(book.sheets):
                     rows = sum(1 for _ in book.rows(target)) if target in book.names else 0
                     out.append((path, i + 1, name, rows))
@@ -118,16 +128,13 @@ def sheet_inventory(files: DataFrame) -> DataFrame:
     return _candidates(files).mapInPandas(inventory, INVENTORY_SCHEMA)
 
 
-def _readable(files: DataFrame) -> DataFrame:
-    bad = rejected_files(files).select(F.col("SOURCEPATH").alias("path"))
-    return _candidates(files).join(bad, "path", "left_anti")
-
-
 def _profile(files: DataFrame, sheet: str) -> list:
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                if _problem(content):
+                    continue
                 book = _open(content)
                 targets = [t for n, t in book.sheets if n == sheet]
                 if not targets:
@@ -168,7 +175,7 @@ def infer_sheet_schema(files: DataFrame, sheet: str) -> T.StructType:
 
     Every readable workbook must have the sheet and the same header row.
     """
-    profiles = _profile(_readable(files), sheet)
+    profiles = _profile(_candidates(files), sheet)
     missing = sorted(p.SOURCEPATH for p in profiles if not p.FOUND)
     if missing:
         raise ValueError(f"workbooks without sheet {sheet!r}: {missing}")
@@ -222,7 +229,6 @@ def read_workbooks(files: DataFrame, sheet: str = "Sales", schema: T.StructType
     """
     spark = files.sparkSession
     ship_code(spark)
-    readable = _readable(files)
     if schema is None:
         schema = infer_sheet_schema(files, sheet)
     out_schema = T.StructType([T.StructField("SOURCEPATH", T.StringType(), False),
@@ -233,6 +239,8 @@ def read_workbooks(files: DataFrame, sheet: str = "Sales", schema: T.StructType
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
+                if _problem(content):
+                    continue
                 book = _open(content)
                 targets = [t for n, t in book.sheets if n == sheet]
                 if not targets:
@@ -249,7 +257,7 @@ def read_workbooks(files: DataFrame, sheet: str = "Sales", schema: T.StructType
                 if rows:
                     yield _frame(rows, names, out_schema)
 
-    return readable.mapInPandas(decode, out_schema)
+    return _candidates(files).mapInPandas(decode, out_schema)
 
 
 def _frame(rows: list, names: list[str], schema: T.StructType) -> pd.DataFrame:

@@ -56,6 +56,10 @@ def changelog_schema(feed_schema: T.StructType) -> T.StructType:
                         [T.StructField(f"__nan_{c}", T.BooleanType(), True) for c in _float_columns(feed_schema)])
 
 
+#: Times are written to the microsecond; the default stops at milliseconds.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def _fingerprint(feed: DataFrame) -> DataFrame:
     """Add the row's content fingerprint and NaN flags of float columns.
 
@@ -65,7 +69,7 @@ def _fingerprint(feed: DataFrame) -> DataFrame:
     content = content_columns(feed)
     flags = [F.isnan(F.col(c)).alias(f"__nan_{c}") for c in _float_columns(feed.schema)]
     return feed.select("*", *flags,
-                       F.sha2(F.to_json(F.struct(*[F.col(c) for c in content])), 256).alias("__fp"))
+                       F.sha2(F.to_json(F.struct(*[F.col(c) for c in content]), _WHOLE_TIMES), 256).alias("__fp"))
 
 
 def _restore_nan(changes: DataFrame, feed_schema: T.StructType) -> DataFrame:
