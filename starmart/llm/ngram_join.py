@@ -57,14 +57,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = saved(docs.mapInArrow(_sign, "ID long, N long, NODE long"), "shingle-sets")
     lists = _short_lists(docs, percent)
 
-    alone = lists.select("NODE").distinct().withColumn("COMPONENT", F.col("NODE"))
-    tries = _counted(_hub_pairs(lists), percent)
+    nodes = saved(_reach(lists, percent), "reach")
+    alone = nodes.select("NODE", F.col("NODE").alias("COMPONENT"))
+    tries = _counted(_hub_pairs(lists.join(nodes, "NODE")), percent)
     best = Window.partitionBy("A").orderBy(F.desc("SHARED"), "B")
     tries = tries.withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r")
     links = saved(_linked(docs, signed, tries, percent), "links")
     groups = saved(_labels(alone, links), "link-groups")
 
-    more = _linked(docs, signed, _pairs_across(lists, groups, percent), percent)
+    more = _linked(docs, signed, _pairs_across(lists, groups.join(nodes, "NODE"), percent), percent)
     links = links.union(saved(more, "links"))
     groups = _labels(alone, links)
 
@@ -123,7 +124,7 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 def _short_lists(docs: DataFrame, percent: int) -> DataFrame:
     """The entries of the shortest lists of each document that other documents share.
 
-    Columns LIST, LANE, NODE, N, RANK (of the list among the node's, shortest first) and the smallest and largest node of the lane.
+    Columns LIST, LANE, NODE, N and RANK (of the list among the node's, shortest first).
     """
     spark = docs.sparkSession
     frequencies = spark.sparkContext.broadcast(_frequencies(docs))
@@ -155,21 +156,35 @@ def _short_lists(docs: DataFrame, percent: int) -> DataFrame:
     lane = Window.partitionBy("LIST", "LANE")
     return saved(
         docs.select("TEXT").mapInArrow(entries, "LIST long, LANE long, NODE long, N int, RANK int")
-        .withColumn("LOW", F.min(F.struct("NODE", "N")).over(lane))
-        .withColumn("HIGH", F.max(F.struct("NODE", "N")).over(lane))
-        .where("LOW.NODE <> HIGH.NODE OR LANE >= 0"), "short-lists")
+        .withColumn("_low", F.min("NODE").over(lane)).withColumn("_high", F.max("NODE").over(lane))
+        .where("_low <> _high OR LANE >= 0").drop("_low", "_high"), "short-lists")
+
+
+def _reach(lists: DataFrame, percent: int) -> DataFrame:
+    """The most shingles that each NODE can share with any other (REACH).
+
+    These are all but those whose list names it alone.
+    """
+    return lists.groupBy("NODE", "N").agg(F.count("*").alias("_shared")).select(
+        "NODE", (F.col("_shared") + F.ceil(F.col("N") * percent / 100) - 1).alias("REACH"))
 
 
 def _hub_pairs(lists: DataFrame) -> DataFrame:
-    """Each node of a list with the list's hubs, and the hubs of lanes with each other."""
-    def pair(hub: str) -> DataFrame:
-        return lists.select("NODE", "N", F.col(f"{hub}.NODE").alias("NODE2"), F.col(f"{hub}.N").alias("N2"))
+    """Each node of a list with the list's hub, and the hubs of lanes with each other.
+
+    The hub is the node with the least text of its own, such as the original
+    among its edited copies: what can be linked to any of them is mostly linked to it.
+    """
+    hub = F.struct((F.col("REACH") / F.col("N")).alias("_share"), "NODE", "N", "REACH")
+    lists = lists.withColumn("HUB", F.max(hub).over(Window.partitionBy("LIST", "LANE")))
+    lanes = lists.where("LANE >= 0").select("LIST", "HUB").distinct()
+    first = lanes.groupBy("LIST").agg(F.max("HUB").alias("TOP"))
+
+    def pair(df: DataFrame, one: str, other: str) -> DataFrame:
+        return df.select(*(F.col(one + c) for c in ("NODE", "N", "REACH")),
+                         *(F.col(other + c).alias(f"{c}2") for c in ("NODE", "N", "REACH")))
 
-    lanes = lists.where("LANE >= 0").select("LIST", "LOW").distinct()
-    first = lanes.groupBy("LIST").agg(F.min("LOW").alias("TOP"))
-    across = lanes.join(first, "LIST").select("LOW.NODE", "LOW.N", F.col("TOP.NODE").alias("NODE2"),
-                                              F.col("TOP.N").alias("N2"))
-    return pair("LOW").union(pair("HIGH")).union(across).where("NODE <> NODE2")
+    return pair(lists, "", "HUB.").union(pair(lanes.join(first, "LIST"), "HUB.", "TOP.")).where("NODE <> NODE2")
 
 
 def _needed(percent: int) -> Column:
@@ -181,15 +196,17 @@ def _pairs_across(lists: DataFrame, groups: DataFrame, percent: int) -> DataFram
     """All pairs of different groups that may be linked, from lists that name more than one group.
 
     Sets that share T shingles share one of the first N - T + 1 of either, and
-    what they share before and after it must make up the rest.
+    what they share before and after it must make up the rest.  Neither may have so many
+    shingles of its own that T can't be reached.
     """
     named = lists.select("LIST", "NODE", "N", "RANK").join(groups, "NODE")
     mixed = (named.groupBy("LIST").agg(F.min("COMPONENT").alias("_low"), F.max("COMPONENT").alias("_high"))
              .where("_low <> _high").select("LIST"))
     named = saved(named.join(mixed, "LIST"), "open-lists")
-    other = named.select("LIST", *(F.col(c).alias(f"{c}2") for c in ("NODE", "N", "RANK", "COMPONENT")))
+    other = named.select("LIST", *(F.col(c).alias(f"{c}2") for c in ("NODE", "N", "RANK", "REACH", "COMPONENT")))
     needed = _needed(percent)
     near = ((F.col("RANK") <= F.col("N") - needed) & (F.col("RANK2") <= F.col("N2") - needed)
+            & (F.least("REACH", "REACH2") >= needed)
             & (F.least("RANK", "RANK2") + F.least(F.col("N") - F.col("RANK"), F.col("N2") - F.col("RANK2")) >= needed))
     return (named.join(other, "LIST").where("NODE < NODE2 AND COMPONENT <> COMPONENT2").where(near)
             .select(F.col("NODE").alias("A"), F.col("NODE2").alias("B")))
@@ -200,7 +217,7 @@ def _counted(pairs: DataFrame, percent: int) -> DataFrame:
 
     What the short lists don't show lies on the long lists of one of the two.
     """
-    fits = F.least("N", "N2") * 100 >= F.greatest("N", "N2") * percent
+    fits = F.least("REACH", "REACH2") >= _needed(percent)
     on_long_lists = F.ceil(F.greatest("N", "N2") * percent / 100) - 1
     return (pairs.where(fits).groupBy("NODE", "N", "NODE2", "N2").agg(F.count("*").alias("SHARED"))
             .where(F.col("SHARED") + on_long_lists >= _needed(percent))
