@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 
 #: Words that a process remembers before it starts anew, and the longest of them.
-_WORDS, _LONGEST = 1_000_000, 64
+_WORDS, _LONGEST = 800_000, 64
 
 #: A word of Latin letters with or without symbols behind it.  Such symbols are tokens of their own,
 #: capitals count as small letters, and no accent can join the two parts.
-_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
+_SYMBOLS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -35,6 +34,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._known: dict[str, bytes] = {"": b""}
+        self._letters: dict[str, bytes] = {"": b""}
+        self._symbols: dict[str, bytes] = {"": b""}
         self._last = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._last[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -42,23 +43,40 @@ class WordEncoder:
         known = self._known
         if len(known) > _WORDS:
             self._known = known = {"": b""}
+        if len(self._letters) > _WORDS:
+            self._letters = {"": b""}
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*split) - known.keys())
-        parts = [(m[1].lower(), m[2]) if (m := _PARTS.fullmatch(word)) else ("", word) for word in new]
-        self._learn_letters(list({head for head, _ in parts} - known.keys()))
-        self._learn(list({tail for _, tail in parts} - known.keys()))
-        for word, (head, tail) in zip(new, parts, strict=True):
-            known[word] = known[head] + known[tail]
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        heads, others = [], []
         for word in new:
+            head = word.rstrip(_SYMBOLS)
+            # Latin letters up to U+00FF: no accent can join them to what follows.
+            if head.isalpha() and (head.isascii() or max(head) <= "ÿ"):
+                heads.append(head.lower())
+            else:
+                heads.append("")
+                others.append(word)
+        self._learn_letters(list(set(heads) - self._letters.keys()))
+        self._learn(others, known)
+        tails = [word[len(head):] for word, head in zip(new, heads, strict=True)]
+        self._learn([t for t in set(tails) - self._symbols.keys() if not t.strip(_SYMBOLS)], self._symbols)
+        letters, symbols = self._letters, self._symbols
+        for word, head, tail in zip(new, heads, tails, strict=True):
+            if head:
+                known[word] = letters[head] + symbols[tail]
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word, head in zip(new, heads, strict=True):
             if len(word) > _LONGEST:
-                known.pop(word, None)
-                known.pop(word.lower(), None)
+                del known[word]
+                letters.pop(head, None)
+        if len(symbols) > _WORDS // 10:
+            self._symbols = {"": b""}
+        letters[""] = b""
         return out
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
         for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            known[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn_letters(self, words: list[str]) -> None:
         """Encode words of letters many at a time; the last token of each is marked as such."""
@@ -69,7 +87,7 @@ class WordEncoder:
             ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
             data = ids.tobytes()
             for word, at, end in zip(part, [0, *ends[:-1]], ends, strict=True):
-                self._known[word] = data[at:end]
+                self._letters[word] = data[at:end]
 
 
 def encoder(vocabulary: str) -> WordEncoder:
