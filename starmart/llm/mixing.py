@@ -10,8 +10,8 @@ from starmart.llm.tables import broadcast_if_small, with_running_total
 #: A document is used at most this many times.
 MOST_PASSES = 3
 
-#: How a source's share changes from start to end of training, by its weight:
-#: light sources fade to half their mean rate's difference, heavy ones grow by as much.
+#: How a source's share changes from start to end of training, by its weight: from 1 - drift to
+#: 1 + drift times its mean.  Light sources fade, heavy ones grow.
 DRIFT = {1: -0.5, 2: 0.0, 3: 0.5}
 
 
