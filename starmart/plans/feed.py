@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.dates import convert_date_columns
 from starmart.operators import feed as ops
 from starmart.operators import kpi
 from starmart.operators.star import distinct_rows, join_star
 from starmart.plans import sales
-from starmart.session import new_work_folder
+from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables
 
 
@@ -27,9 +25,19 @@ def feed_current_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ops.current_lines(tables.sales_feed(spark, folder))
 
 
+def _branch(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """A star of its own on the files of the published one, for jobs that change it."""
+    root, name = sales.stored_sales_star(spark, folder)
+    own = new_work_folder(spark, "star-branch")
+    store.branch_star(spark, root, name, own)
+    return own, name
+
+
 def feed_upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact with the feed merged in (dates converted on load)."""
-    return ops.merge_into_fact(_stored(spark, folder).star.fact, tables.sales_feed(spark, folder))
+    """Merge the feed into the stored fact and load it (dates converted on load)."""
+    root, name = _branch(spark, folder)
+    store.merge_feed(spark, root, name, tables.sales_feed(spark, folder), "sales_feed")
+    return store.load_star(spark, root, name).star.fact
 
 
 def feed_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,38 +56,38 @@ def feed_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
                             loaded.dims["CUSTOMER"], loaded.dims["PRODUCT"])
 
 
-def apply_feed(spark: SparkSession, root: str, name: str, feed: DataFrame) -> store.TableList:
-    """Apply a change feed to a stored star and republish it as a new version.
+def apply_feed(spark: SparkSession, root: str, name: str, feed: DataFrame, label: str) -> store.TableList:
+    """Apply a change feed to a stored star, once per ``label``.
 
-    The new tables are computed from the current version and written to the
-    its own folders; the new table list is committed last, so readers switch
+    Dimensions are written anew with the latest attributes; the fact keeps its base files and gets
+    the feed's rows beside them.  The new table list is committed last, so readers switch
     from the old star to the new one at once.
     """
     loaded = store.load_star(spark, root, name)
-    star = loaded.star
+    star, listing = loaded.star, loaded.listing
+    if any(label in t.changes for t in listing.tables):
+        return listing
+    lines = saved(ops.current_lines(feed), "current-lines")
     new_tables = []
-    for t in loaded.listing.tables:
+    for t in listing.tables:
         if t.role == "fact":
-            continue
-        current = star.dims[t.dimension]
-        key = star.spec.key_of(t.dimension)
-        cols = tuple(current.columns)
-        updated = ops.upsert_dimension(current, ops.current_lines(feed), key, cols) \
-            if set(cols) <= set(ops.FEED_COLUMNS) else current
-        new_tables.append((t.name, "dimension", t.dimension, distinct_rows(updated)))
-    fact = distinct_rows(ops.merge_into_fact(star.fact, feed))
-    new_tables.append((star.spec.fact_table, "fact", None, fact))
-    return store.write_tables(spark, root, name, new_tables, loaded.listing.source, loaded.listing.pinned)
+            new_tables.append(store.with_changes(spark, root, name, t, feed, label))
+        elif set(t.columns) <= set(ops.FEED_COLUMNS):
+            updated = ops.upsert_dimension(star.dims[t.dimension], lines, star.spec.key_of(t.dimension),
+                                           tuple(t.columns))
+            new_tables.append((t.name, "dimension", t.dimension, distinct_rows(updated)))
+        else:
+            new_tables.append(t)
+    return store.write_tables(spark, root, name, new_tables, listing.source, listing.pinned)
 
 
 def _republished(spark: SparkSession, folder: str) -> tuple[str, store.TableList]:
-    root = new_work_folder(spark, "incremental")
-    first = sales.publish(spark, folder, root)
-    return root, apply_feed(spark, root, first.name, tables.sales_feed(spark, folder))
+    root, name = _branch(spark, folder)
+    return root, apply_feed(spark, root, name, tables.sales_feed(spark, folder), "sales_feed")
 
 
 def feed_incremental_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the star, apply the feed and republish; one row per stored table."""
+    """Take the published star, apply the feed and republish; one row per stored table."""
     _, listing = _republished(spark, folder)
     return store.summary(spark, listing)
 

@@ -12,6 +12,10 @@ partly written table.  A publish that stopped part way leaves no table
 list; the next publish takes the same number and overwrites the partial
 output.  Folders of old generations stay for readers that still use them.  Tables dropped from the layout stay on disk but are not listed,
 so they are never loaded.  One writer per star at a time is assumed.
+
+A change feed is merged into the fact without rewriting it: its rows are
+stored beside the base files, the table list names both, and loading applies
+the changes.  :func:`compact` folds them into new base files.
 """
 
 from __future__ import annotations
@@ -19,12 +23,14 @@ from __future__ import annotations
 import json
 import re
 import time
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.functions.dates import convert_date_columns
+from starmart.operators import feed as feed_ops
 from starmart.operators.layout import StarSpec, dataset_name
 from starmart.operators.star import Star, check_keys as check_star_keys
 from starmart.sources import hadoopfs
@@ -44,8 +50,9 @@ class StoredTable:
     role: str
     path: str
     columns: list[str]
-    rowcount: int
+    rowcount: int | None  #: unknown while changes are stored beside the base files
     dimension: str | None = None
+    changes: dict[str, str] = field(default_factory=dict)  #: label and folder of each merged feed
 
 
 @dataclass
@@ -94,12 +101,13 @@ def read_table_list(spark: SparkSession, root: str, name: str) -> TableList:
 
 
 def write_tables(spark: SparkSession, root: str, name: str,
-                 tables: list[tuple[str, str, str | None, DataFrame]],
+                 tables: list[tuple[str, str, str | None, DataFrame] | StoredTable],
                  source: str = "", pinned: tuple[str, ...] = (),
                  after_table=None) -> TableList:
     """Write ``(table name, role, dimension, frame)`` tables, then the table list.
 
-    Frames are written as they are (callers de-duplicate).  Every publish has
+    Frames are written as they are (callers de-duplicate); a stored table is listed
+    again without being rewritten.  Every publish has
     folders of its own, so readers keep the star that they opened; only what
     a stopped publish left is replaced.  The new table list is committed last.  ``after_table`` is
     called with each table name once that table is complete (progress
@@ -109,7 +117,11 @@ def write_tables(spark: SparkSession, root: str, name: str,
     gen = latest_generation(spark, folder) + 1
     slot = f"gen-{gen:09d}"
     stored = []
-    for table_name, role, dimension, frame in tables:
+    for table in tables:
+        if isinstance(table, StoredTable):
+            stored.append(table)
+            continue
+        table_name, role, dimension, frame = table
         path = f"{folder}/{table_name}/{slot}"
         frame.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
@@ -136,6 +148,54 @@ def publish_star(star: Star, root: str, check_keys: bool = False, source: str =
     return write_tables(spark, root, star.spec.name, tables, source, star.spec.pinned, after_table)
 
 
+def with_changes(spark: SparkSession, root: str, name: str, fact: StoredTable, feed: DataFrame,
+                 label: str) -> StoredTable:
+    """Store the rows of a change feed beside the fact's base files."""
+    folder = f"{star_folder(root, name)}/{fact.name}/changes-{uuid.uuid4().hex[:12]}"
+    feed_ops.drop_resends(feed).write.parquet(folder)
+    return replace(fact, rowcount=None, changes={**fact.changes, label: folder})
+
+
+def merge_feed(spark: SparkSession, root: str, name: str, feed: DataFrame, label: str) -> TableList:
+    """Merge a change feed into the stored fact; base files are not rewritten.
+
+    A feed is merged once per ``label``: merging it again, such as after a
+    restart, changes nothing.  Rows that were merged under another label are recognised as resends.
+    """
+    listing = read_table_list(spark, root, name)
+    if any(label in t.changes for t in listing.tables):
+        return listing
+    tables = [with_changes(spark, root, name, t, feed, label) if t.role == "fact" else t for t in listing.tables]
+    return write_tables(spark, root, name, tables, listing.source, listing.pinned)
+
+
+def compact(spark: SparkSession, root: str, name: str) -> TableList:
+    """Write the fact with its changes as new base files.
+
+    Merged rows are forgotten as such, so compact once none of them can be sent again.
+    """
+    listing = read_table_list(spark, root, name)
+    tables = [(t.name, t.role, t.dimension, read_stored(spark, t)) if t.changes else t for t in listing.tables]
+    return write_tables(spark, root, name, tables, listing.source, listing.pinned)
+
+
+def branch_star(spark: SparkSession, root: str, name: str, new_root: str) -> TableList:
+    """Start a star under ``new_root`` from the stored files of another, without copying them."""
+    listing = read_table_list(spark, root, name)
+    return write_tables(spark, new_root, name, listing.tables, listing.source, listing.pinned)
+
+
+def read_stored(spark: SparkSession, table: StoredTable, convert_dates: bool = True,
+                exclude: tuple[str, ...] = ()) -> DataFrame:
+    """A stored table with its changes applied."""
+    df = spark.read.parquet(table.path)
+    if convert_dates:
+        df = convert_date_columns(df, exclude)
+    if table.changes:
+        df = feed_ops.merge_into_fact(df, spark.read.parquet(*table.changes.values())).select(*df.columns)
+    return df
+
+
 @dataclass
 class LoadedStar:
     star: Star
@@ -156,9 +216,7 @@ def load_star(spark: SparkSession, root: str, name: str, convert_dates: bool = T
     for t in listing.tables:
         if not hadoopfs.exists(spark, t.path):
             raise FileNotFoundError(f"stored table {t.name} is missing at {t.path}")
-        df = spark.read.parquet(t.path)
-        if convert_dates:
-            df = convert_date_columns(df, exclude)
+        df = read_stored(spark, t, convert_dates, exclude)
         if t.role == "fact":
             fact = df
         else:
@@ -184,14 +242,18 @@ LOADED_SUMMARY = T.StructType([
 
 def summary(spark: SparkSession, listing: TableList) -> DataFrame:
     """One row per stored table: TABLENAME, COLUMNS, ROWCOUNT."""
-    return spark.createDataFrame([(t.name, t.columns, t.rowcount) for t in listing.tables], TABLE_SUMMARY)
+    return spark.createDataFrame([(t.name, t.columns, _rowcount(spark, t)) for t in listing.tables], TABLE_SUMMARY)
+
+
+def _rowcount(spark: SparkSession, table: StoredTable) -> int:
+    return read_stored(spark, table).count() if table.rowcount is None else table.rowcount
 
 
 def loaded_summary(loaded: LoadedStar) -> DataFrame:
     """One row per loaded table: TABLENAME, ROLE, COLUMNS, ROWCOUNT as stored."""
     spark = loaded.star.fact.sparkSession
     spec = loaded.star.spec
-    counts = {t.name: t.rowcount for t in loaded.listing.tables}
+    counts = {t.name: _rowcount(spark, t) for t in loaded.listing.tables}
     rows = [(spec.dim_table(d), "dimension", df.columns, counts[spec.dim_table(d)])
             for d, df in loaded.star.dims.items()]
     rows.append((spec.fact_table, "fact", loaded.star.fact.columns, counts[spec.fact_table]))

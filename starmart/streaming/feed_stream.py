@@ -1,41 +1,30 @@
-"""Streaming state of the change feed and the jobs built on it.
-
-The feed arrives as Parquet files in a landing folder, in arrival order
-(FEEDOFFSET grows with RECEIVEDAT).  :func:`line_changes` keeps, per order
-line (ORDERID, PRODUCTID), the fingerprints of every row seen so far and
-the line's current version, in Spark's fault-tolerant state store.  Each
-micro-batch emits a changelog:
-
-* ``fresh``   - every row that repeats no earlier row (resends dropped),
-* ``retract`` - the line's version current before the batch, if replaced,
-* ``assert``  - the line's version current after the batch, if replaced,
-* ``touch``   - one row per line named in the batch, carrying its version
-  after the batch (all attributes null when the line is deleted).
-
-Sinks fold the changelog into result tables with ``foreachBatch``:
-retract/assert pairs adjust monthly and per-customer sums, touches merge
-lines into the fact.  State is partitioned by line key, which is not
-skewed even when one customer holds a large share of all lines.
+"""The change feed as a stream, and the jobs built on it.
+
+The feed arrives as Parquet files in a landing folder.  Resends are dropped
+by the same aggregation as in batch jobs: per distinct content, Spark's state
+store keeps the first arrival across micro-batches and restarts.  Each
+micro-batch passes on the contents that it named, with their first arrival.
+A content that is named again comes again with the same arrival, so whatever takes the latest row
+of each order line is not misled by it.
+
+The rows go to one of two sinks: a :class:`BatchLog`, from which revenue,
+counts and top customers are read at any time, or the stored star, whose fact
+takes every batch as changes beside its base files.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from starmart.functions.money import SUM_TYPE, as_decimal
+from starmart.functions.money import money_sum
 from starmart.functions.months import month_start
-from starmart.operators.feed import CHANGE, FEED_COLUMNS, LINE_KEY, OFFSET, RECEIVED, content_columns
-from starmart.session import ship_code
-from starmart.streaming.results import VersionedTable
-
-STATE_SCHEMA = "seen array<string>, current binary"
+from starmart.operators.feed import OFFSET, RECEIVED, current_lines, drop_resends, in_line_order
+from starmart.sources import store
+from starmart.streaming.results import BatchLog
 
 
 def feed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -44,180 +33,28 @@ def feed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_p
             .option("latestFirst", "false").parquet(landing))
 
 
-def _float_columns(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields
-            if f.name in FEED_COLUMNS and isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-
-
-def changelog_schema(feed_schema: T.StructType) -> T.StructType:
-    fields = {f.name: f for f in feed_schema.fields}
-    return T.StructType([T.StructField("KIND", T.StringType(), False)] +
-                        [T.StructField(c, fields[c].dataType, True) for c in FEED_COLUMNS] +
-                        [T.StructField(f"__nan_{c}", T.BooleanType(), True) for c in _float_columns(feed_schema)])
-
-
-#: Times are written to the microsecond; the default stops at milliseconds.
-_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-def _fingerprint(feed: DataFrame) -> DataFrame:
-    """Add the row's content fingerprint and NaN flags of float columns.
-
-    pandas shows null floats as NaN, so a NaN that is a real value travels
-    through the Python step as a separate flag and is restored afterwards.
-    """
-    content = content_columns(feed)
-    flags = [F.isnan(F.col(c)).alias(f"__nan_{c}") for c in _float_columns(feed.schema)]
-    return feed.select("*", *flags,
-                       F.sha2(F.to_json(F.struct(*[F.col(c) for c in content]), _WHOLE_TIMES), 256).alias("__fp"))
-
-
-def _restore_nan(changes: DataFrame, feed_schema: T.StructType) -> DataFrame:
-    floats = set(_float_columns(feed_schema))
-    return changes.select("KIND", *[
-        F.when(F.col(f"__nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) if c in floats else F.col(c)
-        for c in FEED_COLUMNS])
-
-
-def _line_step(key, batches: Iterator[pd.DataFrame], state):
-    if state.exists:
-        seen_list, blob = state.get
-        seen = set(seen_list)
-        current = pickle.loads(blob) if blob is not None else None
-    else:
-        seen, current = set(), None
-    before = current
-    rows = pd.concat(list(batches), ignore_index=True).sort_values([RECEIVED, OFFSET], kind="stable")
-    out = []
-    for rec in rows.to_dict("records"):
-        fp = rec.pop("__fp")
-        if fp in seen:
-            continue
-        seen.add(fp)
-        out.append(("fresh", rec))
-        current = None if rec[CHANGE] == "delete" else rec
-    state.update((sorted(seen), pickle.dumps(current) if current is not None else None))
-    before_id = before[OFFSET] if before is not None else None
-    after_id = current[OFFSET] if current is not None else None
-    if before_id != after_id:
-        if before is not None:
-            out.append(("retract", before))
-        if current is not None:
-            out.append(("assert", current))
-    touched = current if current is not None else {LINE_KEY[0]: key[0], LINE_KEY[1]: key[1]}
-    out.append(("touch", touched))
-    yield pd.DataFrame([{"KIND": kind, **rec} for kind, rec in out])
-
-
-def line_changes(stream: DataFrame) -> DataFrame:
-    """The changelog of a feed stream (see the module notes)."""
-    ship_code(stream.sparkSession)
-    schema = changelog_schema(stream.schema)
-    names = [f.name for f in schema.fields]
-
-    def step(key, batches, state):
-        for frame in _line_step(key, batches, state):
-            yield frame.reindex(columns=names)
-
-    changes = _fingerprint(stream).groupBy(*LINE_KEY).applyInPandasWithState(
-        step, outputStructType=schema, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _restore_nan(changes, stream.schema)
-
-
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("MONTHSTART", T.DateType()),
-    T.StructField("REVENUE", T.DecimalType(38, 6)),
-    T.StructField("LINES", T.LongType()),
-])
-
-CUSTOMER_SCHEMA = T.StructType([
-    T.StructField("CUSTOMERID", T.LongType()),
-    T.StructField("CUSTOMERNAME", T.StringType()),
-    T.StructField("REVENUE", T.DecimalType(38, 6)),
-    T.StructField("LINES", T.LongType()),
-])
-
-
-def _signed(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("KIND").isin("retract", "assert")) \
-        .withColumn("__sign", F.when(F.col("KIND") == "assert", 1).otherwise(-1))
-
+def feed_log(spark: SparkSession, landing: str, out: str) -> BatchLog:
+    """The log below ``out`` for the feed that arrives in ``landing``."""
+    return BatchLog(spark, out, spark.read.parquet(landing).schema)
 
-def fold_sums(previous: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Add signed revenue and line counts of ``changes`` to ``previous`` per key."""
-    deltas = changes.groupBy(*keys).agg(
-        F.sum(F.col("__sign") * as_decimal(F.col("REVENUE"))).cast(SUM_TYPE).alias("__drev"),
-        F.sum("__sign").alias("__dlines"))
-    merged = previous.join(deltas, keys, "full_outer")
-    return merged.select(
-        *keys,
-        (F.coalesce(F.col("REVENUE"), F.lit(0).cast(SUM_TYPE)) +
-         F.coalesce(F.col("__drev"), F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("REVENUE"),
-        (F.coalesce(F.col("LINES"), F.lit(0)) + F.coalesce(F.col("__dlines"), F.lit(0))).cast("bigint")
-        .alias("LINES"),
-    ).where(F.col("LINES") != 0)
 
+def into_star(spark: SparkSession, root: str, name: str, feed_name: str) -> Callable[[DataFrame, int], None]:
+    """A sink that merges each batch of the feed into a stored star's fact, once."""
+    def merge(rows: DataFrame, batch: int) -> None:
+        store.merge_feed(spark, root, name, rows, f"{feed_name}-{batch}")
+    return merge
 
-class FeedSinks:
-    """The result tables a feed stream maintains, below one output folder."""
 
-    def __init__(self, spark: SparkSession, out: str, feed_schema: T.StructType,
-                 fact: DataFrame | None = None):
-        self.spark = spark
-        self.monthly = VersionedTable(spark, f"{out}/revenue_by_month", MONTHLY_SCHEMA)
-        self.customers = VersionedTable(spark, f"{out}/customer_revenue", CUSTOMER_SCHEMA)
-        self.fresh = VersionedTable(spark, f"{out}/fresh_rows", feed_schema)
-        self.fact_schema = fact.schema if fact is not None else None
-        self.fact = VersionedTable(spark, f"{out}/fact", fact.schema) if fact is not None else None
-        self.initial_fact = fact
-        self.tables = [t for t in (self.monthly, self.customers, self.fresh, self.fact) if t is not None]
-
-    def __call__(self, changes: DataFrame, batch: int) -> None:
-        if all(t.committed(batch) for t in self.tables):
-            return
-        changes = changes.persist()
-        try:
-            signed = _signed(changes)
-            if not self.monthly.committed(batch):
-                dated = signed.where(F.col("ORDERDATE").isNotNull()) \
-                    .withColumn("MONTHSTART", month_start(F.col("ORDERDATE")))
-                self.monthly.commit(batch, fold_sums(self.monthly.latest_before(batch), dated, ["MONTHSTART"]))
-            if not self.customers.committed(batch):
-                named = signed.where(F.col("CUSTOMERID").isNotNull() & F.col("CUSTOMERNAME").isNotNull())
-                self.customers.commit(batch, fold_sums(self.customers.latest_before(batch), named,
-                                                       ["CUSTOMERID", "CUSTOMERNAME"]))
-            if not self.fresh.committed(batch):
-                prev = self.fresh.latest_before(batch)
-                new = changes.where(F.col("KIND") == "fresh").select(*[f.name for f in self.fresh.schema.fields])
-                self.fresh.commit(batch, prev.unionByName(new))
-            if self.fact is not None and not self.fact.committed(batch):
-                self.fact.commit(batch, self._merged_fact(changes, batch))
-        finally:
-            changes.unpersist()
-
-    def _merged_fact(self, changes: DataFrame, batch: int) -> DataFrame:
-        earlier = [b for b in self.fact._commits() if b < batch]
-        prev = self.fact.read_version(earlier[-1]) if earlier else self.initial_fact
-        touches = changes.where(F.col("KIND") == "touch")
-        kept = prev.join(touches.select(*LINE_KEY), list(LINE_KEY), "left_anti")
-        added = touches.where(F.col(CHANGE).isNotNull()) \
-            .select(*[F.col(f.name).cast(f.dataType) for f in self.fact_schema.fields])
-        return kept.unionByName(added)
-
-
-def run_feed_job(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                 fact: DataFrame | None = None, files_per_batch: int = 1,
-                 max_batches: int | None = None) -> FeedSinks:
-    """Run the feed stream over everything in ``landing`` (or ``max_batches``).
+def run_feed_job(spark: SparkSession, landing: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                 files_per_batch: int = 1, max_batches: int | None = None) -> None:
+    """Pass everything in ``landing`` (or ``max_batches`` of it) to ``sink``.
 
     Progress and state live in ``checkpoint``; running again with the same
     checkpoint resumes after the last completed batch.
     """
-    schema = spark.read.parquet(landing).schema
-    sinks = FeedSinks(spark, out, schema, fact)
-    changes = line_changes(feed_stream(spark, landing, schema, files_per_batch))
-    writer = changes.writeStream.foreachBatch(sinks).option("checkpointLocation", checkpoint)
+    feed = feed_stream(spark, landing, spark.read.parquet(landing).schema, files_per_batch)
+    writer = (drop_resends(feed).writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint))
     if max_batches is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -233,7 +70,6 @@ def run_feed_job(spark: SparkSession, landing: str, out: str, checkpoint: str,
             query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return sinks
 
 
 def _input_rows(progress) -> int:
@@ -243,23 +79,31 @@ def _input_rows(progress) -> int:
     return int(value or 0)
 
 
-def monthly_revenue(sinks: FeedSinks) -> DataFrame:
-    return sinks.monthly.latest().where(F.col("LINES") > 0) \
-        .select("MONTHSTART", F.col("REVENUE").cast("double").alias("REVENUE")).orderBy("MONTHSTART")
+def _dated_lines(log: BatchLog) -> DataFrame:
+    return (current_lines(log.rows()).where(F.col("ORDERDATE").isNotNull())
+            .groupBy(month_start(F.col("ORDERDATE")).alias("MONTHSTART")))
+
+
+def monthly_revenue(log: BatchLog) -> DataFrame:
+    """Revenue of the current lines per month that has any."""
+    return _dated_lines(log).agg(money_sum(F.col("REVENUE")).alias("REVENUE")).orderBy("MONTHSTART")
 
 
-def monthly_lines(sinks: FeedSinks) -> DataFrame:
-    return sinks.monthly.latest().where(F.col("LINES") > 0).select("MONTHSTART", "LINES").orderBy("MONTHSTART")
+def monthly_lines(log: BatchLog) -> DataFrame:
+    """Current lines per month that has any."""
+    return _dated_lines(log).agg(F.count("*").alias("LINES")).orderBy("MONTHSTART")
 
 
-def top_customers(sinks: FeedSinks, n: int = 10) -> DataFrame:
-    return (sinks.customers.latest().where(F.col("LINES") > 0)
-            .select("CUSTOMERID", "CUSTOMERNAME", F.col("REVENUE").cast("double").alias("LIFETIMEREVENUE"))
+def top_customers(log: BatchLog, n: int = 10) -> DataFrame:
+    """The customers whose current lines have the highest revenue."""
+    return (current_lines(log.rows()).where("CUSTOMERID IS NOT NULL AND CUSTOMERNAME IS NOT NULL")
+            .groupBy("CUSTOMERID", "CUSTOMERNAME").agg(money_sum(F.col("REVENUE")).alias("LIFETIMEREVENUE"))
             .orderBy(F.desc("LIFETIMEREVENUE"), "CUSTOMERID", "CUSTOMERNAME").limit(n))
 
 
-def fresh_rows(sinks: FeedSinks) -> DataFrame:
-    return sinks.fresh.latest().select(*FEED_COLUMNS)
+def fresh_rows(log: BatchLog) -> DataFrame:
+    """The feed without resends."""
+    return in_line_order(drop_resends(log.rows()))
 
 
 def late_rows(stream: DataFrame, late_days: int = 7) -> DataFrame:

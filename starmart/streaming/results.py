@@ -1,59 +1,46 @@
-"""Versioned result tables written once per micro-batch.
-
-A streaming sink called with ``foreachBatch`` may see the same batch id
-again after a failure.  Each batch therefore writes the complete new
-version of its table to ``PATH/v-<batch>`` (replacing a partial earlier
-attempt) and then commits ``PATH/_commits/<batch>.json``.  A batch whose
-commit exists is skipped, readers only see committed versions, and a
-recomputed batch starts from the same committed predecessor, so results
-are exactly once.
+"""Rows of a stream stored once per micro-batch.
+
+A sink called with ``foreachBatch`` may see the same batch again after a
+failure.  Every attempt writes a folder of its own and is then committed by
+a file that names it.  A committed batch is skipped, and readers
+only see committed folders, so no row is lost or stored twice.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.sources import hadoopfs
 
-_COMMIT = re.compile(r"^(\d+)\.json$")
+_COMMIT = re.compile(r"^(\d{12})-\w+$")
+
 
+class BatchLog:
+    """An append-only table of a stream's rows; call it with a batch to store it."""
 
-class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> list[int]:
-        return sorted(int(m.group(1)) for n in hadoopfs.list_names(self.spark, f"{self.path}/_commits")
-                      if (m := _COMMIT.match(n)))
-
-    def committed(self, batch: int) -> bool:
-        return batch in self._commits()
-
-    def latest_before(self, batch: int) -> DataFrame:
-        """The committed version preceding ``batch`` (empty when none)."""
-        earlier = [b for b in self._commits() if b < batch]
-        if not earlier:
+    def batches(self) -> dict[int, str]:
+        """The folder of every committed batch."""
+        return {int(m.group(1)): f"{self.path}/{name}"
+                for name in hadoopfs.list_names(self.spark, f"{self.path}/_commits") if (m := _COMMIT.match(name))}
+
+    def __call__(self, rows: DataFrame, batch: int) -> None:
+        if batch in self.batches():
+            return
+        attempt = f"{batch:012d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{attempt}")
+        hadoopfs.write_text_atomically(self.spark, f"{self.path}/_commits", attempt, "")
+
+    def rows(self) -> DataFrame:
+        folders = self.batches().values()
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.read_version(earlier[-1])
-
-    def read_version(self, batch: int) -> DataFrame:
-        meta = json.loads(hadoopfs.read_text(self.spark, f"{self.path}/_commits/{batch:012d}.json"))
-        return self.spark.read.schema(self.schema).parquet(meta["path"])
-
-    def latest(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        return self.read_version(commits[-1])
-
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        target = f"{self.path}/v-{batch:012d}"
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
-        hadoopfs.write_text_atomically(self.spark, f"{self.path}/_commits", f"{batch:012d}.json",
-                                       json.dumps({"batch": batch, "path": target}))
+        return self.spark.read.schema(self.schema).parquet(*folders)
