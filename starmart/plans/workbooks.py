@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.star import split_star
 from starmart.plans import sales
-from starmart.session import new_work_folder
+from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables, workbooks
 
 
@@ -24,9 +24,13 @@ def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_star_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landing workbooks and store their star; one row per stored table."""
+    """Ingest the landing workbooks and store their star; one row per stored table.
+
+    Workbooks are decoded once.  The files that could not be read are listed in the folder
+    ``_rejected`` beside the star's tables.
+    """
     files = tables.workbook_files(spark, folder)
-    rows = workbooks.read_workbooks(files, sales.SHEET).drop("SOURCEPATH", "SHEETROW")
-    star = split_star(rows, sales.sales_spec(spark, folder))
     root = new_work_folder(spark, "workbook-star")
-    return store.summary(spark, store.publish_star(star, root))
+    workbooks.rejected_files(files).write.parquet(f"{store.star_folder(root, sales.SHEET)}/_rejected")
+    rows = saved(workbooks.read_workbooks(files, sales.SHEET).drop("SOURCEPATH", "SHEETROW"), "workbook-rows")
+    return store.summary(spark, store.publish_star(split_star(rows, sales.sales_spec(spark, folder)), root))

@@ -6,8 +6,8 @@ file is decoded inside a task (one file per task at a time; a file cannot
 exceed 2 GiB), so the work spreads over the cluster with the files.
 
 Reading a sheet takes two distributed passes unless a schema is given:
-the first returns each file's header row and the kinds of value seen per
-column (a few rows per file), from which the driver derives one schema;
+the first finds the header row and the kinds of value seen per
+column, combined over all files into one schema;
 the second decodes the rows into that schema.  A column holding only
 whole numbers is ``bigint``, only numbers ``double``, only dates
 ``timestamp_ntz``, only booleans ``boolean``; anything mixed with text is
@@ -128,7 +128,8 @@ def sheet_inventory(files: DataFrame) -> DataFrame:
     return _candidates(files).mapInPandas(inventory, INVENTORY_SCHEMA)
 
 
-def _profile(files: DataFrame, sheet: str) -> list:
+def _profile(files: DataFrame, sheet: str) -> DataFrame:
+    """Each readable workbook's header row and the kinds of value in every column."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -153,7 +154,7 @@ def _profile(files: DataFrame, sheet: str) -> list:
                 out.append((path, True, headers or [], [sorted(k) for k in kinds]))
             yield pd.DataFrame(out, columns=["SOURCEPATH", "FOUND", "HEADERS", "KINDS"])
 
-    return files.mapInPandas(profile, _PROFILE_SCHEMA).collect()
+    return files.mapInPandas(profile, _PROFILE_SCHEMA)
 
 
 def _spark_type(kinds: set[str]) -> T.DataType:
@@ -175,20 +176,22 @@ def infer_sheet_schema(files: DataFrame, sheet: str) -> T.StructType:
 
     Every readable workbook must have the sheet and the same header row.
     """
-    profiles = _profile(_candidates(files), sheet)
-    missing = sorted(p.SOURCEPATH for p in profiles if not p.FOUND)
-    if missing:
-        raise ValueError(f"workbooks without sheet {sheet!r}: {missing}")
+    # One row per distinct header, workbooks without the sheet first; two are enough to tell.
+    profiles = (_profile(_candidates(files), sheet)
+                .select("SOURCEPATH", "FOUND", "HEADERS", F.posexplode_outer("KINDS").alias("COLUMN", "KINDS"))
+                .select("SOURCEPATH", "FOUND", "HEADERS", "COLUMN", F.explode_outer("KINDS").alias("KIND"))
+                .groupBy("FOUND", "HEADERS")
+                .agg(F.min("SOURCEPATH").alias("SOURCEPATH"), F.collect_set(F.struct("COLUMN", "KIND")).alias("KINDS"))
+                .orderBy("FOUND", "SOURCEPATH").limit(2).collect())
     if not profiles:
         raise ValueError("no readable workbooks")
-    headers = profiles[0].HEADERS
-    for p in profiles:
-        if p.HEADERS != headers:
-            raise ValueError(f"header row of {p.SOURCEPATH} differs from {profiles[0].SOURCEPATH}")
-    kinds = [set() for _ in headers]
-    for p in profiles:
-        for i, k in enumerate(p.KINDS or []):
-            kinds[i] |= set(k)
+    first = profiles[0]
+    if not first.FOUND:
+        raise ValueError(f"workbooks without sheet {sheet!r}, such as {first.SOURCEPATH}")
+    if len(profiles) > 1:
+        raise ValueError(f"header row of {profiles[1].SOURCEPATH} differs from {first.SOURCEPATH}")
+    headers = first.HEADERS
+    kinds = [{k.KIND for k in first.KINDS if k.COLUMN == i and k.KIND} for i in range(len(headers))]
     return T.StructType([T.StructField(h, _spark_type(k), True) for h, k in zip(headers, kinds)])
 
 
