@@ -255,6 +255,27 @@ def null_group_keys(joined: DataFrame) -> DataFrame:
     return wide.select(stacked.alias("s")).select("s.*")
 
 
+CUBE_COLUMNS = ("PRODUCTCATEGORY", "CUSTOMERREGION", SEGMENT, "MONTHSTART")
+
+
+def sales_cube(joined: DataFrame) -> DataFrame:
+    """REVENUE and distinct ORDERS for all combinations of category, region, segment and month.
+
+    All subtotals are included; null in a group column means all its values.
+    Rows that lack a value are left out where they would be grouped by it.
+    Lines are first added up per order, so the sixteen groupings see fewer rows.
+    """
+    month = month_start(F.col(ORDERDATE)).alias("MONTHSTART")
+    orders = (joined.groupBy(*CUBE_COLUMNS[:3], month, ORDERID)
+              .agg(decimal_sum(F.col(REVENUE), _copies(joined)).alias("__rev")))
+    cube = orders.cube(*CUBE_COLUMNS).agg(
+        F.grouping_id().alias("__all"), F.coalesce(F.sum("__rev"), F.lit(0)).cast("double").alias(REVENUE),
+        F.countDistinct(ORDERID).alias("ORDERS"))
+    for bit, column in enumerate(reversed(CUBE_COLUMNS)):
+        cube = cube.where(F.col(column).isNotNull() | (F.col("__all").bitwiseAND(1 << bit) > 0))
+    return cube.drop("__all")
+
+
 KPI_NAMES = ("revenue_by_month", "orders_per_month", "running_avg_order_volume",
              "revenue_by_segment", "top_customers_by_revenue", "top_customers_by_volume")
 

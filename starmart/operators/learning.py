@@ -82,6 +82,26 @@ def segment_classifier(joined: DataFrame, seed: int = 42) -> DataFrame:
     return model.transform(data).select("CUSTOMERID", "SEGMENT", "PREDICTED", "HELDOUT")
 
 
+def forecast_backtest(monthly: DataFrame, least: int = 6) -> DataFrame:
+    """Forecast each month from the earlier ones alone, beside the latest earlier revenue.
+
+    ``monthly`` is as for :func:`revenue_forecast`.  Months without orders are left
+    out, and so are those with fewer than ``least`` earlier months.  Returns
+    MONTHSTART, REVENUE, FORECAST and BASELINE.
+    """
+    spark = monthly.sparkSession
+    known = monthly.where("HASORDERS").select("MONTHSTART", "REVENUE", "HASORDERS")
+    rows = known.orderBy("MONTHSTART").collect()  # one row per month
+    out = []
+    for at in range(least, len(rows)):
+        month, last = rows[at].MONTHSTART, rows[at - 1].MONTHSTART
+        ahead = 12 * (month.year - last.year) + month.month - last.month
+        forecast = revenue_forecast(spark.createDataFrame(rows[:at], known.schema), ahead)
+        predicted = forecast.where(F.col("MONTHSTART") == F.lit(month)).first().FORECAST
+        out.append((month, rows[at].REVENUE, predicted, rows[at - 1].REVENUE))
+    return spark.createDataFrame(out, "MONTHSTART date, REVENUE double, FORECAST double, BASELINE double")
+
+
 def revenue_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     """Linear trend plus month-of-year effects fitted to a monthly series.
 

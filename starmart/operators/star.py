@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.headers import normalize_headers, quote
@@ -69,6 +69,24 @@ def star_from_routing(table: DataFrame, routing: Routing) -> Star:
     return Star(routing.spec, fact, dims)
 
 
+def conformed_star(wide: DataFrame, spec: StarSpec) -> Star:
+    """Split ``wide`` like :func:`split_star`, with one row per key in every dimension.
+
+    That is the key's commonest row in ``wide``; ties go to the one that sorts first,
+    nulls last.  A null key has one row without attributes.  Joining such a star never repeats a line.
+    """
+    star, table = split_star(wide, spec), normalize_headers(wide)
+    dims = {}
+    for dim, rows in star.dims.items():
+        key = F.col(quote(star.spec.key_of(dim)))
+        columns = [F.col(quote(c)) for c in rows.columns]
+        known = table.select(*[F.when(key.isNotNull(), c).alias(name) for c, name in zip(columns, rows.columns, strict=True)])
+        best = Window.partitionBy(key).orderBy(F.desc("__n"), *[c.asc_nulls_last() for c in columns])
+        dims[dim] = (known.groupBy(*columns).agg(F.count("*").alias("__n"))
+                     .withColumn("__r", F.row_number().over(best)).where("__r = 1").select(*columns))
+    return Star(star.spec, star.fact, dims)
+
+
 #: How often a joined row stands for itself, in joins with counted dimensions.
 COPIES = "LINECOPIES"
 

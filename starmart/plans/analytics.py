@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.months import month_start
-from starmart.operators import identity, kpi, learning, sampling, sketches
+from starmart.operators import baskets, customers, identity, kpi, learning, sampling, sketches
 from starmart.plans import sales
 from starmart.sources import tables
 
@@ -45,9 +45,25 @@ def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learning.segment_classifier(sales.merged(spark, folder))
 
 
-def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def _monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by month, and whether the month has orders."""
     joined = sales.kpi_lines(spark, folder)
     months = joined.select(month_start(F.col("ORDERDATE")).alias("MONTHSTART")).distinct().withColumn("__o", F.lit(True))
-    monthly = (kpi.revenue_by_month(joined).join(months, "MONTHSTART", "left")
-               .select("MONTHSTART", "REVENUE", F.coalesce("__o", F.lit(False)).alias("HASORDERS")))
-    return learning.revenue_forecast(monthly, horizon=6)
+    return (kpi.revenue_by_month(joined).join(months, "MONTHSTART", "left")
+            .select("MONTHSTART", "REVENUE", F.coalesce("__o", F.lit(False)).alias("HASORDERS")))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.revenue_forecast(_monthly_revenue(spark, folder), horizon=6)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.forecast_backtest(_monthly_revenue(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(sales.kpi_lines(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(tables.sales_sheet(spark, folder), "OrderID", "ProductID")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import customers, kpi
 from starmart.operators import feed as ops
-from starmart.operators import kpi
-from starmart.operators.star import distinct_rows, join_star
+from starmart.operators.star import conformed_star, distinct_rows, join_star
 from starmart.plans import sales
 from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables
@@ -50,6 +50,12 @@ def feed_upsert_products(spark: SparkSession, folder: str) -> DataFrame:
                                tables.sales_feed(spark, folder))
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of customer attributes: the sheet's commonest first, then the feed's changes."""
+    star = conformed_star(tables.sales_sheet(spark, folder), sales.sales_spec(spark, folder))
+    return customers.attribute_history(star.dims["CUSTOMER"], tables.sales_feed(spark, folder))
+
+
 def feed_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _stored(spark, folder).star
     return ops.unknown_keys(ops.current_lines(tables.sales_feed(spark, folder)),
@@ -72,7 +78,7 @@ def apply_feed(spark: SparkSession, root: str, name: str, feed: DataFrame, label
     for t in listing.tables:
         if t.role == "fact":
             new_tables.append(store.with_changes(spark, root, name, t, feed, label))
-        elif set(t.columns) <= set(ops.FEED_COLUMNS):
+        elif t.role == "dimension" and set(t.columns) <= set(ops.FEED_COLUMNS):
             updated = ops.upsert_dimension(star.dims[t.dimension], lines, star.spec.key_of(t.dimension),
                                            tuple(t.columns))
             new_tables.append((t.name, "dimension", t.dimension, distinct_rows(updated)))

@@ -19,7 +19,7 @@ from starmart.functions.headers import header_collision_table, header_table, nor
 from starmart.functions.months import fill_month_gaps, month_label, month_start
 from starmart.operators import kpi, profile
 from starmart.operators.layout import StarSpec, problems_table, routing_table, spec_from_layout
-from starmart.operators.star import Star, join_star, split_star
+from starmart.operators.star import COPIES, Star, conformed_star, join_star, split_star
 from starmart.operators.star import dimension_key_conflicts as star_key_conflicts
 from starmart.session import new_work_folder, shared_folder
 from starmart.sources import hadoopfs, store, tables
@@ -125,6 +125,14 @@ def kpi_lines(spark: SparkSession, folder: str) -> DataFrame:
     return join_star(store.load_star(spark, root, name).star, counted=("PRODUCT",))
 
 
+def category_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored star joined for KPIs by product category, with products counted per category."""
+    root, name = stored_sales_star(spark, folder)
+    star = store.load_star(spark, root, name).star
+    products = star.dims["PRODUCT"].groupBy("PRODUCTID", "PRODUCTCATEGORY").agg(F.count("*").alias(COPIES))
+    return join_star(Star(star.spec, star.fact, star.dims | {"PRODUCT": products}))
+
+
 # --- storage jobs -----------------------------------------------------------
 
 def publish_sales_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +166,14 @@ def publish_fewer_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return store.loaded_summary(store.load_star(spark, root, spec.name))
 
 
+def conformed_sales_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a star with one row per dimension key, load it and join it: one row per stored fact row."""
+    root = new_work_folder(spark, "conformed")
+    star = conformed_star(tables.sales_sheet(spark, folder), sales_spec(spark, folder))
+    listing = store.publish_star(star, root)
+    return join_star(store.load_star(spark, root, listing.name).star)
+
+
 def sales_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, reload, join and compute the six KPIs in one stacked table."""
     root = new_work_folder(spark, "report")
@@ -224,6 +240,10 @@ def top_customers_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.top_customers_per_segment(kpi_lines(spark, folder))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return kpi.sales_cube(category_lines(spark, folder))
+
+
 def null_group_keys(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.null_group_keys(kpi_lines(spark, folder))
 

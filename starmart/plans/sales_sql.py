@@ -89,6 +89,37 @@ seg AS (SELECT CUSTOMERSEGMENT, CAST(coalesce(sum(DREV), 0) AS DOUBLE) AS REVENU
 SELECT CAST(row_number() OVER (ORDER BY REVENUE DESC, CUSTOMERSEGMENT) AS INTEGER) AS POSITION,
        CUSTOMERSEGMENT, REVENUE FROM seg ORDER BY POSITION""")
 
+SALES_CUBE = _with("""
+dated AS (SELECT *, date_trunc('month', ORDERDATE)::DATE AS MONTHSTART FROM rev)
+SELECT PRODUCTCATEGORY, CUSTOMERREGION, CUSTOMERSEGMENT, MONTHSTART,
+       CAST(coalesce(sum(DREV), 0) AS DOUBLE) AS REVENUE, count(DISTINCT ORDERID) AS ORDERS
+FROM dated GROUP BY CUBE (PRODUCTCATEGORY, CUSTOMERREGION, CUSTOMERSEGMENT, MONTHSTART)
+HAVING (PRODUCTCATEGORY IS NOT NULL OR grouping(PRODUCTCATEGORY) = 1)
+   AND (CUSTOMERREGION IS NOT NULL OR grouping(CUSTOMERREGION) = 1)
+   AND (CUSTOMERSEGMENT IS NOT NULL OR grouping(CUSTOMERSEGMENT) = 1)
+   AND (MONTHSTART IS NOT NULL OR grouping(MONTHSTART) = 1)""")
+
+CUSTOMER_COHORT_RETENTION = _with("""
+bought AS (
+  SELECT DISTINCT CUSTOMERID, date_trunc('month', ORDERDATE)::DATE AS M
+  FROM merged WHERE CUSTOMERID IS NOT NULL AND ORDERDATE IS NOT NULL),
+won AS (SELECT CUSTOMERID, min(M) AS COHORT FROM bought GROUP BY 1),
+sizes AS (SELECT COHORT, count(*) AS N FROM won GROUP BY 1),
+active AS (SELECT COHORT, M, count(*) AS N FROM bought JOIN won USING (CUSTOMERID) GROUP BY 1, 2),
+calendar AS (
+  SELECT g::DATE AS M FROM (SELECT min(M) AS lo, max(M) AS hi FROM bought),
+       generate_series(lo, hi, INTERVAL 1 MONTH) AS s(g))
+SELECT s.COHORT, CAST(date_diff('month', s.COHORT, c.M) AS INTEGER) AS MONTHSAFTER, s.N AS COHORTSIZE,
+       coalesce(a.N, 0) AS ACTIVE, coalesce(a.N, 0) / s.N AS RETENTION
+FROM sizes s JOIN calendar c ON c.M >= s.COHORT LEFT JOIN active a ON a.COHORT = s.COHORT AND a.M = c.M""")
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT OrderID AS O, ProductID AS P FROM sales_sheet WHERE ProductID IS NOT NULL),
+sold AS (SELECT P, count(*) AS N FROM b GROUP BY 1)
+SELECT x.P AS PRODUCTA, y.P AS PRODUCTB, count(*) AS ORDERS,
+       count(*) * (SELECT count(DISTINCT O) FROM b) / any_value(m.N) / any_value(n.N) AS LIFT
+FROM b x JOIN b y ON x.O = y.O AND x.P < y.P JOIN sold m ON m.P = x.P JOIN sold n ON n.P = y.P GROUP BY 1, 2"""
+
 CUSTOMER_LIFETIME_REVENUE = _with("""
 SELECT CUSTOMERID, CUSTOMERNAME, CAST(coalesce(sum(DREV), 0) AS DOUBLE) AS LIFETIMEREVENUE
 FROM rev WHERE CUSTOMERID IS NOT NULL AND CUSTOMERNAME IS NOT NULL GROUP BY 1, 2""")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.money import money_sum
-from starmart.functions.months import month_start
+from starmart.functions.months import fill_month_gaps, month_label, month_start
 from starmart.operators.feed import OFFSET, RECEIVED, current_lines, drop_resends, in_line_order
 from starmart.sources import store
 from starmart.streaming.results import BatchLog
@@ -94,6 +94,12 @@ def monthly_lines(log: BatchLog) -> DataFrame:
     return _dated_lines(log).agg(F.count("*").alias("LINES")).orderBy("MONTHSTART")
 
 
+def monthly_lines_with_gaps(log: BatchLog) -> DataFrame:
+    """Current lines per month from the first to the last that has any, empty months as 0."""
+    filled = fill_month_gaps(monthly_lines(log), "MONTHSTART", {"ORDERSPERMONTH": F.col("LINES")})
+    return filled.select("MONTHSTART", month_label(F.col("MONTHSTART")).alias("MONTH"), "ORDERSPERMONTH").orderBy("MONTHSTART")
+
+
 def top_customers(log: BatchLog, n: int = 10) -> DataFrame:
     """The customers whose current lines have the highest revenue."""
     return (current_lines(log.rows()).where("CUSTOMERID IS NOT NULL AND CUSTOMERNAME IS NOT NULL")

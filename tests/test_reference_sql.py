@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from starmart.plans import feed, feed_sql, sales, sales_sql
+from starmart.plans import analytics, feed, feed_sql, sales, sales_sql
 
 CASES = [
     (sales.revenue_by_month, sales_sql.REVENUE_BY_MONTH),
@@ -22,6 +22,9 @@ CASES = [
     (sales.distinct_orders_per_month, sales_sql.DISTINCT_ORDERS_PER_MONTH),
     (sales.average_order_value_per_month, sales_sql.AVERAGE_ORDER_VALUE_PER_MONTH),
     (sales.top_customers_per_segment, sales_sql.TOP_CUSTOMERS_PER_SEGMENT),
+    (sales.sales_cube, sales_sql.SALES_CUBE),
+    (analytics.customer_cohort_retention, sales_sql.CUSTOMER_COHORT_RETENTION),
+    (analytics.products_bought_together, sales_sql.PRODUCTS_BOUGHT_TOGETHER),
     (sales.null_group_keys, sales_sql.NULL_GROUP_KEYS),
     (sales.dim_product, sales_sql.DIM_PRODUCT),
     (sales.fact_sales, sales_sql.FACT_SALES),
