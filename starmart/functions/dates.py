@@ -55,6 +55,16 @@ def parse_date_text(col: Column, name: str = "value") -> Column:
                        .cast("timestamp_ntz")))
 
 
+def unreadable_date(col: Column) -> Column:
+    """True for text that :func:`parse_date_text` fails on, days that don't exist included."""
+    layouts = {ISO_DATE: "yyyy-MM-dd", US_DATE: "M/d/yyyy", US_DATETIME_MINUTES: "M/d/yyyy H:mm",
+               US_DATETIME_SECONDS: "M/d/yyyy H:mm:ss"}
+    readable = col.isNull() | col.rlike(BLANK)
+    for layout, pattern in layouts.items():
+        readable = readable | (col.rlike(layout) & F.try_to_timestamp(col, F.lit(pattern)).isNotNull())
+    return ~F.coalesce(readable, F.lit(False))
+
+
 def to_timestamp_column(df: DataFrame, name: str) -> Column:
     """Expression turning column ``name`` of ``df`` into ``timestamp_ntz``."""
     dtype = df.schema[name].dataType

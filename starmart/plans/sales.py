@@ -13,8 +13,9 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmart.functions.dates import convert_date_columns
+from starmart.functions.dates import convert_date_columns, date_columns, unreadable_date
 from starmart.functions.headers import header_collision_table, header_table, normalize_headers, quote
 from starmart.functions.months import fill_month_gaps, month_label, month_start
 from starmart.operators import kpi, profile
@@ -46,6 +47,19 @@ def publish(spark: SparkSession, folder: str, root: str, spec: StarSpec | None =
                               after_table=after_table)
 
 
+def publish_readable(wide: DataFrame, spec: StarSpec, root: str) -> store.TableList:
+    """Store the star of the rows whose dates can be read, and the distinct other rows in quarantine.
+
+    The rows in quarantine keep all columns and their values as they are, for repair.
+    """
+    table = normalize_headers(wide)
+    bad = F.lit(False)
+    for name in date_columns(table.columns):
+        if isinstance(table.schema[name].dataType, T.StringType):
+            bad = bad | unreadable_date(F.col(quote(name)))
+    return store.publish_star(split_star(table.where(~bad), spec), root, quarantine=table.where(bad).distinct())
+
+
 class PublishStopped(RuntimeError):
     """A publish was stopped part way through."""
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.functions.dates import convert_date_columns
+from starmart.functions.headers import normalize_name
 from starmart.operators import feed as feed_ops
 from starmart.operators.layout import StarSpec, dataset_name
 from starmart.operators.star import Star, check_keys as check_star_keys
@@ -37,6 +38,9 @@ from starmart.sources import hadoopfs
 
 MODEL = "StarSchema"
 LIST_FOLDER = "_tables"
+
+#: Role of a table with rows set aside for repair.
+QUARANTINE = "quarantine"
 _GEN = re.compile(r"^gen-(\d+)\.json$")
 
 
@@ -134,17 +138,20 @@ def write_tables(spark: SparkSession, root: str, name: str,
 
 
 def publish_star(star: Star, root: str, check_keys: bool = False, source: str = "",
-                 after_table=None) -> TableList:
+                 after_table=None, quarantine: DataFrame | None = None) -> TableList:
     """Store a star: each dimension, then the fact, then the table list.
 
     With ``check_keys`` the publish fails before writing anything when a
-    dimension key carries several attribute rows.
+    dimension key carries several attribute rows.  Rows in ``quarantine`` are stored
+    beside the star.
     """
     if check_keys:
         check_star_keys(star)
     spark = star.fact.sparkSession
     tables = [(star.spec.dim_table(d), "dimension", d, df) for d, df in star.dims.items()]
     tables.append((star.spec.fact_table, "fact", None, star.fact))
+    if quarantine is not None:
+        tables.append((f"quarantine_{dataset_name(star.spec.name)}", QUARANTINE, None, quarantine))
     return write_tables(spark, root, star.spec.name, tables, source, star.spec.pinned, after_table)
 
 
@@ -206,14 +213,17 @@ def load_star(spark: SparkSession, root: str, name: str, convert_dates: bool = T
               exclude: tuple[str, ...] = ()) -> LoadedStar:
     """Load the tables of the newest table list, each read separately.
 
-    Date columns (names containing ``DATE``, but for those in ``exclude``)
-    become ``timestamp_ntz``; no
-    de-duplication happens on load.  Dimensions keep their stored order.
+    Date columns (names containing ``DATE``, but for those in ``exclude``, given as in the
+    sheet or normalised) become ``timestamp_ntz``; no
+    de-duplication happens on load.  Rows in quarantine are not loaded.  Dimensions keep their stored order.
     """
     listing = read_table_list(spark, root, name)
     fact = None
     dims: dict[str, DataFrame] = {}
+    exclude = tuple(normalize_name(c) for c in exclude)
     for t in listing.tables:
+        if t.role == QUARANTINE:
+            continue
         if not hadoopfs.exists(spark, t.path):
             raise FileNotFoundError(f"stored table {t.name} is missing at {t.path}")
         df = read_stored(spark, t, convert_dates, exclude)
