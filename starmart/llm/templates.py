@@ -30,7 +30,7 @@ _MARKUP = re.compile(
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|title|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that hold others and whose path tells slots apart.
 _CONTAINERS = {"html", "head", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form",
@@ -38,31 +38,63 @@ _CONTAINERS = {"html", "head", "body", "main", "article", "section", "div", "nav
 #: Other elements that start a new block of text.
 _BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "blockquote", "pre",
            "hr", "figcaption", "address", "details", "summary", "center", "legend", "label", "option"}
-#: Containers beside the main text, and words that name such containers.
+#: Containers beside the main text, and names that such containers have.
 _BESIDE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 _BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                  "comments", "cookie", "cookies", "consent", "disqus", "footer", "header", "login", "menu", "modal", "nav",
                  "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "share", "sharing",
                  "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Containers whose own names say nothing about what they hold.
+_WHOLE = {"html", "body", "main", "article"}
+
+
+class _Element:
+    """A container of a page."""
+
+    __slots__ = ("name", "parent", "path", "article", "beside", "loose")
+
+    def __init__(self, name: str, parent: _Element | None, path: str, article: bool, beside: bool, loose: bool) -> None:
+        self.name, self.parent, self.path, self.article = name, parent, path, article
+        #: Whether it lies beside the main text, and whether that holds only while the article is elsewhere.
+        self.beside, self.loose = beside, loose
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str, int]]:
-    """The blocks of text: path, whether in an article, whether beside the text, text, characters in links."""
-    path: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+def _settle(elements: list[_Element]) -> None:
+    """Pass on to inner containers whether they lie beside the text; what holds the article does not."""
+    def outer(element: _Element) -> Iterator[_Element]:
+        while element.parent:
+            element = element.parent
+            yield element
+
+    for kind in ("article", "main"):
+        held = [[x for x in outer(e) if x.beside] for e in elements if e.name == kind]
+        if held:
+            # Teasers in a sidebar are articles too, so this is for pages without an article elsewhere.
+            if all(held):
+                for element in (x for around in held if all(x.loose for x in around) for x in around):
+                    element.beside = False
+            break
+    for element in elements[1:]:
+        element.beside = element.beside or element.parent.beside
+
+
+def blocks(page: str | None) -> list[tuple[_Element, str, int]]:
+    """The blocks of text: their container, text, and characters in links."""
+    root = _Element("", None, "", False, False, False)
+    elements, path, found = [root], [root], []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
     page = page or ""
 
-    def flush() -> Iterator[tuple[str, bool, bool, str, int]]:
+    def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            _, where, article, beside = path[-1]
-            yield where, article, beside, text, linked
+            found.append((path[-1], text, linked))
         parts.clear()
         linked = 0
 
@@ -77,23 +109,31 @@ def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str, int]]:
         elif name == "br":
             parts.append(" ")
         elif name in _BLOCKS:
-            yield from flush()
+            flush()
         elif name in _CONTAINERS:
-            yield from flush()
+            flush()
             if mark[2]:
-                depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == name), None)
+                depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].name == name), None)
                 if depth:
                     del path[depth:]
             else:
                 names = " ".join("".join(m) for m in _NAMES.findall(mark[4] or "")).lower()
-                _, where, article, beside = path[-1]
-                own = set(re.split(r"[\s_-]+", names)) & _BESIDE_NAMES
-                # An article's own header holds its title.
-                beside = beside or bool(own) or name in _BESIDE and not (name == "header" and article)
-                path.append((name, f"{where}>{name} {names}".strip(), article or name in ("article", "main"), beside))
+                above = path[-1]
+                own = set() if name in _WHOLE else _BESIDE_NAMES.intersection(names.split())
+                firm = name in _BESIDE
+                if above.article:
+                    # An article's own header holds its title.
+                    own.discard("header")
+                    firm = firm and name != "header"
+                path.append(_Element(name, above, f"{above.path}>{name} {names}".strip(),
+                                     above.article or name in ("article", "main"), firm or bool(own),
+                                     not firm or name in ("form", "header")))
+                elements.append(path[-1])
     if at < len(page):
         parts.append(page[at:])
-    yield from flush()
+    flush()
+    _settle(elements)
+    return found
 
 
 def _host(url: str) -> F.Column:
@@ -113,12 +153,12 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
             rows = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 texts, sizes, links, marked = Counter(), Counter(), Counter(), False
-                for where, article, beside, text, linked in blocks(page):
-                    if not beside:
-                        marked = marked or article
+                for where, text, linked in blocks(page):
+                    if not where.beside:
+                        marked = marked or where.article
                         texts[_hash(text)] += 1
-                        sizes[_hash(where)] += len(text)
-                        links[_hash(where)] += linked
+                        sizes[_hash(where.path)] += len(text)
+                        links[_hash(where.path)] += linked
                 rows.append((host, 0, 0, int(marked), 0))
                 rows += [(host, 1, t, n, 0) for t, n in texts.items()]
                 rows += [(host, 2, w, n, links[w]) for w, n in sizes.items()]
@@ -163,8 +203,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = []
             for page, marked, skip in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
                 skip = set(skip or ())
-                found = [(article, text) for where, article, beside, text, _ in blocks(page)
-                         if not beside and not (skip and (_hash(text) in skip or _hash(where) in skip))]
+                found = [(where.article, text) for where, text, _ in blocks(page)
+                         if not where.beside and not (skip and (_hash(text) in skip or _hash(where.path) in skip))]
                 if marked and any(article for article, _ in found):
                     found = [x for x in found if x[0]]
                 texts.append("\n\n".join(text for _, text in found))

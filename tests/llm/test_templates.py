@@ -41,3 +41,19 @@ def test_odd_pages(spark):
     assert {(1, ""), (2, ""), (3, "only text"), (None, "plain é"), (5, ("long " * 50_000).strip()), (6, ""),
             (7, "1 < 2 > 0 <3")} <= set(found)
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def texts(spark, pages, host="site.example"):
+    rows = [(i, f"https://{host}/{i}", page, "") for i, page in enumerate(pages)]
+    return [r.TEXT for r in extract_text(spark.createDataFrame(rows, SCHEMA)).orderBy("PAGE").collect()]
+
+
+def test_names_never_hide_what_holds_the_article(spark):
+    assert texts(spark, [
+        "<html class='nav'><body class='single-post has-sidebar widget'><article class='share'>one",
+        "<article><header class='entry-header'><h1>Title</h1></header><p>two</article>",
+        "<div><section id='social-security'><p>three</section></div>",
+        "<div class='widget'><article><p>four</article></div><div class='sidebar'>side</div>",
+        "<form id='page'><main><p>five</main></form>",
+        "<article>six</article><div class='related'><article>teaser</article></div>",
+    ]) == ["one", "Title\n\ntwo", "three", "four", "five", "six"]
