@@ -27,9 +27,15 @@ TEMPLATE_PAGES = 8
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|title|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    r"|<[!?][^>]*>", re.S)
+#: Raw text, which runs to its closing tag or the end of the page.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>|\Z", re.I) for name in ("script", "style", "textarea", "title")}
+#: Other elements without text of the page, by the tags that can end them.
+_EMBEDDED = {name: re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>", re.I)
+             for name in ("noscript", "template", "select", "svg", "iframe", "object", "button")}
+#: A last slash that belongs to a value without quotes and closes nothing.
+_VALUE_SLASH = re.compile(r"=[^\s\"']*/\Z")
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that hold others and whose path tells slots apart.
@@ -98,26 +104,35 @@ def blocks(page: str | None) -> list[tuple[_Element, str, int]]:
         parts.clear()
         linked = 0
 
-    for mark in _MARKUP.finditer(page):
+    while mark := _MARKUP.search(page, at):
         if mark.start() > at:
             parts.append(page[at:mark.start()])
             linked += in_link * (mark.start() - at)
         at = mark.end()
-        name = (mark[3] or "").lower()
+        name = (mark[2] or "").lower()
+        empty = bool(name) and mark[3].endswith("/") and not _VALUE_SLASH.search(mark[3])
         if name == "a":
-            in_link = not mark[2]
+            in_link = not mark[1] and not empty
         elif name == "br":
             parts.append(" ")
+        elif name in _RAW or name in _EMBEDDED:
+            if mark[1] or empty:
+                continue
+            if name in _RAW:
+                at = _RAW[name].search(page, at).end()
+            # One that is followed by another before it ends was never closed.
+            elif (end := _EMBEDDED[name].search(page, at)) and end[1]:
+                at = end.end()
         elif name in _BLOCKS:
             flush()
         elif name in _CONTAINERS:
             flush()
-            if mark[2]:
+            if mark[1]:
                 depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].name == name), None)
                 if depth:
                     del path[depth:]
-            else:
-                names = " ".join("".join(m) for m in _NAMES.findall(mark[4] or "")).lower()
+            elif not empty:
+                names = " ".join("".join(m) for m in _NAMES.findall(mark[3])).lower()
                 above = path[-1]
                 own = set() if name in _WHOLE else _BESIDE_NAMES.intersection(names.split())
                 firm = name in _BESIDE

@@ -57,3 +57,14 @@ def test_names_never_hide_what_holds_the_article(spark):
         "<form id='page'><main><p>five</main></form>",
         "<article>six</article><div class='related'><article>teaser</article></div>",
     ]) == ["one", "Title\n\ntwo", "three", "four", "five", "six"]
+
+
+def test_embedded_elements_end_where_they_are_closed(spark):
+    assert texts(spark, [
+        "<article><p>a<svg class='x'/>b<p>c<svg><text>no</text></svg>d</article>",
+        "<article><button>Like<p>e<button>no</button>f<p>g</article>",
+        "<article><select><p>h<object data='x'><p>i</article>",
+        "<article><script src='x'/><p>j<script>no</script><title/>k<button-row>l</button-row></article>",
+        "<article>m<script src=/x/>no</script>n<style>no",
+        "<nav class='x'/><p>o",
+    ]) == ["ab\n\ncd", "Like\n\nef\n\ng", "h\n\ni", "jkl", "mn", "o"]
