@@ -1,10 +1,11 @@
 """Main text of web pages, found by deducing the template that a host's pages share.
 
-Tokens of a page are its containers (elements by their path) and its blocks of
-text.  Tokens that occur equally often on each of a host's pages have equal
-occurrence vectors and form a class; a class that occurs on every page is part
-of the template.  Classes nest by the containers' paths.  What the template
-leaves open are slots, and the slots inside the article are the main text.
+Tokens of a page are its containers and its blocks of text, each told apart by
+its path and by how many equal ones come before it.  A token's occurrence vector
+says on which of the host's pages it is.  Tokens with equal vectors form a
+class; a class on all pages that have the container around it is
+part of the template, so classes nest by the containers' paths.  What the
+template leaves open are slots, and the slots inside the article are the main text.
 """
 
 from __future__ import annotations
@@ -14,17 +15,21 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import broadcast_if_small, slices
-from starmart.session import ship_code
+from starmart.session import saved, ship_code
 
-#: A text that is on all pages of a host belongs to the template from this many pages on.
+#: Pages that a token of the template is on at least; fewer may agree by chance.
 TEMPLATE_PAGES = 8
 
+#: Kinds of tokens; the last says that a page marks its article.
+CONTAINER, TEXT, ARTICLE = 0, 1, 2
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
@@ -36,7 +41,7 @@ _EMBEDDED = {name: re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>", re.I)
              for name in ("noscript", "template", "select", "svg", "iframe", "object", "button")}
 #: A last slash that belongs to a value without quotes and closes nothing.
 _VALUE_SLASH = re.compile(r"=[^\s\"']*/\Z")
-_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that hold others and whose path tells slots apart.
 _CONTAINERS = {"html", "head", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form",
@@ -57,12 +62,18 @@ _WHOLE = {"html", "body", "main", "article"}
 class _Element:
     """A container of a page."""
 
-    __slots__ = ("name", "parent", "path", "article", "beside", "loose")
+    __slots__ = ("name", "parent", "path", "article", "beside", "loose", "length", "linked")
 
     def __init__(self, name: str, parent: _Element | None, path: str, article: bool, beside: bool, loose: bool) -> None:
         self.name, self.parent, self.path, self.article = name, parent, path, article
         #: Whether it lies beside the main text, and whether that holds only while the article is elsewhere.
         self.beside, self.loose = beside, loose
+        #: Characters of its own blocks, and those of them in links.
+        self.length = self.linked = 0
+
+    def is_link_list(self) -> bool:
+        """Whether most of its text is links."""
+        return self.linked * 2 > self.length
 
 
 def _hash(text: str) -> int:
@@ -88,8 +99,8 @@ def _settle(elements: list[_Element]) -> None:
         element.beside = element.beside or element.parent.beside
 
 
-def blocks(page: str | None) -> list[tuple[_Element, str, int]]:
-    """The blocks of text: their container, text, and characters in links."""
+def blocks(page: str | None) -> tuple[list[_Element], list[tuple[_Element, str]]]:
+    """The containers of a page, and its blocks of text with the container of each."""
     root = _Element("", None, "", False, False, False)
     elements, path, found = [root], [root], []
     parts: list[str] = []
@@ -100,7 +111,9 @@ def blocks(page: str | None) -> list[tuple[_Element, str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            found.append((path[-1], text, linked))
+            found.append((path[-1], text))
+            path[-1].length += len(text)
+            path[-1].linked += min(linked, len(text))
         parts.clear()
         linked = 0
 
@@ -132,15 +145,18 @@ def blocks(page: str | None) -> list[tuple[_Element, str, int]]:
                 if depth:
                     del path[depth:]
             elif not empty:
-                names = " ".join("".join(m) for m in _NAMES.findall(mark[3])).lower()
-                above = path[-1]
-                own = set() if name in _WHOLE else _BESIDE_NAMES.intersection(names.split())
+                above, own, kind = path[-1], set(), name
+                if name not in _WHOLE:
+                    for _, *value in _NAMES.findall(mark[3]):
+                        names = "".join(value).lower()
+                        own |= _BESIDE_NAMES.intersection(names.split())
+                        kind += " " + names
                 firm = name in _BESIDE
                 if above.article:
                     # An article's own header holds its title.
                     own.discard("header")
                     firm = firm and name != "header"
-                path.append(_Element(name, above, f"{above.path}>{name} {names}".strip(),
+                path.append(_Element(name, above, f"{above.path}>{kind}",
                                      above.article or name in ("article", "main"), firm or bool(own),
                                      not firm or name in ("form", "header")))
                 elements.append(path[-1])
@@ -148,84 +164,120 @@ def blocks(page: str | None) -> list[tuple[_Element, str, int]]:
         parts.append(page[at:])
     flush()
     _settle(elements)
-    return found
+    return elements, found
 
 
 def _host(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per HOST: ARTICLE (its pages mark their article) and SKIP, the template's texts and link lists.
+def _tokens(host: str, page: str | None) -> tuple[list[tuple], list[tuple[_Element, str, int, int]]]:
+    """A page's tokens, and its blocks beside no other: container, text, the container's token and the text's.
 
-    SKIP holds hashes: of texts that occur equally often on every page, and of containers
-    of which most is links over all pages.
+    A token is its name, the name of the container around it, its kind, and the
+    characters of a container and those in links.  Names hold for one host.
     """
-    ship_code(pages.sparkSession)
-
+    elements, found = blocks(page)
+    found = [x for x in found if not x[0].beside]
+    before: Counter = Counter()
+
+    def name(*role: str) -> int:
+        before[role] += 1
+        return _hash("\n".join((host, str(before[role]), *role)))
+
+    def first(element: _Element) -> int:
+        if element.path not in firsts:
+            firsts[element.path] = _hash("\n".join((host, "1", element.path)))
+        return firsts[element.path]
+
+    firsts: dict[str, int] = {}
+    named, tokens = {}, []
+    for element in elements:
+        around = element.parent or element
+        if element is around or not around.beside:
+            named[element] = name(element.path)
+            links = (element.length, element.linked) if element.is_link_list() else (element.length, 0)
+            tokens.append((named[element], first(around), CONTAINER, *links))
+    texts = [(where, text, named[where], name(where.path, text)) for where, text in found]
+    tokens += [(token, first(where), TEXT, 0, 0) for where, _, _, token in texts]
+    if any(where.article for where, _ in found):
+        tokens.append((_hash(f"{host}\narticle"), first(elements[0]), ARTICLE, 0, 0))
+    return tokens, texts
+
+
+def _page_tokens(pages: DataFrame) -> DataFrame:
+    """The tokens of every page (HOST, HTML, KEY): PAGE names its main text, so that copies count as one page."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                texts, sizes, links, marked = Counter(), Counter(), Counter(), False
-                for where, text, linked in blocks(page):
-                    if not where.beside:
-                        marked = marked or where.article
-                        texts[_hash(text)] += 1
-                        sizes[_hash(where.path)] += len(text)
-                        links[_hash(where.path)] += linked
-                rows.append((host, 0, 0, int(marked), 0))
-                rows += [(host, 1, t, n, 0) for t, n in texts.items()]
-                rows += [(host, 2, w, n, links[w]) for w, n in sizes.items()]
-            host, kind, token, n, linked = zip(*rows, strict=True)
-            yield pa.record_batch([pa.array(host), pa.array(kind, pa.int32()), *(pa.array(x, pa.int64()) for x in (token, n, linked))],
-                                  ["HOST", "KIND", "TOKEN", "N", "LINKED"])
-
-    seen = (pages.select(_host(url_col).alias("HOST"), html_col)
-            .mapInArrow(tokens, "HOST string, KIND int, TOKEN long, N long, LINKED long")
-            .groupBy("HOST", "KIND", "TOKEN")
-            .agg(F.count("*").alias("PAGES"), F.min("N").alias("LEAST"), F.max("N").alias("MOST"), F.sum("N").alias("N"),
-                 F.sum("LINKED").alias("LINKED")))
-    # A text's occurrence vector equals the page's own when it is on all pages, equally often.
-    # Other texts can't belong to the template, so only candidates go on.
-    constant = (F.col("KIND") == 1) & (F.col("PAGES") >= TEMPLATE_PAGES) & (F.col("LEAST") == F.col("MOST"))
-    link_list = (F.col("KIND") == 2) & (F.col("LINKED") * 2 > F.col("N"))
-    kept = seen.where((F.col("KIND") == 0) | constant | link_list)
-    skip = F.collect_list(F.when(F.col("KIND") > 0, F.struct("KIND", "TOKEN", "PAGES")))
-    pages_of = F.max(F.when(F.col("KIND") == 0, F.col("PAGES")))
-    marked = F.max(F.when(F.col("KIND") == 0, F.col("N") * 2 >= F.col("PAGES")))
-    return (kept.groupBy("HOST").agg(skip.alias("_skip"), pages_of.alias("_pages"), marked.alias("ARTICLE"))
-            .select("HOST", "ARTICLE", F.transform(
-                F.filter("_skip", lambda x: (x["KIND"] == 2) | (x["PAGES"] == F.col("_pages"))), lambda x: x["TOKEN"])
-                .alias("SKIP")))
+            for host, page, key in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                found, texts = _tokens(host, page)
+                main = [text for where, text, _, _ in texts if where.article] or [text for _, text, _, _ in texts]
+                content = _hash("\n".join((host, *main)))
+                rows += [(key, content, *token) for token in found]
+            if rows:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)],
+                                      ["KEY", "PAGE", "TOKEN", "AROUND", "KIND", "LENGTH", "LINKED"])
+
+    return pages.select("HOST", "HTML", "KEY").mapInArrow(
+        tokens, "KEY long, PAGE long, TOKEN long, AROUND long, KIND long, LENGTH long, LINKED long")
+
+
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """The tokens (TOKEN) that extraction needs of all hosts' templates, from pages with HOST, HTML and KEY.
+
+    They are the template's texts, its containers of which most is links, and a
+    mark for hosts of which few pages mark their article.
+    """
+    once = _page_tokens(pages).groupBy("TOKEN", "PAGE").agg(*(F.max(c).alias(c) for c in ("AROUND", "KIND", "LENGTH", "LINKED")))
+    # The sums of both halves of the pages' names stand for the occurrence vector.
+    seen = once.groupBy("TOKEN").agg(
+        F.count("*").alias("PAGES"), F.sum(F.col("PAGE").bitwiseAND(0xFFFFFFFF)).alias("LOW"),
+        F.sum(F.shiftrightunsigned("PAGE", 32)).alias("HIGH"), F.max("AROUND").alias("AROUND"), F.max("KIND").alias("KIND"),
+        F.sum("LENGTH").alias("LENGTH"), F.sum("LINKED").alias("LINKED"))
+    whole_page = F.col("TOKEN") == F.col("AROUND")
+    seen = saved(seen.where((F.col("PAGES") >= TEMPLATE_PAGES) | (F.col("KIND") == ARTICLE) | whole_page), "page-tokens")
+    around = seen.where(F.col("KIND") == CONTAINER).select(F.col("TOKEN").alias("AROUND"), F.col("PAGES").alias("OF"))
+    classes = (seen.where(F.col("PAGES") >= TEMPLATE_PAGES).groupBy("LOW", "HIGH").count()
+               .where("count > 1").select("LOW", "HIGH", F.lit(True).alias("SHARED")))
+    nested = (seen.where((F.col("KIND") != CONTAINER) | (F.col("LINKED") * 2 > F.col("LENGTH")))
+              .join(broadcast_if_small(around), "AROUND").join(broadcast_if_small(classes), ["LOW", "HIGH"], "left"))
+    large = F.col("PAGES") * 2 >= F.col("OF")
+    return nested.where(F.when(F.col("KIND") == ARTICLE, ~large).otherwise((F.col("PAGES") == F.col("OF")) & F.col("SHARED"))).select("TOKEN")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: PAGE, URL and TEXT, its blocks joined by blank lines.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments
-    are left out, as is what all pages of the host repeat.  Character references
+    are left out, as is what the host's template repeats.  Character references
     are decoded and white space inside a block is one space.  On hosts whose
     pages mark their article, only that counts, unless a page has none.  A
     null, empty or textless page gives an empty text; pages without a URL
     count as one host.
     """
-    ship_code(pages.sparkSession)
-    templates = broadcast_if_small(deduce_templates(pages, url_col, html_col), 200_000)
+    spark = pages.sparkSession
+    ship_code(spark)
+    rows = pages.select(F.col(id_col).cast("long").alias("PAGE"), F.col(url_col).alias("URL"), F.col(html_col).alias("HTML"),
+                        _host(url_col).alias("HOST")).withColumn("KEY", F.xxhash64("HOST", "HTML"))
+    template = saved(deduce_templates(rows), "templates")
+    sent = spark.sparkContext.broadcast(np.sort(template.toArrow().column(0).to_numpy()))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = []
-            for page, marked, skip in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
-                skip = set(skip or ())
-                found = [(where.article, text) for where, text, _ in blocks(page)
-                         if not where.beside and not (skip and (_hash(text) in skip or _hash(where.path) in skip))]
-                if marked and any(article for article, _ in found):
+            for page, host in zip(*(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
+                skip = ()
+                tokens, found = _tokens(host, page)
+                if tokens:
+                    names = np.array([token[0] for token in tokens])
+                    skip = names[np.searchsorted(sent.value, names) < np.searchsorted(sent.value, names, "right")].tolist()
+                skip = set(skip)
+                found = [(where.article, text) for where, text, container, token in found
+                         if token not in skip and container not in skip]
+                if _hash(f"{host}\narticle") not in skip and any(article for article, _ in found):
                     found = [x for x in found if x[0]]
                 texts.append("\n\n".join(text for _, text in found))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["PAGE", "URL", "TEXT"])
 
-    rows = pages.select(F.col(id_col).cast("long").alias("PAGE"), F.col(url_col).alias("URL"), F.col(html_col).alias("HTML"),
-                        _host(url_col).alias("HOST"))
-    return rows.join(templates, "HOST", "left").select("PAGE", "URL", "HTML", "ARTICLE", "SKIP").mapInArrow(
-        extract, "PAGE long, URL string, TEXT string")
+    return rows.select("PAGE", "URL", "HTML", "HOST").mapInArrow(extract, "PAGE long, URL string, TEXT string")

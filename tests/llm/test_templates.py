@@ -68,3 +68,12 @@ def test_embedded_elements_end_where_they_are_closed(spark):
         "<article>m<script src=/x/>no</script>n<style>no",
         "<nav class='x'/><p>o",
     ]) == ["ab\n\ncd", "Like\n\nef\n\ng", "h\n\ni", "jkl", "mn", "o"]
+
+
+def test_classes_nest_in_the_containers_of_one_section(spark):
+    shop = "<div class='shop'><p>Ships in two days<p>Item {0}<p>Returns are free</div>"
+    blog = "<div class='blog'><p>Entry {0}{1}</div>"
+    pages = [shop.format(i) for i in range(10)] + [blog.format(i, "<p>Summary" if i % 3 else "") for i in range(30)]
+    # A text that shares its pages with no other token is no part of a template.
+    assert texts(spark, pages) == [f"Item {i}" for i in range(10)] + [
+        f"Entry {i}" + ("\n\nSummary" if i % 3 else "") for i in range(30)]
