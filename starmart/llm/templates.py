@@ -3,7 +3,7 @@
 Tokens of a page are its containers and its blocks of text, each told apart by
 its path and by how many equal ones come before it.  A token's occurrence vector
 says on which of the host's pages it is.  Tokens with equal vectors form a
-class; a class on all pages that have the container around it is
+class; a class on a large part of the pages that have the container around it is
 part of the template, so classes nest by the containers' paths.  What the
 template leaves open are slots, and the slots inside the article are the main text.
 """
@@ -179,6 +179,8 @@ def _tokens(host: str, page: str | None) -> tuple[list[tuple], list[tuple[_Eleme
     """
     elements, found = blocks(page)
     found = [x for x in found if not x[0].beside]
+    if not found:
+        return [], []
     before: Counter = Counter()
 
     def name(*role: str) -> int:
@@ -243,7 +245,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     nested = (seen.where((F.col("KIND") != CONTAINER) | (F.col("LINKED") * 2 > F.col("LENGTH")))
               .join(broadcast_if_small(around), "AROUND").join(broadcast_if_small(classes), ["LOW", "HIGH"], "left"))
     large = F.col("PAGES") * 2 >= F.col("OF")
-    return nested.where(F.when(F.col("KIND") == ARTICLE, ~large).otherwise((F.col("PAGES") == F.col("OF")) & F.col("SHARED"))).select("TOKEN")
+    return nested.where(F.when(F.col("KIND") == ARTICLE, ~large).otherwise(large & F.col("SHARED"))).select("TOKEN")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

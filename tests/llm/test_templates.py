@@ -70,6 +70,12 @@ def test_embedded_elements_end_where_they_are_closed(spark):
     ]) == ["ab\n\ncd", "Like\n\nef\n\ng", "h\n\ni", "jkl", "mn", "o"]
 
 
+def test_template_survives_pages_without_it(spark):
+    page = "<body><div>Our motto</div><div class='text'><p>Story {0}<p>More {0}</div><div>Made with care</div>"
+    pages = [page.format(i) for i in range(20)] + [None, "", "<p>Error 500", "<div>"]
+    assert texts(spark, pages) == [f"Story {i}\n\nMore {i}" for i in range(20)] + ["", "", "Error 500", ""]
+
+
 def test_classes_nest_in_the_containers_of_one_section(spark):
     shop = "<div class='shop'><p>Ships in two days<p>Item {0}<p>Returns are free</div>"
     blog = "<div class='blog'><p>Entry {0}{1}</div>"
