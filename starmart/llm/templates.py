@@ -72,8 +72,8 @@ class _Element:
         self.length = self.linked = 0
 
     def is_link_list(self) -> bool:
-        """Whether most of its text is links."""
-        return self.linked * 2 > self.length
+        """Whether most of its text is links; an article's lists are text."""
+        return not self.article and self.name not in _WHOLE and self.linked * 2 > self.length
 
 
 def _hash(text: str) -> int:
@@ -276,7 +276,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                     skip = names[np.searchsorted(sent.value, names) < np.searchsorted(sent.value, names, "right")].tolist()
                 skip = set(skip)
                 found = [(where.article, text) for where, text, container, token in found
-                         if token not in skip and container not in skip]
+                         if token not in skip and not (container in skip and where.is_link_list())]
                 if _hash(f"{host}\narticle") not in skip and any(article for article, _ in found):
                     found = [x for x in found if x[0]]
                 texts.append("\n\n".join(text for _, text in found))

@@ -83,3 +83,12 @@ def test_classes_nest_in_the_containers_of_one_section(spark):
     # A text that shares its pages with no other token is no part of a template.
     assert texts(spark, pages) == [f"Item {i}" for i in range(10)] + [
         f"Entry {i}" + ("\n\nSummary" if i % 3 else "") for i in range(30)]
+
+
+def test_only_repeated_containers_are_link_lists(spark):
+    source = "<ul><li><a href='x'>Source {0}</a></ul>"
+    article = [f"<article><p>Text {i}{source.format(i)}</article>" for i in range(10)]
+    assert texts(spark, article) == [f"Text {i}\n\nSource {i}" for i in range(10)]
+    assert texts(spark, [f"<div><p>One{source.format(1)}</div>"]) == ["One\n\nSource 1"]
+    mixed = [f"<div><p>Text {i}</div>" + (source.format(i) if i else "<ul><li>Plain</ul>") for i in range(20)]
+    assert texts(spark, mixed) == ["Text 0\n\nPlain"] + [f"Text {i}" for i in range(1, 20)]
