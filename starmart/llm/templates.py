@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import broadcast_if_small, slices
+from starmart.llm.tables import BROADCAST_ROWS, broadcast_if_small, slices
 from starmart.session import saved, ship_code
 
 #: Pages that a token of the template is on at least; fewer may agree by chance.
@@ -147,10 +147,12 @@ def blocks(page: str | None) -> tuple[list[_Element], list[tuple[_Element, str]]
             elif not empty:
                 above, own, kind = path[-1], set(), name
                 if name not in _WHOLE:
-                    for _, *value in _NAMES.findall(mark[3]):
+                    for attribute, *value in _NAMES.findall(mark[3]):
                         names = "".join(value).lower()
                         own |= _BESIDE_NAMES.intersection(names.split())
-                        kind += " " + names
+                        # Ids and numbers often belong to one page only.
+                        if attribute.lower() != "id":
+                            kind += " " + re.sub(r"\d+", "", names)
                 firm = name in _BESIDE
                 if above.article:
                     # An article's own header holds its title.
@@ -248,7 +250,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return nested.where(F.when(F.col("KIND") == ARTICLE, ~large).otherwise(large & F.col("SHARED"))).select("TOKEN")
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                 broadcast_tokens: int = BROADCAST_ROWS) -> DataFrame:
     """The main text of every page: PAGE, URL and TEXT, its blocks joined by blank lines.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments
@@ -256,25 +259,32 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     are decoded and white space inside a block is one space.  On hosts whose
     pages mark their article, only that counts, unless a page has none.  A
     null, empty or textless page gives an empty text; pages without a URL
-    count as one host.
+    count as one host.  Templates of more than ``broadcast_tokens`` tokens are
+    joined to the pages instead of being sent to every task.
     """
     spark = pages.sparkSession
     ship_code(spark)
     rows = pages.select(F.col(id_col).cast("long").alias("PAGE"), F.col(url_col).alias("URL"), F.col(html_col).alias("HTML"),
                         _host(url_col).alias("HOST")).withColumn("KEY", F.xxhash64("HOST", "HTML"))
     template = saved(deduce_templates(rows), "templates")
-    sent = spark.sparkContext.broadcast(np.sort(template.toArrow().column(0).to_numpy()))
+    sent = None
+    if template.count() <= broadcast_tokens:
+        sent = spark.sparkContext.broadcast(np.sort(template.toArrow().column(0).to_numpy()))
+        rows = rows.withColumn("SKIP", F.lit(None).cast("array<long>"))
+    else:
+        # Each page gets only those of the template's tokens that it has.
+        own = _page_tokens(rows).select("KEY", "TOKEN").join(template, "TOKEN", "left_semi")
+        rows = rows.join(own.groupBy("KEY").agg(F.collect_set("TOKEN").alias("SKIP")), "KEY", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = []
-            for page, host in zip(*(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
-                skip = ()
+            for page, host, skip in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
                 tokens, found = _tokens(host, page)
-                if tokens:
+                if sent and tokens:
                     names = np.array([token[0] for token in tokens])
                     skip = names[np.searchsorted(sent.value, names) < np.searchsorted(sent.value, names, "right")].tolist()
-                skip = set(skip)
+                skip = set(skip or ())
                 found = [(where.article, text) for where, text, container, token in found
                          if token not in skip and not (container in skip and where.is_link_list())]
                 if _hash(f"{host}\narticle") not in skip and any(article for article, _ in found):
@@ -282,4 +292,4 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 texts.append("\n\n".join(text for _, text in found))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["PAGE", "URL", "TEXT"])
 
-    return rows.select("PAGE", "URL", "HTML", "HOST").mapInArrow(extract, "PAGE long, URL string, TEXT string")
+    return rows.select("PAGE", "URL", "HTML", "HOST", "SKIP").mapInArrow(extract, "PAGE long, URL string, TEXT string")

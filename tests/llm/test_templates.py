@@ -2,7 +2,7 @@
 
 import random
 
-from starmart.llm.templates import extract_text
+from starmart.llm.templates import deduce_templates, extract_text
 
 SCHEMA = "page_id long, url string, html string, TEXT string"
 
@@ -92,3 +92,13 @@ def test_only_repeated_containers_are_link_lists(spark):
     assert texts(spark, [f"<div><p>One{source.format(1)}</div>"]) == ["One\n\nSource 1"]
     mixed = [f"<div><p>Text {i}</div>" + (source.format(i) if i else "<ul><li>Plain</ul>") for i in range(20)]
     assert texts(spark, mixed) == ["Text 0\n\nPlain"] + [f"Text {i}" for i in range(1, 20)]
+
+
+def test_page_specific_ids_share_a_template_however_it_is_joined(spark):
+    page = "<body class='post-{0}'><div id='post-{0}' class='post-{0}'><p>Our motto<p>Story {0}</div>"
+    rows = spark.createDataFrame([(i, "//a.example", page.format(i), "") for i in range(20)], SCHEMA)
+    for most in (0, 100):
+        found = extract_text(rows, broadcast_tokens=most).orderBy("PAGE").collect()
+        assert [r.TEXT for r in found] == [f"Story {i}" for i in range(20)]
+    hosts = rows.selectExpr("'a' HOST", "html HTML", "page_id KEY")
+    assert deduce_templates(hosts).count() == 1
