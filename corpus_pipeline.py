@@ -24,14 +24,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest document of each group of near duplicates, once.
 
-    Documents without an id are in no group and stay.
+    Unrelated texts that share an id each stay.  Documents without an id are in
+    no group and stay.
     """
     groups = saved(ngram_join.near_duplicates(docs), "near-duplicates")
-    kept = groups.where("doc_id = COMPONENT_ID").groupBy("doc_id").count()
-    once, often = (broadcast_if_small(kept.where(c).select("doc_id")) for c in ("count = 1", "count > 1"))
-    return (docs.join(once, "doc_id", "left_semi")
-            .unionByName(docs.join(often, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .unionByName(docs.where("doc_id IS NULL")))
+    # Texts without words are related to none but their own copies.
+    group = F.when(F.col("N_SHINGLES") > 0, F.col("COMPONENT")).otherwise(F.col("TEXT_HASH")).alias("_group")
+    kept = (groups.where("doc_id = COMPONENT_ID").groupBy("doc_id", group, "TEXT_HASH").count()
+            .groupBy("doc_id", "_group").agg(F.min(F.struct("TEXT_HASH", "count")).alias("_first"))
+            .select("doc_id", "_first.*"))
+    key = ["doc_id", "TEXT_HASH"]
+    once, often = (broadcast_if_small(kept.where(c).select(key)) for c in ("count = 1", "count > 1"))
+    hashed = docs.withColumn("TEXT_HASH", F.xxhash64("text"))
+    return (hashed.join(once, key, "left_semi")
+            .unionByName(hashed.join(often, key, "left_semi").dropDuplicates(key))
+            .unionByName(hashed.where("doc_id IS NULL")).select(*docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -44,8 +44,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked directly or through others.
 
-    Returns one row per document: its id, N_SHINGLES (size of its set) and
-    COMPONENT_ID (smallest id that links reach from it, itself included).
+    Returns one row per document: its id, N_SHINGLES (size of its set),
+    COMPONENT_ID (smallest id that links reach from it, itself included),
+    TEXT_HASH (Spark's xxhash64 of its text) and COMPONENT, which tells groups
+    apart even where unrelated texts share an id.
     A text of fewer than five words is one shingle.  Null, empty and blank
     texts have no shingle and no link.  A document without an id takes no
     part: it keeps its row, and its COMPONENT_ID is null.  Repeated rows and
@@ -54,7 +56,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ship_code(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("ID"), F.col(text_col).alias("TEXT"))
-    signed = saved(docs.mapInArrow(_sign, "ID long, N long, NODE long"), "shingle-sets")
+    hashed = docs.withColumn("TEXT_HASH", F.xxhash64("TEXT"))
+    signed = saved(hashed.mapInArrow(_sign, "ID long, N long, NODE long, TEXT_HASH long"), "shingle-sets")
     lists = _short_lists(docs, percent)
 
     nodes = saved(_reach(lists, percent), "reach")
@@ -74,7 +77,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return of.join(smallest, "COMPONENT", "left").select(
         F.col("ID").alias(id_col), F.col("N").alias("N_SHINGLES"),
         F.when(F.col("ID").isNotNull(), F.when(F.col("N") > 0, F.col("FIRST")).otherwise(F.col("ID")))
-        .alias("COMPONENT_ID"))
+        .alias("COMPONENT_ID"), "TEXT_HASH", "COMPONENT")
 
 
 def _labels(alone: DataFrame, links: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = list(shingle_sets(batch.column(1).to_pylist()))
         yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                               pa.array([_node(s) for s in sets], pa.int64())], ["ID", "N", "NODE"])
+                               pa.array([_node(s) for s in sets], pa.int64()), batch.column(2)],
+                              ["ID", "N", "NODE", "TEXT_HASH"])
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:

@@ -31,3 +31,13 @@ def test_each_stage_acts_on_what_came_before(spark, data_dir):
         assert r.offset == places.get(r.sequence_id, 0) and len(np.frombuffer(r.ids, "<u4")) == r.length
         places[r.sequence_id] = r.offset + r.length
     assert max(places.values()) <= 4096
+
+
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "green", "blue"))
+    rows = [(5, first), (5, second), (5, second), (5, second + " more"), (7, first), (3, third), (5, third), (9, ""), (9, None), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    greens = [r for r in kept if r[0] == 5 and r[1].startswith("green")]
+    assert len(greens) == 1
+    assert sorted(map(str, kept)) == sorted(map(str, greens + [(5, first), (3, third), (9, ""), (9, None), (None, first)]))
