@@ -80,6 +80,21 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _offers(items: list[int], lengths: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """One or two of the items for every length that they can add up to."""
+    equal: dict[int, list[int]] = {}
+    for item in items:
+        equal.setdefault(int(lengths[item]), []).append(item)
+    offers: dict[int, tuple[int, ...]] = {length: (same[0],) for length, same in equal.items()}
+    for a, same in equal.items():
+        for b, others in equal.items():
+            if a < b:
+                offers.setdefault(a + b, (same[0], others[0]))
+        if len(same) > 1:
+            offers.setdefault(2 * a, (same[0], same[1]))
+    return offers
+
+
 def empty_by_swaps(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty the least filled bins by moving and exchanging documents.
 
@@ -99,17 +114,16 @@ def empty_by_swaps(bins: list[list[int]], lengths: np.ndarray, capacity: int) ->
         room = {i: int(capacity - fill[i]) for i in rest}
         while trial[source]:
             own = trial[source]
-            offers = [(int(lengths[a]), (a,)) for a in own]
-            offers += [(int(lengths[a] + lengths[b]), (a, b)) for n, a in enumerate(own[:40]) for b in own[n + 1:40]]
+            offers = _offers(own, lengths)
+            sizes = np.array(sorted(offers))
             items = [(i, None) for i in rest] + [(i, x) for i in rest if room[i] for x in trial[i]]
             taken = np.array([0 if x is None else lengths[x] for _, x in items])
             free = np.array([room[i] for i, _ in items])
-            gain, best = 0, None
-            for size, given in offers:
-                fits = np.where((size - taken > 0) & (size - taken <= free), size - taken, 0)
-                at = int(fits.argmax())
-                if fits[at] > gain:
-                    gain, best = int(fits[at]), (given, *items[at])
+            # The largest offer that fits in place of each item.
+            most = np.append(sizes, 0)[np.searchsorted(sizes, taken + free, "right") - 1]
+            at = int((most - taken).argmax())
+            gain = int(most[at] - taken[at])
+            best = (offers[int(most[at])], *items[at]) if gain > 0 else None
             if best is None:
                 return bins
             given, target, back = best

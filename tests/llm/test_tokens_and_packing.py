@@ -68,3 +68,11 @@ def test_search_never_makes_more_bins_or_overfills():
         bins = packing.empty_by_swaps([list(b) for b in start], sizes, 100)
         assert len(bins) <= len(start) and sorted(x for b in bins for x in b) == list(range(len(sizes)))
         assert all(sizes[b].sum() <= 100 for b in bins)
+
+
+def test_exchanges_reach_every_document_of_a_full_bin():
+    sizes = np.array([3] * 40 + [16, 4, 156, 14, 142, 17, 139, 18, 22, 116, 15, 141, 5, 152])
+    bins = np.split(np.arange(len(sizes)), np.cumsum([42, 1, 2, 2, 3, 2]))
+    found = packing.empty_by_swaps([b.tolist() for b in bins], sizes, 180)
+    assert len(found) == 6 and sorted(x for b in found for x in b) == list(range(len(sizes)))
+    assert all(sizes[b].sum() <= 180 for b in found)
