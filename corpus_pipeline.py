@@ -27,7 +27,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     Unrelated texts that share an id each stay.  Documents without an id are in
     no group and stay.
     """
-    groups = saved(ngram_join.near_duplicates(docs), "near-duplicates")
+    groups = saved(ngram_join.near_duplicates(docs, with_texts=True), "near-duplicates")
     # Texts without words are related to none but their own copies.
     group = F.when(F.col("N_SHINGLES") > 0, F.col("COMPONENT")).otherwise(F.col("TEXT_HASH")).alias("_group")
     kept = (groups.where("doc_id = COMPONENT_ID").groupBy("doc_id", group, "TEXT_HASH").count()

@@ -41,12 +41,12 @@ _LANE = 20_000
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = PERCENT) -> DataFrame:
+                    percent: int = PERCENT, with_texts: bool = False) -> DataFrame:
     """Group documents that are linked directly or through others.
 
     Returns one row per document: its id, N_SHINGLES (size of its set),
-    COMPONENT_ID (smallest id that links reach from it, itself included),
-    TEXT_HASH (Spark's xxhash64 of its text) and COMPONENT, which tells groups
+    COMPONENT_ID (smallest id that links reach from it, itself included).
+    ``with_texts`` adds TEXT_HASH (Spark's xxhash64 of its text) and COMPONENT, which tells groups
     apart even where unrelated texts share an id.
     A text of fewer than five words is one shingle.  Null, empty and blank
     texts have no shingle and no link.  A document without an id takes no
@@ -77,7 +77,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return of.join(smallest, "COMPONENT", "left").select(
         F.col("ID").alias(id_col), F.col("N").alias("N_SHINGLES"),
         F.when(F.col("ID").isNotNull(), F.when(F.col("N") > 0, F.col("FIRST")).otherwise(F.col("ID")))
-        .alias("COMPONENT_ID"), "TEXT_HASH", "COMPONENT")
+        .alias("COMPONENT_ID"), *(("TEXT_HASH", "COMPONENT") if with_texts else ()))
 
 
 def _labels(alone: DataFrame, links: DataFrame) -> DataFrame:
