@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm import (forest, lengths, mixing, ngram_join, packing, quality, secrets, sharding, templates, topk)
+from starmart.llm import (clusters, forest, lengths, mixing, ngram_join, packing, personal_data, quality, secrets, sharding,
+                          templates, topk, whitening)
+from starmart.session import saved
 from starmart.sources.tables import read_table
 
 
@@ -71,12 +73,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("SPANS", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-
     known = F.filter("SPANS", lambda x: x["kind"] != "random")
     return found.select("doc_id", *(count(kind) for kind, *_ in secrets.FORMS),
-                        F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("SPANS")).alias("spans"))
+                        F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("SPANS")).alias("spans"))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
 def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +94,35 @@ def context_limit_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens that each context limit keeps."""
     totals = lengths.limit_totals(lengths.length_histogram(read_table(spark, folder, "documents")))
     return totals.select(*(F.col(c).alias(c.lower()) for c in totals.columns))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with each cluster's inertia and a checksum of its centroid."""
+    assigned, centroids = clusters.cluster_vectors(read_table(spark, folder, "embeddings"), dimensions=64)
+    assigned = saved(assigned, "clusters")
+    inertia = assigned.groupBy("CLUSTER").agg(F.sum("DISTANCE").alias("OWN"))  # one row per cluster
+    every = Window.partitionBy(F.lit(1))
+    checked = centroids.join(inertia, "CLUSTER").select(
+        "CLUSTER", "OWN", F.sum("OWN").over(every).alias("ALL"), F.sha2(F.array_join("CENTROID", ","), 256).alias("SHA"))
+    return assigned.join(F.broadcast(checked), "CLUSTER").select(
+        F.col("ID").alias("vec_id"), F.col("CLUSTER").alias("cluster"), F.col("DISTANCE").alias("distance"),
+        F.col("OWN").alias("cluster_inertia"), F.col("ALL").alias("inertia"), F.col("SHA").alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 32 directions of greatest variance, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings")).select(
+        F.col("ID").alias("vec_id"), F.col("COMPONENT").alias("component"), F.col("N").alias("n"),
+        F.col("DEVIATION").try_cast("long").alias("deviation"), F.col("WHITENED").alias("whitened"),
+        F.col("EXPLAINED").alias("explained"), F.col("IDENTITY_ERROR").alias("identity_error"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data per document: counts of the plain kinds, and the places of all."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    plain = [kind.name for kind in personal_data.PLAIN]
+    return found.select(
+        F.col("ID").alias("doc_id"),
+        *(F.size(F.filter("SPANS", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(_joined(F.filter("SPANS", lambda x: x["kind"].isin(plain))), 256).alias("base_sha256"),
+        _joined(F.col("SPANS")).alias("spans"))

@@ -24,6 +24,13 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def picked(df: DataFrame, **columns: str) -> DataFrame:
+    """The given columns under new names; other columns may have names that differ only in case."""
+    at = {new: df.columns.index(old) for new, old in columns.items()}
+    df = df.toDF(*(f"_{i}" for i in range(len(df.columns))))
+    return df.select(*(F.col(f"_{i}").alias(new) for new, i in at.items()))
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has at most ``rows``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,21 @@ BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
 
 
-def usable(df: DataFrame, id_col: str, vector_col: str, keep_zero: bool = True) -> DataFrame:
+def usable(df: DataFrame, id_col: str, vector_col: str, keep_zero: bool = True,
+           dimensions: int | None = None) -> DataFrame:
     """Rows that can be compared, as ID and V.
 
     Left out are vectors that are null or hold null or non-finite components,
-    rows without an id, and vectors of another length than most.
+    rows without an id, and vectors that have other than ``dimensions``
+    components (the commonest number if not given).
     """
     df = df.select(F.col(id_col).cast("long").alias("ID"), F.col(vector_col).cast("array<double>").alias("V"))
     whole = F.forall("V", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     df = df.where(F.col("ID").isNotNull() & F.col("V").isNotNull()).where(whole)
     if not keep_zero:
         df = df.where(F.exists("V", lambda x: x != 0))
+    if dimensions is not None:
+        return df.where(F.size("V") == dimensions)
     lengths = df.groupBy(F.size("V").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return df.where(F.size("V") == (lengths.n if lengths else 0))
 
@@ -35,6 +39,22 @@ def matrix(table: pa.Table, column: str = "V") -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
 
 
+def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch that has rows, with its vectors as the rows of a matrix."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch, matrix(pa.Table.from_batches([batch]))
+
+
+def on_grid(df: DataFrame, steps: int, offset: int, largest: int) -> DataFrame:
+    """Put vectors on a grid: component c of V becomes floor(steps * c) + offset.
+
+    Vectors without components or with one beyond ``largest`` are left out.
+    """
+    grid = df.select("ID", F.transform("V", lambda c: F.floor(c * steps) + offset).alias("V"))
+    return grid.where((F.size("V") > 0) & F.forall("V", lambda x: F.abs(x) <= largest))
+
+
 def _blocks(df: DataFrame, rows: int) -> int:
     return 1 + df.count() // rows
 
