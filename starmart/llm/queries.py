@@ -70,14 +70,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts of the known forms, and the places of all."""
     found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("SPANS", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
     known = F.filter("SPANS", lambda x: x["kind"] != "random")
-    return found.select("doc_id", *(count(kind) for kind, *_ in secrets.FORMS),
+    return found.select("doc_id", *(_count(kind) for kind, *_ in secrets.FORMS),
                         F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("SPANS")).alias("spans"))
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("SPANS", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
@@ -122,7 +123,6 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     plain = [kind.name for kind in personal_data.PLAIN]
     return found.select(
-        F.col("ID").alias("doc_id"),
-        *(F.size(F.filter("SPANS", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.col("ID").alias("doc_id"), *(_count(kind) for kind in plain),
         F.sha2(_joined(F.filter("SPANS", lambda x: x["kind"].isin(plain))), 256).alias("base_sha256"),
         _joined(F.col("SPANS")).alias("spans"))
