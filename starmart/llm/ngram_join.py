@@ -113,14 +113,16 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(seen, _PARTS)]
         yield pa.record_batch([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["PART", "COUNTS"])
 
-    def add(rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
-        for part, counts in rows:
-            total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts), dtype=np.uint32)
-        return ((part, counts.tobytes()) for part, counts in total.items())
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint32)
+        yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
+                              ["PART", "COUNTS"])
 
     counts = docs.select("TEXT").mapInArrow(count, "PART int, COUNTS binary")
-    parts = dict(counts.rdd.map(tuple).partitionBy(16).mapPartitions(add).collect())
+    parts = dict(map(tuple, counts.repartition(16, "PART").mapInArrow(add, "PART int, COUNTS binary").collect()))
     empty = bytes(4 * _COUNTERS // _PARTS)
     return np.frombuffer(b"".join(parts.get(i, empty) for i in range(_PARTS)), dtype=np.uint32)
 

@@ -54,11 +54,18 @@ def features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield at.astype(np.int64), value / np.sqrt(n.sum())
 
 
+def _compact(texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same n-grams in half the memory, as parts of two long arrays, which the system takes back when done."""
+    at, value = zip(*((at.astype(np.int32), value.astype(np.float32)) for at, value in texts), strict=True)
+    ends = np.cumsum([len(x) for x in at])[:-1]
+    return zip(np.split(np.concatenate(at), ends), np.split(np.concatenate(value), ends), strict=True)
+
+
 def _probability(z: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def learn(texts: Iterator[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = 4,
+def learn(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = 4,
           alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> np.ndarray:
     """Weights after ``passes`` over the texts."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -67,9 +74,8 @@ def learn(texts: Iterator[tuple[np.ndarray, np.ndarray]], labels: list[int], pas
         own = z[at]
         return np.where(np.abs(own) <= l1, 0.0, -(own - np.sign(own) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    known = [(at.astype(np.int32), value.astype(np.float32)) for at, value in texts]
     for _ in range(passes):
-        for (at, value), label in zip(known, labels, strict=True):
+        for (at, value), label in zip(texts, labels, strict=True):
             w = weights(at)
             slope = (_probability(w @ value) - label) * value
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / alpha * w
@@ -99,14 +105,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: list[int] = []
-
-        def texts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in slices(batches):
-                given.extend(batch.column(1).to_pylist())
-                yield from features(batch.column(0).to_pylist())
-
-        known = list(texts())
-        yield pa.record_batch([pa.array([learn(iter(known), given).tobytes()], pa.binary())], ["W"])
+        texts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in slices(batches):
+            given.extend(batch.column(1).to_pylist())
+            texts.extend(_compact(features(batch.column(0).to_pylist())))
+        yield pa.record_batch([pa.array([learn(texts, given).tobytes()], pa.binary())], ["W"])
 
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("ID"), "ID", "TEXT", "LABEL")
     found = ordered.select("TEXT", "LABEL").mapInArrow(task, "W binary").first()

@@ -24,7 +24,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PLACE = _SEED.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Texts are hashed in runs of about this many bytes, which bounds the working memory.
-_RUN_BYTES = 1 << 21
+_RUN_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -51,6 +51,23 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64)), starts
 
 
+def _parts(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut long texts at white space; a longer word stays whole."""
+    start = 0
+    while len(data) - start > 2 * _RUN_BYTES:
+        gaps = np.flatnonzero(_SPACE[data[start:start + _RUN_BYTES]])
+        end = start + int(gaps[-1]) + 1 if len(gaps) else len(data)
+        if not len(gaps):
+            for at in range(start + _RUN_BYTES, len(data), _RUN_BYTES):
+                gaps = np.flatnonzero(_SPACE[data[at:at + _RUN_BYTES]])
+                if len(gaps):
+                    end = at + int(gaps[0]) + 1
+                    break
+        yield start, end
+        start = end
+    yield start, len(data)
+
+
 def _runs(texts: list[bytes]) -> Iterator[list[bytes]]:
     run, size = [], 0
     for text in texts:
@@ -66,7 +83,9 @@ def _runs(texts: list[bytes]) -> Iterator[list[bytes]]:
 def text_words(texts: list[bytes]) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order."""
     for run in _runs(texts):
-        words, starts = word_hashes(np.frombuffer(b" ".join(run), dtype=np.uint8))
+        data = np.frombuffer(b" ".join(run), dtype=np.uint8)
+        found = [(words, starts + start) for start, end in _parts(data) for words, starts in [word_hashes(data[start:end])]]
+        words, starts = (np.concatenate(x) for x in zip(*found, strict=True))
         ends = np.cumsum([len(x) + 1 for x in run])
         yield from np.split(words, np.searchsorted(starts, ends)[:-1])
 
