@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import broadcast_if_small, with_running_total
+from starmart.llm.tables import broadcast_if_small, numbered, with_running_total
+from starmart.session import saved
 
 #: A document is used at most this many times.
 MOST_PASSES = 3
@@ -44,7 +45,7 @@ def targets(sources: DataFrame, passes: int = MOST_PASSES) -> DataFrame:
 
 
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                seed: int = 11, passes: int = MOST_PASSES) -> DataFrame:
+                seed: int = 11, passes: int = MOST_PASSES, keep: tuple[str, ...] = ()) -> DataFrame:
     """When each document is trained on, in the order of its first use.
 
     A source's documents, shuffled by ``seed``, follow each other and start
@@ -55,10 +56,10 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns per row of ``docs``: ID, SIZE, SOURCE_SIZE, TARGET, TAKEN (words,
     repeats counted), POSITIONS (one in [0, 1] for each use).  Texts without
     words and rows beyond the target have none; they come last.  Null ids, repeated rows and a null source are
-    treated as any others.
+    treated as any others.  Columns of ``docs`` named in ``keep`` are added.
     """
     rows = docs.select(F.col(id_col).alias("ID"), F.col(source_col).alias("SOURCE"), word_count(text_col).alias("SIZE"),
-                       F.crc32(text_col).alias("CRC"))
+                       F.crc32(text_col).alias("CRC"), *keep)
     place = F.pmod(F.xxhash64("ID", "CRC", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     rows = with_running_total(rows.withColumn("PLACE", place), "SOURCE", "PLACE", "ID", "SIZE", "mixing")
 
@@ -77,14 +78,24 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     return (rows.withColumn("POSITIONS", F.transform(taken, when))
             .select("ID", "SIZE", "SOURCE_SIZE", "TARGET", (F.size("POSITIONS") * F.col("SIZE")).cast("long").alias("TAKEN"),
-                    "POSITIONS", "CRC")
+                    "POSITIONS", "CRC", *keep)
             .orderBy(F.asc_nulls_last(F.get("POSITIONS", F.lit(0))), "ID"))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           seed: int = 11) -> DataFrame:
-    """The documents as trained on: in order of position, each as often as the plan uses it."""
-    plan = (mixing_plan(docs, id_col, text_col, source_col, seed).where("TAKEN > 0")
-            .select("ID", "CRC", F.explode("POSITIONS").alias("_position")).distinct())
-    return (docs.join(plan, F.col(id_col).eqNullSafe(F.col("ID")) & F.crc32(text_col).eqNullSafe(F.col("CRC")))
-            .orderBy("_position", "ID").select(*(docs[c] for c in docs.columns)))
+    """The documents as trained on: in order of position, each as often as the plan uses it.
+
+    Rows that repeat in every column are each used as planned.  Texts without words are never used,
+    nor are null ones.
+    """
+    names, rows = docs.columns, numbered(docs)
+    given = {new: f"_{names.index(old)}" for new, old in (("id_col", id_col), ("text_col", text_col), ("source_col", source_col))}
+    rows = rows.withColumn("ROW", F.xxhash64(*rows.columns))
+    plan = saved(mixing_plan(rows, **given, seed=seed, keep=("ROW",)), "mixing-plan")
+    often = plan.groupBy("ROW").count().where("count > 1").select("ROW")
+    if not often.isEmpty():  # equal rows are joined once with the uses of all of them
+        often = broadcast_if_small(often)
+        rows = rows.join(often, "ROW", "left_anti").unionByName(rows.join(often, "ROW", "left_semi").dropDuplicates(["ROW"]))
+    uses = plan.select("ROW", "ID", F.explode("POSITIONS").alias("POSITION"))
+    return rows.join(uses, "ROW").orderBy("POSITION", "ID").select(*(f"_{i}" for i in range(len(names)))).toDF(*names)

@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.shingles import mix, text_words
-from starmart.llm.tables import broadcast_if_small, slices
+from starmart.llm.tables import numbered, slices
 from starmart.session import ship_code
 
 BUCKETS = 1 << 18
@@ -116,20 +117,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
     return np.frombuffer(found[0], dtype=np.float32) if found else np.zeros(BUCKETS, dtype=np.float32)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
-    """Add SCORE, the probability that a text is of good quality.
+def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text", score_col: str = "SCORE") -> DataFrame:
+    """Add ``score_col``, the probability that a text is of good quality.
 
-    Every row keeps its columns.  Null and empty texts score as a text
-    without words does.
+    Every row keeps its columns; a table that has a column ``score_col`` needs another name for it.
+    Null and empty texts score as a text without words does.
     """
     ship_code(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(weights)
-    at = docs.columns.index(text_col)
-    docs = docs.select("*", F.lit(0.0).alias("SCORE")) if "SCORE" not in docs.columns else docs
+    at, rows = docs.columns.index(text_col), numbered(docs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             scores = [float(_probability(sent.value[i] @ value)) for i, value in features(batch.column(at).to_pylist())]
-            yield batch.set_column(batch.schema.get_field_index("SCORE"), "SCORE", pa.array(scores, pa.float64()))
+            yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "SCORE"])
 
-    return docs.mapInArrow(score, docs.schema)
+    return rows.mapInArrow(score, T.StructType([*rows.schema.fields, T.StructField("SCORE", T.DoubleType())])).toDF(
+        *docs.columns, score_col)

@@ -27,8 +27,19 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
 def picked(df: DataFrame, **columns: str) -> DataFrame:
     """The given columns under new names; other columns may have names that differ only in case."""
     at = {new: df.columns.index(old) for new, old in columns.items()}
-    df = df.toDF(*(f"_{i}" for i in range(len(df.columns))))
-    return df.select(*(F.col(f"_{i}").alias(new) for new, i in at.items()))
+    return numbered(df).select(*(F.col(f"_{i}").alias(new) for new, i in at.items()))
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """The same columns named _0, _1 and so on, so that no added name can clash with them."""
+    return df.toDF(*(f"_{i}" for i in range(len(df.columns))))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``df`` has such a column."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

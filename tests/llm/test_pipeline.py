@@ -41,3 +41,18 @@ def test_unrelated_texts_with_one_id_both_stay(spark):
     greens = [r for r in kept if r[0] == 5 and r[1].startswith("green")]
     assert len(greens) == 1
     assert sorted(map(str, kept)) == sorted(map(str, greens + [(5, first), (3, third), (9, ""), (9, None), (None, first)]))
+
+
+def test_odd_tables_pass_through_all_stages(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = read_table(spark, folder, "documents").limit(30)
+    long = spark.createDataFrame([(77_777, " ".join(f"word{i}" for i in range(60_000)), "en", None, 5)], docs.schema)
+    more = docs.union(long).selectExpr("*", "'x' AS score", "3 AS SPANS", "doc_id AS `row`")
+    for rows in (more, more.limit(0)):
+        given, kept = rows, []
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, folder).cache()
+            assert given.columns == more.columns
+            kept.append(given.count())
+        assert corpus_pipeline.pack_sequences(spark, given, folder).count() >= kept[-1]
+    assert kept == [0] * 4
