@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import mixing, ngram_join, packing, quality, secrets
-from starmart.llm.tables import broadcast_if_small
+from starmart.llm.tables import broadcast_if_small, free_name
 from starmart.session import saved
 from starmart.sources.tables import read_table
 
@@ -18,7 +18,8 @@ from starmart.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     weights = quality.fit_quality(docs, read_table(spark, folder, "labels"))
-    return quality.score_quality(docs, weights).where("SCORE >= 0.5").select(*docs.columns)
+    score = free_name(docs, "SCORE")
+    return quality.score_quality(docs, weights, score_col=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,18 +43,25 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret by a mark; all documents stay."""
-    return (secrets.redact(secrets.find_secrets(docs))
+    """Replace every secret by a mark; all documents stay, null and empty ones as they are."""
+    spans = free_name(docs, "SPANS")
+    return (secrets.redact(secrets.find_secrets(docs, spans_col=spans), spans_col=spans)
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their targets, in training order."""
+    """Repeat or leave out documents so that sources meet their targets, in training order.
+
+    Documents without words are left out.  Rows that occur twice are each used as planned.
+    """
     return mixing.mixed(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document and their places in sequences of 4096 tokens."""
+    """Token ids of every document and their places in sequences of 4096 tokens.
+
+    Every row is packed, repeated ones included; a document without text is only its end mark.
+    """
     pieces = saved(packing.cut(docs).withColumn("ROW", F.monotonically_increasing_id()), "tokens")
     places = packing.pack(packing.with_checksum(pieces)).select("ROW", "SEQUENCE", "OFFSET")
     return pieces.join(broadcast_if_small(saved(places, "places")), "ROW").select(
