@@ -55,6 +55,10 @@ _BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "b
                  "comments", "cookie", "cookies", "consent", "disqus", "footer", "header", "login", "menu", "modal", "nav",
                  "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "share", "sharing",
                  "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that join such names, as in ``comment-list``; with any other word, as in ``social-security``, a name means something else.
+_NAME_ENDS = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "form", "group", "holder", "inner",
+              "item", "items", "links", "list", "outer", "panel", "reader", "row", "section", "site", "slot", "text", "thread",
+              "top", "unit", "user", "wrap", "wrapper"}
 #: Containers whose own names say nothing about what they hold.
 _WHOLE = {"html", "body", "main", "article"}
 
@@ -71,11 +75,24 @@ class _Element:
         #: Characters of its own blocks, and those of them in links.
         self.length = self.linked = 0
 
+    def in_article(self) -> bool:
+        return ">article>" in f"{self.path}>"
+
     def is_link_list(self) -> bool:
         """Whether most of its text is links; an article's lists are text."""
         return not self.article and self.name not in _WHOLE and self.linked * 2 > self.length
 
 
+def _beside_names(names: str) -> set[str]:
+    """The names in a class, id or role that say its container lies beside the main text."""
+    found: set[str] = set()
+    for name in names.split():
+        parts = set(re.split(r"[-_\d]+", name)) - {""}
+        if parts <= _BESIDE_NAMES | _NAME_ENDS:
+            found |= parts & _BESIDE_NAMES
+    return found
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
@@ -149,7 +166,7 @@ def blocks(page: str | None) -> tuple[list[_Element], list[tuple[_Element, str]]
                 if name not in _WHOLE:
                     for attribute, *value in _NAMES.findall(mark[3]):
                         names = "".join(value).lower()
-                        own |= _BESIDE_NAMES.intersection(names.split())
+                        own |= _beside_names(names)
                         # Ids and numbers often belong to one page only.
                         if attribute.lower() != "id":
                             kind += " " + re.sub(r"\d+", "", names)
@@ -255,7 +272,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """The main text of every page: PAGE, URL and TEXT, its blocks joined by blank lines.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments
-    are left out, as is what the host's template repeats.  Character references
+    are left out, as is what the host's template repeats outside marked articles.  Character references
     are decoded and white space inside a block is one space.  On hosts whose
     pages mark their article, only that counts, unless a page has none.  A
     null, empty or textless page gives an empty text; pages without a URL
@@ -286,7 +303,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                     skip = names[np.searchsorted(sent.value, names) < np.searchsorted(sent.value, names, "right")].tolist()
                 skip = set(skip or ())
                 found = [(where.article, text) for where, text, container, token in found
-                         if token not in skip and not (container in skip and where.is_link_list())]
+                         if (token not in skip or where.in_article()) and not (container in skip and where.is_link_list())]
                 if _hash(f"{host}\narticle") not in skip and any(article for article, _ in found):
                     found = [x for x in found if x[0]]
                 texts.append("\n\n".join(text for _, text in found))

@@ -102,3 +102,23 @@ def test_page_specific_ids_share_a_template_however_it_is_joined(spark):
         assert [r.TEXT for r in found] == [f"Story {i}" for i in range(20)]
     hosts = rows.selectExpr("'a' HOST", "html HTML", "page_id KEY")
     assert deduce_templates(hosts).count() == 1
+
+
+def test_repeated_headings_of_articles_stay_and_compound_names_go(spark):
+    # Twelve made-up pages of one site.
+    page = ("<body><div class='top-bar'>Menu</div><article><h2>Summary</h2><p>Story {0} begins.</p><h2>Details</h2><p>Story {0} ends.</p>"
+            "<section id='social-security'><p>Pensions {0}.</p></section><ul class='comment-list'><li>Nice {0}</li></ul>"
+            "<div class='comments-area'>Reply {0}</div><div id='cookie-notice'>We use cookies</div><div class='ad-slot ad-slot-3'>Buy {0}</div>"
+            "</article></body>")
+    rows = [(i, "http://site.example/x", page.format(i)) for i in range(12)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.PAGE: r.TEXT for r in found.collect()} == {
+        i: f"Summary\n\nStory {i} begins.\n\nDetails\n\nStory {i} ends.\n\nPensions {i}." for i in range(12)}
+
+
+def test_a_site_without_telling_names_is_cleaned_by_its_template(spark):
+    page = ("<body><div class='a'><p>All topics</p><p>Contact us</p></div><div class='b'><p>Text {0} is long.</p><p>It ends {0}.</p></div>"
+            "<div class='c'><p>Made by us</p></div></body>")
+    rows = [(i, "http://plain.example/x", page.format(i)) for i in range(12)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.TEXT for r in found.collect()} == {f"Text {i} is long.\n\nIt ends {i}." for i in range(12)}
