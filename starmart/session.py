@@ -76,9 +76,16 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+#: Rows that reach a Python step at a time.  Whole texts and workbooks are rows too.
+BATCH_ROWS = 512
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session.
 
+    It also has Spark hand rows to Python steps in batches of at most
+    :data:`BATCH_ROWS`, which bounds the memory of both sides.
+
     Jobs with Python steps (pandas functions) run code of this package on
     the executors.  The package is zipped on the driver once per session and
     registered with ``addPyFile``; Spark copies it to every executor.
@@ -88,6 +95,9 @@ def ship_code(spark: SparkSession) -> None:
     import tempfile
     import zipfile
 
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
     sc = spark.sparkContext
     if getattr(sc, "_starmart_shipped", False):
         return
