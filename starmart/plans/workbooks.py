@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.star import split_star
 from starmart.plans import sales
-from starmart.session import new_work_folder, saved
+from starmart.session import new_work_folder
 from starmart.sources import store, tables, workbooks
 
 
@@ -31,6 +31,7 @@ def workbook_star_publish(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = tables.workbook_files(spark, folder)
     root = new_work_folder(spark, "workbook-star")
-    workbooks.rejected_files(files).write.parquet(f"{store.star_folder(root, sales.SHEET)}/_rejected")
-    rows = saved(workbooks.read_workbooks(files, sales.SHEET).drop("SOURCEPATH", "SHEETROW"), "workbook-rows")
+    decoded = workbooks.decode_workbooks(files, sales.SHEET)
+    decoded.rejected().write.parquet(f"{store.star_folder(root, sales.SHEET)}/_rejected")
+    rows = decoded.rows().drop("SOURCEPATH", "SHEETROW")
     return store.summary(spark, store.publish_star(split_star(rows, sales.sales_spec(spark, folder)), root))

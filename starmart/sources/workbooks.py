@@ -5,10 +5,10 @@ gives it: ``path``, ``modificationTime``, ``length``, ``content``.  Each
 file is decoded inside a task (one file per task at a time; a file cannot
 exceed 2 GiB), so the work spreads over the cluster with the files.
 
-Reading a sheet takes two distributed passes unless a schema is given:
-the first finds the header row and the kinds of value seen per
-column, combined over all files into one schema;
-the second decodes the rows into that schema.  A column holding only
+Every workbook is decoded once.  The pass writes each row of the sheet as
+the texts and kinds of its cells, and at a file's end what it found there or why it can't be
+read.  Types, the list of rejected files and the inventory are worked out by Spark from
+that table.  A column holding only
 whole numbers is ``bigint``, only numbers ``double``, only dates
 ``timestamp_ntz``, only booleans ``boolean``; anything mixed with text is
 ``string``, with dates written as ``yyyy-MM-dd`` (``M/d/yyyy H:mm:ss``
@@ -19,46 +19,32 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.session import ship_code
+from starmart.functions.dates import parse_date_text
+from starmart.functions.headers import normalize_name
+from starmart.session import saved, ship_code
 
+#: Decoded rows that leave a task at a time.
 BATCH_ROWS = 10_000
 
-INVENTORY_SCHEMA = T.StructType([
-    T.StructField("SOURCEPATH", T.StringType(), False),
-    T.StructField("SHEETINDEX", T.IntegerType(), False),
-    T.StructField("SHEETNAME", T.StringType(), False),
-    T.StructField("ROWS", T.LongType(), False),
-])
-
-REJECTED_SCHEMA = T.StructType([
-    T.StructField("SOURCEPATH", T.StringType(), False),
-    T.StructField("LENGTH", T.LongType(), True),
-    T.StructField("REASON", T.StringType(), False),
-])
-
-_PROFILE_SCHEMA = T.StructType([
-    T.StructField("SOURCEPATH", T.StringType(), False),
-    T.StructField("FOUND", T.BooleanType(), False),
-    T.StructField("HEADERS", T.ArrayType(T.StringType()), True),
-    T.StructField("KINDS", T.ArrayType(T.ArrayType(T.StringType())), True),
-])
+#: One row per row of the sheet (SHEETROW), per sheet (ROWS) and per file (LENGTH).
+_DECODED = pa.schema([("SOURCEPATH", pa.string()), ("LENGTH", pa.int64()), ("REASON", pa.string()), ("SHEETINDEX", pa.int32()),
+                      ("SHEETNAME", pa.string()), ("ROWS", pa.int64()), ("SHEETROW", pa.int64()), ("HEADER", pa.bool_()),
+                      ("KINDS", pa.list_(pa.string())), ("TEXTS", pa.list_(pa.string()))])
+_DECODED_DDL = ("SOURCEPATH string, LENGTH long, REASON string, SHEETINDEX int, SHEETNAME string, ROWS long, SHEETROW long, "
+                "HEADER boolean, KINDS array<string>, TEXTS array<string>")
 
 
 def _is_xlsx(path: str) -> bool:
     return path.lower().endswith(".xlsx")
 
 
-def _open(content: bytes):
-    from starmart.sources.xlsx import Workbook
-    return Workbook(bytes(content))
-
-
 def _kind(value) -> str:
     if isinstance(value, bool):
         return "bool"
@@ -71,90 +57,152 @@ def _kind(value) -> str:
     return "text"
 
 
-def _candidates(files: DataFrame) -> DataFrame:
-    return files.where(F.lower(F.col("path")).endswith(".xlsx")).select("path", "content")
+def _as_text(value) -> str:
+    if isinstance(value, dt.datetime):
+        if value.time() == dt.time(0):
+            return value.strftime("%Y-%m-%d")
+        return f"{value.month}/{value.day}/{value.year} {value.hour}:{value.minute:02d}:{value.second:02d}"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, float) and value.is_integer():
+        return str(int(value))
+    return str(value)
+
 
+def _records(path: str, length: int, content: bytes, sheet: str | None, columns: list[str] | None) -> Iterator[dict]:
+    """What one file holds, in the columns of the decoded table."""
+    from starmart.sources.xlsx import NotAWorkbook, Workbook
 
-def _problem(content: bytes) -> str | None:
-    """Why a workbook can't be ingested; null if every sheet can be read to its end."""
-    from starmart.sources.xlsx import NotAWorkbook
+    if not _is_xlsx(path):
+        yield {"LENGTH": length, "REASON": "not an .xlsx file name"}
+        return
     try:
-        book = _open(content)
-        for _, target in book.sheets:
-            if target in book.names:
-                for _ in book.rows(target):
-                    pass
+        book, found = Workbook(bytes(content)), []
+        for i, (name, target) in enumerate(book.sheets):
+            rows, places = 0, None
+            for row, values in book.rows(target) if target in book.names else ():
+                rows += 1
+                if name != sheet:
+                    continue
+                header = places is None
+                if header:
+                    names = {normalize_name(str(v)): at for at, v in reversed(values.items())}
+                    places = range(max(values) + 1) if columns is None else [names.get(c) for c in columns]
+                cells = [values.get(at) for at in places]
+                yield {"SHEETROW": row, "HEADER": header, "KINDS": [None if v is None else _kind(v) for v in cells],
+                       "TEXTS": [None if v is None else _as_text(v) for v in cells]}
+            found.append({"SHEETINDEX": i + 1, "SHEETNAME": name, "ROWS": rows})
+        yield from found
+        yield {"LENGTH": length}
     except NotAWorkbook as err:
-        return str(err)
+        yield {"LENGTH": length, "REASON": str(err)}
     except Exception as err:  # whatever a damaged part makes the decoders raise
-        return f"damaged archive: {type(err).__name__}: {err}"
-    return None
+        yield {"LENGTH": length, "REASON": f"damaged archive: {type(err).__name__}: {err}"}
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """Files that cannot be ingested: SOURCEPATH, LENGTH, REASON."""
+def _decode(files: DataFrame, sheet: str | None = None, columns: list[str] | None = None) -> DataFrame:
     ship_code(files.sparkSession)
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
-                if not _is_xlsx(path):
-                    out.append((path, length, "not an .xlsx file name"))
-                    continue
-                if reason := _problem(content):
-                    out.append((path, length, reason))
-            yield pd.DataFrame(out, columns=["SOURCEPATH", "LENGTH", "REASON"])
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                path, length, content = (batch.column(c)[i].as_py() for c in range(3))
+                for record in _records(path, length, content, sheet, columns):
+                    rows.append({"SOURCEPATH": path, **record})
+                    if len(rows) >= BATCH_ROWS:
+                        yield pa.RecordBatch.from_pylist(rows, _DECODED)
+                        rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _DECODED)
+
+    return files.select("path", "length", "content").mapInArrow(decode, _DECODED_DDL)
+
+
+@dataclass
+class Decoded:
+    """What one pass over a listing of workbooks found, stored as a table."""
+
+    sheet: str
+    table: DataFrame
+    columns: T.StructType | None = None
+
+    def rejected(self, without_sheet: bool = False) -> DataFrame:
+        """Files that cannot be ingested: SOURCEPATH, LENGTH, REASON; ``without_sheet`` adds those that lack the sheet."""
+        found = _rejected(self.table)
+        if without_sheet:
+            lacking = self._readable().withColumn("REASON", F.lit(f"no sheet {self.sheet!r} with a header row"))
+            found = found.unionByName(lacking.join(self._headers(), "SOURCEPATH", "left_anti"))
+        return found
+
+    def rows(self) -> DataFrame:
+        """The rows below the header of every readable workbook: SOURCEPATH, SHEETROW, then the sheet's columns.
+
+        All readable workbooks must have the sheet and, unless columns were given, the same header row.
+        """
+        schema = self.columns or self._schema()
+        rows = self.table.where("SHEETROW IS NOT NULL AND NOT HEADER")
+        # A file may turn out damaged after some of its rows.
+        rows = rows.join(_rejected(self.table).select("SOURCEPATH"), "SOURCEPATH", "left_anti")
+        return rows.select("SOURCEPATH", "SHEETROW", *(
+            _typed(F.get("TEXTS", F.lit(i)), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)))
+
+    def _readable(self) -> DataFrame:
+        return self.table.where("LENGTH IS NOT NULL AND REASON IS NULL").select("SOURCEPATH", "LENGTH")
+
+    def _headers(self) -> DataFrame:
+        return self.table.where("HEADER").select("SOURCEPATH", F.transform("TEXTS", lambda x: F.coalesce(x, F.lit(""))).alias("HEADERS"))
+
+    def _schema(self) -> T.StructType:
+        """The sheet's columns, and their types by the kinds of value in all files."""
+        # One row per distinct header, workbooks without the sheet first; two are enough to tell.
+        first = (self._readable().join(self._headers(), "SOURCEPATH", "left").groupBy("HEADERS")
+                 .agg(F.min("SOURCEPATH").alias("SOURCEPATH")).orderBy(F.col("HEADERS").isNotNull(), "SOURCEPATH").limit(2).collect())
+        if not first:
+            raise ValueError("no readable workbooks")
+        if first[0].HEADERS is None:
+            raise ValueError(f"workbooks without sheet {self.sheet!r}, such as {first[0].SOURCEPATH}")
+        if len(first) > 1:
+            raise ValueError(f"header row of {first[1].SOURCEPATH} differs from {first[0].SOURCEPATH}")
+        seen = (self.table.where("SHEETROW IS NOT NULL AND NOT HEADER")
+                .join(_rejected(self.table).select("SOURCEPATH"), "SOURCEPATH", "left_anti")
+                .select(F.posexplode("KINDS").alias("AT", "KIND")).where("KIND IS NOT NULL").distinct().collect())
+        return T.StructType([T.StructField(h, _spark_type({r.KIND for r in seen if r.AT == i}), True)
+                             for i, h in enumerate(first[0].HEADERS)])
+
+
+def decode_workbooks(files: DataFrame, sheet: str = "Sales", columns: T.StructType | None = None) -> Decoded:
+    """Decode ``sheet`` of every workbook in a binary file listing, once.
+
+    With ``columns``, sheet columns are found by their normalised names, whatever their order;
+    one that a workbook lacks is null.
+    """
+    wanted = None if columns is None else [normalize_name(c) for c in columns.names]
+    return Decoded(sheet, saved(_decode(files, sheet, wanted), "workbooks"), columns)
 
-    return files.select("path", "length", "content").mapInPandas(check, REJECTED_SCHEMA)
+
+def _rejected(decoded: DataFrame) -> DataFrame:
+    return decoded.where("REASON IS NOT NULL").select("SOURCEPATH", "LENGTH", "REASON")
+
+
+def rejected_files(files: DataFrame) -> DataFrame:
+    """Files that cannot be ingested: SOURCEPATH, LENGTH, REASON."""
+    return _rejected(_decode(files))
 
 
 def sheet_inventory(files: DataFrame) -> DataFrame:
     """Every sheet of every readable workbook with its non-blank row count."""
-    ship_code(files.sparkSession)
+    return _decode(files).where("ROWS IS NOT NULL").select("SOURCEPATH", "SHEETINDEX", "SHEETNAME", "ROWS")
 
-    def inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                if _problem(content):
-                    continue
-                book = _open(content)
-                for i, (name, target) in enumerate(book.sheets):
-                    rows = sum(1 for _ in book.rows(target)) if target in book.names else 0
-                    out.append((path, i + 1, name, rows))
-            yield pd.DataFrame(out, columns=["SOURCEPATH", "SHEETINDEX", "SHEETNAME", "ROWS"])
-
-    return _candidates(files).mapInPandas(inventory, INVENTORY_SCHEMA)
-
-
-def _profile(files: DataFrame, sheet: str) -> DataFrame:
-    """Each readable workbook's header row and the kinds of value in every column."""
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                if _problem(content):
-                    continue
-                book = _open(content)
-                targets = [t for n, t in book.sheets if n == sheet]
-                if not targets:
-                    out.append((path, False, None, None))
-                    continue
-                headers, kinds = None, []
-                for _, values in book.rows(targets[0]):
-                    if headers is None:
-                        width = max(values) + 1
-                        headers = [str(values.get(i, "")) for i in range(width)]
-                        kinds = [set() for _ in headers]
-                        continue
-                    for col, value in values.items():
-                        if col < len(kinds):
-                            kinds[col].add(_kind(value))
-                out.append((path, True, headers or [], [sorted(k) for k in kinds]))
-            yield pd.DataFrame(out, columns=["SOURCEPATH", "FOUND", "HEADERS", "KINDS"])
-
-    return files.mapInPandas(profile, _PROFILE_SCHEMA)
+
+def read_workbooks(files: DataFrame, sheet: str = "Sales", columns: T.StructType | None = None) -> DataFrame:
+    """Rows of ``sheet`` from every readable workbook in a binary file listing.
+
+    Columns: SOURCEPATH, SHEETROW (the sheet's row number), then the sheet's
+    header names as written.  Rejected files (see :func:`rejected_files`) are
+    skipped; a readable workbook without the sheet is an error.
+    """
+    return decode_workbooks(files, sheet, columns).rows()
 
 
 def _spark_type(kinds: set[str]) -> T.DataType:
@@ -171,103 +219,7 @@ def _spark_type(kinds: set[str]) -> T.DataType:
     return T.StringType()
 
 
-def infer_sheet_schema(files: DataFrame, sheet: str) -> T.StructType:
-    """Sheet columns and types from a distributed first pass over the files.
-
-    Every readable workbook must have the sheet and the same header row.
-    """
-    # One row per distinct header, workbooks without the sheet first; two are enough to tell.
-    profiles = (_profile(_candidates(files), sheet)
-                .select("SOURCEPATH", "FOUND", "HEADERS", F.posexplode_outer("KINDS").alias("COLUMN", "KINDS"))
-                .select("SOURCEPATH", "FOUND", "HEADERS", "COLUMN", F.explode_outer("KINDS").alias("KIND"))
-                .groupBy("FOUND", "HEADERS")
-                .agg(F.min("SOURCEPATH").alias("SOURCEPATH"), F.collect_set(F.struct("COLUMN", "KIND")).alias("KINDS"))
-                .orderBy("FOUND", "SOURCEPATH").limit(2).collect())
-    if not profiles:
-        raise ValueError("no readable workbooks")
-    first = profiles[0]
-    if not first.FOUND:
-        raise ValueError(f"workbooks without sheet {sheet!r}, such as {first.SOURCEPATH}")
-    if len(profiles) > 1:
-        raise ValueError(f"header row of {profiles[1].SOURCEPATH} differs from {first.SOURCEPATH}")
-    headers = first.HEADERS
-    kinds = [{k.KIND for k in first.KINDS if k.COLUMN == i and k.KIND} for i in range(len(headers))]
-    return T.StructType([T.StructField(h, _spark_type(k), True) for h, k in zip(headers, kinds)])
-
-
-def _as_text(value) -> str:
-    if isinstance(value, dt.datetime):
-        if value.time() == dt.time(0):
-            return value.strftime("%Y-%m-%d")
-        return f"{value.month}/{value.day}/{value.year} {value.hour}:{value.minute:02d}:{value.second:02d}"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, float) and value.is_integer():
-        return str(int(value))
-    return str(value)
-
-
-def _convert(value, dtype: T.DataType):
-    if value is None:
-        return None
-    if isinstance(dtype, T.StringType):
-        return _as_text(value)
-    if isinstance(dtype, T.LongType):
-        return int(value)
-    if isinstance(dtype, T.DoubleType):
-        return float(value)
-    if isinstance(dtype, T.BooleanType):
-        return bool(value)
-    if isinstance(dtype, T.TimestampNTZType):
-        return value
-    raise TypeError(f"unsupported sheet column type {dtype}")
-
-
-def read_workbooks(files: DataFrame, sheet: str = "Sales", schema: T.StructType | None = None) -> DataFrame:
-    """Rows of ``sheet`` from every readable workbook in a binary file listing.
-
-    Columns: SOURCEPATH, SHEETROW (the sheet's row number), then the sheet's
-    header names as written.  Rejected files (see :func:`rejected_files`) are
-    skipped; a readable workbook without the sheet is an error.
-    """
-    spark = files.sparkSession
-    ship_code(spark)
-    if schema is None:
-        schema = infer_sheet_schema(files, sheet)
-    out_schema = T.StructType([T.StructField("SOURCEPATH", T.StringType(), False),
-                               T.StructField("SHEETROW", T.LongType(), False)] + list(schema.fields))
-    names = [f.name for f in out_schema.fields]
-    types = [f.dataType for f in schema.fields]
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                if _problem(content):
-                    continue
-                book = _open(content)
-                targets = [t for n, t in book.sheets if n == sheet]
-                if not targets:
-                    raise ValueError(f"workbook {path} has no sheet {sheet!r}")
-                rows, header = [], True
-                for row_no, values in book.rows(targets[0]):
-                    if header:
-                        header = False
-                        continue
-                    rows.append([path, row_no] + [_convert(values.get(i), t) for i, t in enumerate(types)])
-                    if len(rows) >= BATCH_ROWS:
-                        yield _frame(rows, names, out_schema)
-                        rows = []
-                if rows:
-                    yield _frame(rows, names, out_schema)
-
-    return _candidates(files).mapInPandas(decode, out_schema)
-
-
-def _frame(rows: list, names: list[str], schema: T.StructType) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=names)
-    for f in schema.fields:
-        if isinstance(f.dataType, T.TimestampNTZType):
-            frame[f.name] = pd.to_datetime(frame[f.name])
-        elif isinstance(f.dataType, T.LongType):
-            frame[f.name] = frame[f.name].astype("Int64")
-    return frame
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.TimestampNTZType):
+        return parse_date_text(text)
+    return text if isinstance(kind, T.StringType) else text.cast(kind)
