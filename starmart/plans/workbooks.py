@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from starmart.operators.star import split_star
 from starmart.plans import sales
@@ -10,6 +11,16 @@ from starmart.session import new_work_folder
 from starmart.sources import store, tables, workbooks
 
 
+#: The sales sheet's columns as stored, for jobs that can't look at all workbooks first.
+SALES_COLUMNS = (
+    T.StructType().add("PRODUCTID", "long").add("ORDERID", "long").add("ORDERDATE", "timestamp_ntz").add("ORDERPRIORITY", "string")
+    .add("ORDERQUANTITY", "long").add("DISCOUNT", "double").add("UNITPRICE", "double").add("SHIPPINGPRICE", "double")
+    .add("TOTAL", "double").add("TOTALAFTERDISCOUNT", "double").add("BOXSIZE", "string").add("SHIPPINGCOST", "double")
+    .add("BOXCOST", "double").add("DELIVERYDATE", "string").add("CUSTOMERID", "long").add("CUSTOMERNAME", "string")
+    .add("CUSTOMERREGION", "string").add("CUSTOMERSEGMENT", "string").add("PRODUCTNAME", "string")
+    .add("PRODUCTCATEGORY", "string").add("PRODUCTBASEMARGIN", "double").add("REVENUE", "double"))
+
+
 def workbook_sheet_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.sheet_inventory(tables.workbook_files(spark, folder))
 

@@ -10,27 +10,33 @@ table list of the new generation.  Readers resolve tables through the newest tab
 so they see the previous star or the new one, never a mix and never a
 partly written table.  A publish that stopped part way leaves no table
 list; the next publish takes the same number and overwrites the partial
-output.  Folders of old generations stay for readers that still use them.  Tables dropped from the layout stay on disk but are not listed,
+output.  Folders of old generations stay for readers that still use them, until
+:func:`remove_replaced` deletes them.  Tables dropped from the layout stay on disk but are not listed,
 so they are never loaded.  One writer per star at a time is assumed.
 
-A change feed is merged into the fact without rewriting it: its rows are
+Rows can be added to a stored star: those that it lacks are stored as a further
+part of each table.  A change feed is merged into the fact without rewriting it: its rows are
 stored beside the base files, the table list names both, and loading applies
 the changes.  :func:`compact` folds them into new base files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import time
 import uuid
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import convert_date_columns
-from starmart.functions.headers import normalize_name
+from starmart.functions.headers import normalize_name, quote
 from starmart.operators import feed as feed_ops
 from starmart.operators.layout import StarSpec, dataset_name
 from starmart.operators.star import Star, check_keys as check_star_keys
@@ -38,9 +44,10 @@ from starmart.sources import hadoopfs
 
 MODEL = "StarSchema"
 LIST_FOLDER = "_tables"
+BRANCH_FOLDER = "_branches"
 
-#: Role of a table with rows set aside for repair.
-QUARANTINE = "quarantine"
+#: Roles of tables beside the star: rows set aside for repair, and files that could not be read.
+QUARANTINE, REJECTED = "quarantine", "rejected"
 _GEN = re.compile(r"^gen-(\d+)\.json$")
 
 
@@ -57,6 +64,10 @@ class StoredTable:
     rowcount: int | None  #: unknown while changes are stored beside the base files
     dimension: str | None = None
     changes: dict[str, str] = field(default_factory=dict)  #: label and folder of each merged feed
+    parts: list[str] = field(default_factory=list)  #: folders of rows added to those at ``path``
+
+    def folders(self) -> list[str]:
+        return [self.path, *self.parts, *self.changes.values()]
 
 
 @dataclass
@@ -66,6 +77,7 @@ class TableList:
     tables: list[StoredTable]
     source: str = ""
     pinned: tuple[str, ...] = ()
+    written_at: float = 0.0
 
     def to_json(self) -> str:
         return json.dumps({
@@ -78,17 +90,23 @@ class TableList:
     def from_json(text: str) -> "TableList":
         raw = json.loads(text)
         return TableList(raw["name"], raw["generation"], [StoredTable(**t) for t in raw["tables"]],
-                         raw.get("source", ""), tuple(raw.get("pinned", ())))
+                         raw.get("source", ""), tuple(raw.get("pinned", ())), raw.get("written_at", 0.0))
 
     def spec(self) -> StarSpec:
         dims = tuple((t.dimension, ()) for t in self.tables if t.role == "dimension")
         return StarSpec(self.name, dims, self.pinned)
 
 
+def _generations(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(m.group(1)) for n in hadoopfs.list_names(spark, f"{folder}/{LIST_FOLDER}") if (m := _GEN.match(n)))
+
+
 def latest_generation(spark: SparkSession, folder: str) -> int:
-    gens = [int(m.group(1)) for n in hadoopfs.list_names(spark, f"{folder}/{LIST_FOLDER}")
-            if (m := _GEN.match(n))]
-    return max(gens) if gens else 0
+    return max(_generations(spark, folder), default=0)
+
+
+def _table_list(spark: SparkSession, folder: str, generation: int) -> TableList:
+    return TableList.from_json(hadoopfs.read_text(spark, f"{folder}/{LIST_FOLDER}/gen-{generation:09d}.json"))
 
 
 def read_table_list(spark: SparkSession, root: str, name: str) -> TableList:
@@ -101,7 +119,16 @@ def read_table_list(spark: SparkSession, root: str, name: str) -> TableList:
     gen = latest_generation(spark, folder)
     if gen == 0:
         raise FileNotFoundError(f"no completed publish at {folder}")
-    return TableList.from_json(hadoopfs.read_text(spark, f"{folder}/{LIST_FOLDER}/gen-{gen:09d}.json"))
+    return _table_list(spark, folder, gen)
+
+
+#: Table folders that this process wrote; only these may be deleted again.
+_written: set[str] = set()
+
+
+def _write(frame: DataFrame, path: str, mode: str = "error") -> None:
+    _written.add(path)
+    frame.write.mode(mode).parquet(path)
 
 
 def write_tables(spark: SparkSession, root: str, name: str,
@@ -127,7 +154,7 @@ def write_tables(spark: SparkSession, root: str, name: str,
             continue
         table_name, role, dimension, frame = table
         path = f"{folder}/{table_name}/{slot}"
-        frame.write.mode("overwrite").parquet(path)
+        _write(frame, path, "overwrite")
         written = spark.read.parquet(path)
         stored.append(StoredTable(table_name, role, path, list(frame.columns), written.count(), dimension))
         if after_table is not None:
@@ -159,7 +186,7 @@ def with_changes(spark: SparkSession, root: str, name: str, fact: StoredTable, f
                  label: str) -> StoredTable:
     """Store the rows of a change feed beside the fact's base files."""
     folder = f"{star_folder(root, name)}/{fact.name}/changes-{uuid.uuid4().hex[:12]}"
-    feed_ops.drop_resends(feed).write.parquet(folder)
+    _write(feed_ops.drop_resends(feed), folder)
     return replace(fact, rowcount=None, changes={**fact.changes, label: folder})
 
 
@@ -186,16 +213,87 @@ def compact(spark: SparkSession, root: str, name: str) -> TableList:
     return write_tables(spark, root, name, tables, listing.source, listing.pinned)
 
 
+def add_rows(star: Star, root: str, rejected: DataFrame | None = None) -> TableList:
+    """Add to a stored star the rows of another that it lacks, as one publish; the first call creates it.
+
+    Tables stay distinct by whole row, nulls equal, so adding the same rows again, such
+    as after a stop, changes nothing.  ``rejected`` lists files that could not be read and is
+    kept beside the star in the same way.  Stored rows are compared but not moved or written again.
+    """
+    spark, name = star.fact.sparkSession, star.spec.name
+    tables = [(star.spec.dim_table(d), "dimension", d, df) for d, df in star.dims.items()]
+    tables.append((star.spec.fact_table, "fact", None, star.fact))
+    if rejected is not None:
+        tables.append((f"rejected_{dataset_name(name)}", REJECTED, None, rejected.distinct()))
+    if not latest_generation(spark, star_folder(root, name)):
+        return write_tables(spark, root, name, tables, pinned=star.spec.pinned)
+    listing = read_table_list(spark, root, name)
+    stored = {t.name: t for t in listing.tables}
+    for table, role, dim, rows in tables:
+        old = stored[table]
+        if old.changes:
+            raise ValueError(f"{table} has merged changes; compact the star before adding rows")
+        folder = f"{star_folder(root, name)}/{table}/part-{uuid.uuid4().hex[:12]}"
+        _write(rows_not_in(rows, read_stored(spark, old, convert_dates=False)), folder)
+        added = spark.read.schema(rows.schema).parquet(folder).count()
+        if added:
+            stored[table] = replace(old, rowcount=old.rowcount + added, parts=[*old.parts, folder])
+    if list(stored.values()) == listing.tables:
+        return listing
+    return write_tables(spark, root, name, list(stored.values()), listing.source, listing.pinned)
+
+
+def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks, nulls equal.
+
+    The stored rows that are among ``rows`` are found first.  While ``rows`` are few, Spark sends them
+    to the stored ones, which then need no shuffle.
+    """
+    own = rows.select(*(F.col(quote(c)).alias(f"_{i}") for i, c in enumerate(rows.columns)))
+    same = reduce(and_, (F.col(quote(c)).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(rows.columns)))
+    return rows.subtract(stored.select(*map(quote, rows.columns)).join(own, same, "left_semi"))
+
+
+def remove_replaced(spark: SparkSession, root: str, name: str, after: dt.timedelta) -> list[str]:
+    """Delete tables of stars that were replaced at least ``after`` ago; returns their folders.
+
+    Readers keep the star that they opened, so ``after`` is the time they have to finish.  What
+    a later table list or a branch still names stays.  Only folders that this
+    process wrote are deleted: run it in the process that publishes.
+    """
+    folder, limit = star_folder(root, name), time.time() - after.total_seconds()
+
+    def named(folder: str) -> set[str]:
+        """All folders of the current star and those replaced after the limit."""
+        lists = [_table_list(spark, folder, g) for g in _generations(spark, folder)]
+        kept = [one for one, later in zip(lists, [*lists[1:], None], strict=True) if later is None or later.written_at > limit]
+        return {f for one in kept for t in one.tables for f in t.folders()}
+
+    branches = [hadoopfs.read_text(spark, f"{folder}/{BRANCH_FOLDER}/{b}") for b in hadoopfs.list_names(spark, f"{folder}/{BRANCH_FOLDER}")]
+    needed = named(folder).union(*map(named, branches))
+    ever = {f for g in _generations(spark, folder) for t in _table_list(spark, folder, g).tables for f in t.folders()}
+    expired = sorted(f for f in (ever & _written) - needed if f.startswith(f"{folder}/"))
+    for path in expired:
+        hadoopfs.delete(spark, path)
+        _written.discard(path)
+    return expired
+
+
 def branch_star(spark: SparkSession, root: str, name: str, new_root: str) -> TableList:
-    """Start a star under ``new_root`` from the stored files of another, without copying them."""
+    """Start a star under ``new_root`` from the stored files of another, without copying them.
+
+    The other star remembers the branch, so that its files stay while the branch needs them.
+    """
     listing = read_table_list(spark, root, name)
+    hadoopfs.write_text_atomically(spark, f"{star_folder(root, name)}/{BRANCH_FOLDER}", uuid.uuid4().hex[:12],
+                                   star_folder(new_root, name))
     return write_tables(spark, new_root, name, listing.tables, listing.source, listing.pinned)
 
 
 def read_stored(spark: SparkSession, table: StoredTable, convert_dates: bool = True,
                 exclude: tuple[str, ...] = ()) -> DataFrame:
     """A stored table with its changes applied."""
-    df = spark.read.parquet(table.path)
+    df = spark.read.parquet(table.path, *table.parts)
     if convert_dates:
         df = convert_date_columns(df, exclude)
     if table.changes:
@@ -222,7 +320,7 @@ def load_star(spark: SparkSession, root: str, name: str, convert_dates: bool = T
     dims: dict[str, DataFrame] = {}
     exclude = tuple(normalize_name(c) for c in exclude)
     for t in listing.tables:
-        if t.role == QUARANTINE:
+        if t.role in (QUARANTINE, REJECTED):
             continue
         if not hadoopfs.exists(spark, t.path):
             raise FileNotFoundError(f"stored table {t.name} is missing at {t.path}")

@@ -24,7 +24,8 @@ from starmart.functions.money import money_sum
 from starmart.functions.months import fill_month_gaps, month_label, month_start
 from starmart.operators.feed import OFFSET, RECEIVED, current_lines, drop_resends, in_line_order
 from starmart.sources import store
-from starmart.streaming.results import BatchLog
+from starmart.streaming.results import BatchLog, compute
+from starmart.streaming.runs import run_available
 
 
 def feed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -41,42 +42,23 @@ def feed_log(spark: SparkSession, landing: str, out: str) -> BatchLog:
 def into_star(spark: SparkSession, root: str, name: str, feed_name: str) -> Callable[[DataFrame, int], None]:
     """A sink that merges each batch of the feed into a stored star's fact, once."""
     def merge(rows: DataFrame, batch: int) -> None:
-        store.merge_feed(spark, root, name, rows, f"{feed_name}-{batch}")
+        label = f"{feed_name}-{batch}"
+        if any(label in t.changes for t in store.read_table_list(spark, root, name).tables):
+            compute(rows)
+        store.merge_feed(spark, root, name, rows, label)
     return merge
 
 
 def run_feed_job(spark: SparkSession, landing: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                 files_per_batch: int = 1, max_batches: int | None = None) -> None:
-    """Pass everything in ``landing`` (or ``max_batches`` of it) to ``sink``.
+                 files_per_batch: int = 1) -> None:
+    """Pass everything in ``landing`` to ``sink``.
 
     Progress and state live in ``checkpoint``; running again with the same
     checkpoint resumes after the last completed batch.
     """
     feed = feed_stream(spark, landing, spark.read.parquet(landing).schema, files_per_batch)
-    writer = (drop_resends(feed).writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    if max_batches is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            while True:
-                done = [p for p in query.recentProgress if _input_rows(p) > 0]
-                if len(done) >= max_batches or not query.isActive:
-                    break
-                query.awaitTermination(0.2)
-        finally:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _input_rows(progress) -> int:
-    value = getattr(progress, "numInputRows", None)
-    if value is None and isinstance(progress, dict):
-        value = progress.get("numInputRows")
-    return int(value or 0)
+    run_available(drop_resends(feed).writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint))
 
 
 def _dated_lines(log: BatchLog) -> DataFrame:
@@ -124,10 +106,6 @@ def late_rows(stream: DataFrame, late_days: int = 7) -> DataFrame:
 def run_late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, late_days: int = 7) -> DataFrame:
     """Route late feed rows to their own Parquet table (exactly-once file sink)."""
     schema = spark.read.parquet(landing).schema
-    query = (late_rows(feed_stream(spark, landing, schema), late_days).writeStream.format("parquet")
-             .option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_available(late_rows(feed_stream(spark, landing, schema), late_days).writeStream.format("parquet")
+                  .option("path", out).option("checkpointLocation", checkpoint))
     return spark.read.parquet(out)

@@ -19,6 +19,11 @@ from starmart.sources import hadoopfs
 _COMMIT = re.compile(r"^(\d{12})-\w+$")
 
 
+def compute(rows: DataFrame) -> None:
+    """Run a batch whose rows are already stored: the stream's state has yet to take them in."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 class BatchLog:
     """An append-only table of a stream's rows; call it with a batch to store it."""
 
@@ -34,6 +39,7 @@ class BatchLog:
 
     def __call__(self, rows: DataFrame, batch: int) -> None:
         if batch in self.batches():
+            compute(rows)
             return
         attempt = f"{batch:012d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{attempt}")
