@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import customers, kpi
@@ -98,6 +100,23 @@ def feed_incremental_publish(spark: SparkSession, folder: str) -> DataFrame:
     return store.summary(spark, listing)
 
 
+def read_star_across_republishes(spark: SparkSession, folder: str) -> DataFrame:
+    """What two readers find while stars are published over each other: READER, TABLENAME, ROLE, COLUMNS, ROWCOUNT.
+
+    ``before`` opens the first star and reads it after two more publishes; ``after`` opens the last.  In between, what
+    nobody reads any more is deleted.
+    """
+    root, spec = new_work_folder(spark, "republished"), sales.sales_spec(spark, folder)
+    sales.publish(spark, folder, root, spec)
+    before = store.load_star(spark, root, spec.name)
+    apply_feed(spark, root, spec.name, tables.sales_feed(spark, folder), "sales_feed")
+    sales.publish(spark, folder, root, spec.without("ORDER"))
+    store.remove_replaced(spark, root, spec.name, after=dt.timedelta(hours=1))  # the reader is not done yet
+    found = store.counted_summary(before, "before")
+    store.remove_replaced(spark, root, spec.name, after=dt.timedelta(0))
+    return found.unionByName(store.counted_summary(store.load_star(spark, root, spec.name), "after"))
+
+
 def _current_star_joined(spark: SparkSession, folder: str) -> DataFrame:
     root, listing = _republished(spark, folder)
     return join_star(store.load_star(spark, root, listing.name).star)

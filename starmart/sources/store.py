@@ -360,12 +360,19 @@ def _rowcount(spark: SparkSession, table: StoredTable) -> int:
 def loaded_summary(loaded: LoadedStar) -> DataFrame:
     """One row per loaded table: TABLENAME, ROLE, COLUMNS, ROWCOUNT as stored."""
     spark = loaded.star.fact.sparkSession
-    spec = loaded.star.spec
     counts = {t.name: _rowcount(spark, t) for t in loaded.listing.tables}
-    rows = [(spec.dim_table(d), "dimension", df.columns, counts[spec.dim_table(d)])
-            for d, df in loaded.star.dims.items()]
-    rows.append((spec.fact_table, "fact", loaded.star.fact.columns, counts[spec.fact_table]))
-    return spark.createDataFrame(rows, LOADED_SUMMARY)
+    return spark.createDataFrame([(name, role, df.columns, counts[name]) for name, role, df in _loaded(loaded.star)], LOADED_SUMMARY)
+
+
+def counted_summary(loaded: LoadedStar, reader: str) -> DataFrame:
+    """The same with READER first and the rows counted now, through the tables that the star was opened with."""
+    spark = loaded.star.fact.sparkSession
+    rows = [(reader, name, role, df.columns, df.count()) for name, role, df in _loaded(loaded.star)]
+    return spark.createDataFrame(rows, T.StructType([T.StructField("READER", T.StringType(), False), *LOADED_SUMMARY.fields]))
+
+
+def _loaded(star: Star) -> list[tuple[str, str, DataFrame]]:
+    return [(name, "fact" if df is star.fact else "dimension", df) for name, df in star.tables()]
 
 
 def write_distinct_parquet(df: DataFrame, path: str) -> DataFrame:
