@@ -91,6 +91,13 @@ def merge_into_fact(fact: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.select(*[F.col(quote(c)) for c in columns]).unionByName(changed)
 
 
+def updated_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Joined sales lines after the feed: those that it never names, and its current lines, with the same columns."""
+    kept = lines.join(feed.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_anti")
+    columns = [F.col(quote(c)) for c in lines.columns]
+    return kept.select(*columns).unionByName(current_lines(feed).select(*columns))
+
+
 def latest_attributes(current: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """Per ``key``, the attribute values of its latest current line."""
     rest = [c for c in columns if c != key]

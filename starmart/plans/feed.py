@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import customers, kpi
 from starmart.operators import feed as ops
 from starmart.operators.star import conformed_star, distinct_rows, join_star
+from starmart.operators.timeline import as_of_join
 from starmart.plans import sales
 from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables
@@ -58,6 +59,14 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.attribute_history(star.dims["CUSTOMER"], tables.sales_feed(spark, folder))
 
 
+def sales_as_customers_stood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current sales line with its customer's name, region and segment at the time of the order."""
+    lines = ops.updated_lines(sales.conformed_sales_star(spark, folder), tables.sales_feed(spark, folder))
+    lines = lines.select("ORDERID", "PRODUCTID", "CUSTOMERID", "ORDERDATE", "REVENUE")
+    return as_of_join(lines, customer_history(spark, folder), "CUSTOMERID", "ORDERDATE", "VALIDFROM",
+                      ["VERSION", *customers.ATTRIBUTES], latest="VERSION")
+
+
 def feed_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _stored(spark, folder).star
     return ops.unknown_keys(ops.current_lines(tables.sales_feed(spark, folder)),

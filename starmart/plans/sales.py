@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import convert_date_columns, date_columns, unreadable_date
 from starmart.functions.headers import header_collision_table, header_table, normalize_headers, quote
+from starmart.functions.money import decimal_sum
 from starmart.functions.months import fill_month_gaps, month_label, month_start
-from starmart.operators import kpi, profile
+from starmart.operators import kpi, profile, timeline
 from starmart.operators.layout import StarSpec, problems_table, routing_table, spec_from_layout
 from starmart.operators.star import COPIES, Star, conformed_star, join_star, split_star
 from starmart.operators.star import dimension_key_conflicts as star_key_conflicts
@@ -188,6 +189,24 @@ def conformed_sales_star(spark: SparkSession, folder: str) -> DataFrame:
     return join_star(store.load_star(spark, root, listing.name).star)
 
 
+def orders_open_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order that was open for a time, with how many others of its customer were open then, and the next of them."""
+    sheet = convert_date_columns(normalize_headers(tables.sales_sheet(spark, folder)))
+    orders = (sheet.groupBy("CUSTOMERID", "ORDERID").agg(F.min("ORDERDATE").alias("OPENFROM"), F.max("DELIVERYDATE").alias("OPENTO"))
+              .where("OPENFROM <= OPENTO"))
+    return timeline.open_together(orders, "CUSTOMERID", "ORDERID", "OPENFROM", "OPENTO").withColumnsRenamed(
+        {"OTHERS": "OTHERSOPEN", "NEXT": "NEXTORDERID"})
+
+
+def revenue_before_each_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the number and revenue of its customer's orders in the 90 days before."""
+    orders = (conformed_sales_star(spark, folder).where("ORDERDATE IS NOT NULL").groupBy("CUSTOMERID", "ORDERID")
+              .agg(F.min("ORDERDATE").alias("ORDERDATE"), F.coalesce(decimal_sum(F.col("REVENUE")), F.lit(0)).alias("REVENUE")))
+    found = timeline.trailing_sums(orders, "CUSTOMERID", "ORDERID", "ORDERDATE", 90,
+                                   {"ORDERS90": F.lit(1).cast("bigint"), "REVENUE90": F.col("REVENUE")})
+    return found.withColumn("REVENUE90", F.col("REVENUE90").cast("double"))
+
+
 def sales_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, reload, join and compute the six KPIs in one stacked table."""
     root = new_work_folder(spark, "report")
