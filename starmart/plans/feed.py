@@ -13,6 +13,7 @@ from starmart.operators.timeline import as_of_join
 from starmart.plans import sales
 from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables
+from starmart.sources.totals import MonthlyTotals
 
 
 def _stored(spark: SparkSession, folder: str) -> store.LoadedStar:
@@ -67,6 +68,14 @@ def sales_as_customers_stood(spark: SparkSession, folder: str) -> DataFrame:
                       ["VERSION", *customers.ATTRIBUTES], latest="VERSION")
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and lines of every month as they stood after each day of the feed."""
+    totals = MonthlyTotals(spark, new_work_folder(spark, "monthly-totals"))
+    totals.start(sales.conformed_sales_star(spark, folder))
+    totals.apply(tables.sales_feed(spark, folder))
+    return totals.restatements()
+
+
 def feed_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _stored(spark, folder).star
     return ops.unknown_keys(ops.current_lines(tables.sales_feed(spark, folder)),
