@@ -6,14 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.headers import normalize_headers
 from starmart.operators import customers, kpi
 from starmart.operators import feed as ops
-from starmart.operators.star import conformed_star, distinct_rows, join_star
+from starmart.operators.star import conformed_star, distinct_rows, join_star, split_star
 from starmart.operators.timeline import as_of_join
 from starmart.plans import sales
+from starmart.plans.workbooks import SALES_COLUMNS
 from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables
 from starmart.sources.totals import MonthlyTotals
+from starmart.sources.workbooks import decode_workbooks
 
 
 def _stored(spark: SparkSession, folder: str) -> store.LoadedStar:
@@ -76,6 +79,20 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return totals.restatements()
 
 
+def all_sources_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The six KPIs over one star of the sheet, all landing workbooks and the feed.
+
+    Workbooks that can't be read are listed in the star's table of rejected files.
+    """
+    root, spec = new_work_folder(spark, "all-sources"), sales.sales_spec(spark, folder)
+    decoded = decode_workbooks(tables.workbook_files(spark, folder), sales.SHEET, SALES_COLUMNS)
+    sheet = normalize_headers(tables.sales_sheet(spark, folder))
+    sheet = sheet.unionByName(decoded.rows().drop("SOURCEPATH", "SHEETROW"))
+    listing = store.add_rows(split_star(sheet, spec), root, decoded.rejected(without_sheet=True))
+    apply_feed(spark, root, listing.name, tables.sales_feed(spark, folder), "sales_feed")
+    return kpi.kpi_report(join_star(store.load_star(spark, root, listing.name).star, counted=("PRODUCT",)))
+
+
 def feed_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _stored(spark, folder).star
     return ops.unknown_keys(ops.current_lines(tables.sales_feed(spark, folder)),
@@ -137,7 +154,7 @@ def read_star_across_republishes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _current_star_joined(spark: SparkSession, folder: str) -> DataFrame:
     root, listing = _republished(spark, folder)
-    return join_star(store.load_star(spark, root, listing.name).star)
+    return join_star(store.load_star(spark, root, listing.name).star, counted=("PRODUCT",))
 
 
 def current_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:

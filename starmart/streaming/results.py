@@ -45,8 +45,9 @@ class BatchLog:
         rows.write.parquet(f"{self.path}/{attempt}")
         hadoopfs.write_text_atomically(self.spark, f"{self.path}/_commits", attempt, "")
 
-    def rows(self) -> DataFrame:
-        folders = self.batches().values()
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The rows of all committed batches, or of those before one."""
+        folders = [folder for batch, folder in self.batches().items() if before is None or batch < before]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
