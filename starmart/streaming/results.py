@@ -48,6 +48,9 @@ class BatchLog:
     def rows(self, before: int | None = None) -> DataFrame:
         """The rows of all committed batches, or of those before one."""
         folders = [folder for batch, folder in self.batches().items() if before is None or batch < before]
+        return self.read(folders)
+
+    def read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
