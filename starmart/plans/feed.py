@@ -15,6 +15,7 @@ from starmart.plans import sales
 from starmart.plans.workbooks import SALES_COLUMNS
 from starmart.session import new_work_folder, saved
 from starmart.sources import store, tables
+from starmart.sources.monthly import MonthlySales
 from starmart.sources.totals import MonthlyTotals
 from starmart.sources.workbooks import decode_workbooks
 
@@ -93,6 +94,13 @@ def all_sources_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.kpi_report(join_star(store.load_star(spark, root, listing.name).star, counted=("PRODUCT",)))
 
 
+def publish_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the joined sales by month, apply the feed, and list what it did to each month."""
+    stored = MonthlySales(spark, new_work_folder(spark, "sales-by-month"))
+    stored.publish(sales.conformed_sales_star(spark, folder))
+    return stored.apply(tables.sales_feed(spark, folder))
+
+
 def feed_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _stored(spark, folder).star
     return ops.unknown_keys(ops.current_lines(tables.sales_feed(spark, folder)),
