@@ -4,12 +4,17 @@
   relative standard deviation of 1%, so estimates stay well inside 5%.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``)
   with accuracy 10,000: the rank error is at most n / 10,000.
+* Daily summaries hold mergeable sketches, so that any period is answered from its
+  days: HyperLogLog for distinct customers (relative standard deviation of 0.6%) and KLL for the median
+  (rank error below 1%).
 * Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import present
@@ -37,6 +42,35 @@ def revenue_quantiles_by_segment(joined: DataFrame) -> DataFrame:
                     F.col("q")[2].alias("P99")))
 
 
+def daily_summaries(joined: DataFrame) -> DataFrame:
+    """One row per day with orders: DAY, CUSTOMERS and REVENUES (sketches).  Rows of new days can be added later."""
+    dated = joined.where(F.col("ORDERDATE").isNotNull())
+    return dated.groupBy(F.col("ORDERDATE").cast("date").alias("DAY")).agg(
+        F.hll_sketch_agg("CUSTOMERID", F.lit(15)).alias("CUSTOMERS"),
+        F.kll_sketch_agg_double(present(F.col("REVENUE")), F.lit(800)).alias("REVENUES"))
+
+
+def trailing_estimates(summaries: DataFrame, periods: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Distinct customers and median line revenue of the last days, for every day: DAY, DAYS, CUSTOMERS, MEDIANREVENUE.
+
+    ``summaries`` holds one small row per calendar day, which a single task can merge.  Days without orders are
+    filled in; a period without any has 0 customers and no median.
+    """
+    days = summaries.agg(F.min("DAY").alias("a"), F.max("DAY").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b")).alias("DAY"))
+    every = days.join(summaries, "DAY", "left").withColumn("_n", F.unix_date("DAY"))
+
+    def period(length: int) -> DataFrame:
+        last = Window.orderBy("_n").rangeBetween(1 - length, 0)
+        merged = every.select("DAY", F.hll_union_agg("CUSTOMERS").over(last).alias("c"),
+                              F.kll_merge_agg_double("REVENUES").over(last).alias("r"))
+        return merged.select("DAY", F.lit(length).alias("DAYS"),
+                             F.coalesce(F.hll_sketch_estimate("c"), F.lit(0)).cast("double").alias("CUSTOMERS"),
+                             F.when(F.kll_sketch_get_n_double("r") > 0, F.kll_sketch_get_quantile_double("r", F.lit(0.5))).alias("MEDIANREVENUE"))
+
+    return reduce(DataFrame.unionByName, map(period, periods))
+
+
 def approx_heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Items holding at least ``share`` of the non-null rows, with estimated counts (LINES).
 

@@ -19,11 +19,11 @@ from starmart.functions.dates import convert_date_columns, date_columns, unreada
 from starmart.functions.headers import header_collision_table, header_table, normalize_headers, quote
 from starmart.functions.money import decimal_sum
 from starmart.functions.months import fill_month_gaps, month_label, month_start
-from starmart.operators import kpi, profile, timeline
+from starmart.operators import kpi, profile, sketches, timeline
 from starmart.operators.layout import StarSpec, problems_table, routing_table, spec_from_layout
 from starmart.operators.star import COPIES, Star, conformed_star, join_star, split_star
 from starmart.operators.star import dimension_key_conflicts as star_key_conflicts
-from starmart.session import new_work_folder, shared_folder
+from starmart.session import new_work_folder, saved, shared_folder
 from starmart.sources import hadoopfs, store, tables
 
 SHEET = "Sales"
@@ -207,6 +207,12 @@ def revenue_before_each_order(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("REVENUE90", F.col("REVENUE90").cast("double"))
 
 
+def active_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers and median line revenue of the last 7, 30 and 90 days, from stored daily summaries."""
+    summaries = saved(sketches.daily_summaries(conformed_sales_star(spark, folder)), "daily-summaries")
+    return sketches.trailing_estimates(summaries)
+
+
 def sales_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, reload, join and compute the six KPIs in one stacked table."""
     root = new_work_folder(spark, "report")
