@@ -22,6 +22,8 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    # Workers live on after a task; what Arrow holds in reserve would stay taken.
+    pa.default_memory_pool().release_unused()
 
 
 def picked(df: DataFrame, **columns: str) -> DataFrame:
