@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import decimal_sum, money_sum, present
 from starmart.functions.months import fill_month_gaps, fill_month_gaps_by_group, month_label, month_start
-from starmart.operators.star import COPIES
+from starmart.operators.star import COPIES, line_copies
 from starmart.session import shared_folder
 
 ORDERDATE = "ORDERDATE"
@@ -33,17 +33,13 @@ ORDERID = "ORDERID"
 RANK_SALT = 64
 
 
-def _copies(joined: DataFrame) -> Column:
-    return F.col(COPIES) if COPIES in joined.columns else F.lit(1).cast("bigint")
-
-
 def _revenue(joined: DataFrame) -> Column:
-    return money_sum(F.col(REVENUE), _copies(joined))
+    return money_sum(F.col(REVENUE), line_copies(joined))
 
 
 def _lines(joined: DataFrame, of: Column | None = None) -> Column:
     """The number of joined rows (for which ``of`` holds)."""
-    copies = _copies(joined)
+    copies = line_copies(joined)
     return F.coalesce(F.sum(copies if of is None else F.when(of, copies)), F.lit(0))
 
 
@@ -247,7 +243,7 @@ def null_group_keys(joined: DataFrame) -> DataFrame:
     for c in GROUP_COLUMNS:
         is_null = F.col(c).isNull()
         aggs.append(_lines(joined, is_null).alias(f"{c}__rows"))
-        aggs.append(money_sum(F.when(is_null, F.col(REVENUE)), _copies(joined)).alias(f"{c}__rev"))
+        aggs.append(money_sum(F.when(is_null, F.col(REVENUE)), line_copies(joined)).alias(f"{c}__rev"))
     wide = joined.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("GROUPCOLUMN"), F.col(f"{c}__rows").alias("NULLROWS"),
@@ -267,7 +263,7 @@ def sales_cube(joined: DataFrame) -> DataFrame:
     """
     month = month_start(F.col(ORDERDATE)).alias("MONTHSTART")
     orders = (joined.groupBy(*CUBE_COLUMNS[:3], month, ORDERID)
-              .agg(decimal_sum(F.col(REVENUE), _copies(joined)).alias("__rev")))
+              .agg(decimal_sum(F.col(REVENUE), line_copies(joined)).alias("__rev")))
     cube = orders.cube(*CUBE_COLUMNS).agg(
         F.grouping_id().alias("__all"), F.coalesce(F.sum("__rev"), F.lit(0)).cast("double").alias(REVENUE),
         F.countDistinct(ORDERID).alias("ORDERS"))
@@ -289,7 +285,7 @@ def kpi_report(joined: DataFrame, n: int = 10) -> DataFrame:
     POSITION, MONTHSTART, CUSTOMERSEGMENT, CUSTOMERID, CUSTOMERNAME, VALUE.
     """
     month = month_start(F.col(ORDERDATE)).alias("MONTHSTART")
-    base = joined.select(month, SEGMENT, CUSTOMERID, CUSTOMERNAME, ORDERID, REVENUE, _copies(joined).alias(COPIES))
+    base = joined.select(month, SEGMENT, CUSTOMERID, CUSTOMERNAME, ORDERID, REVENUE, line_copies(joined).alias(COPIES))
     sets = base.groupingSets([["MONTHSTART"], [SEGMENT], [CUSTOMERID, CUSTOMERNAME]],
                              "MONTHSTART", SEGMENT, CUSTOMERID, CUSTOMERNAME) \
         .agg(F.grouping_id().alias("__gid"), decimal_sum(F.col(REVENUE), F.col(COPIES)).alias("__rev"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import money_sum
+from starmart.operators.star import line_copies
 
 FEATURES = ["LIFETIMEREVENUE", "LIFETIMEORDERVOLUME", "ORDERS", "RECENCYDAYS"]
 
@@ -26,8 +27,8 @@ def customer_features(joined: DataFrame) -> DataFrame:
     last_day = F.lit(joined.agg(F.max(F.col("ORDERDATE").cast("date"))).first()[0]).cast("date")
     per_customer = (joined.where(F.col("CUSTOMERID").isNotNull())
                     .groupBy("CUSTOMERID")
-                    .agg(money_sum(F.col("REVENUE")).alias("LIFETIMEREVENUE"),
-                         F.count(F.lit(1)).cast("double").alias("LIFETIMEORDERVOLUME"),
+                    .agg(money_sum(F.col("REVENUE"), line_copies(joined)).alias("LIFETIMEREVENUE"),
+                         F.sum(line_copies(joined)).cast("double").alias("LIFETIMEORDERVOLUME"),
                          F.countDistinct("ORDERID").cast("double").alias("ORDERS"),
                          F.max(F.col("ORDERDATE").cast("date")).alias("LASTORDER")))
     return per_customer.withColumn(
@@ -51,7 +52,7 @@ def customer_segments(joined: DataFrame) -> DataFrame:
     """Each customer's most frequent segment, folded for case and spaces."""
     folded = F.initcap(F.lower(F.trim(F.col("CUSTOMERSEGMENT"))))
     counts = (joined.where(F.col("CUSTOMERID").isNotNull() & F.col("CUSTOMERSEGMENT").isNotNull())
-              .groupBy("CUSTOMERID", folded.alias("SEGMENT")).agg(F.count(F.lit(1)).alias("__n")))
+              .groupBy("CUSTOMERID", folded.alias("SEGMENT")).agg(F.sum(line_copies(joined)).alias("__n")))
     best = counts.groupBy("CUSTOMERID").agg(
         F.max(F.struct(F.col("__n"), F.col("SEGMENT"))).alias("__b"))
     return best.select("CUSTOMERID", F.col("__b.SEGMENT").alias("SEGMENT"))

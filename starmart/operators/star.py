@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.headers import normalize_headers, quote
@@ -91,6 +91,11 @@ def conformed_star(wide: DataFrame, spec: StarSpec) -> Star:
 COPIES = "LINECOPIES"
 
 
+def line_copies(joined: DataFrame) -> Column:
+    """How many joined rows each row stands for."""
+    return F.col(COPIES) if COPIES in joined.columns else F.lit(1).cast("bigint")
+
+
 def join_star(star: Star, only: list[str] | None = None, counted: tuple[str, ...] = ()) -> DataFrame:
     """Join the fact to each dimension (or to ``only`` those), in layout order.
 

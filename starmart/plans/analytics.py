@@ -20,12 +20,11 @@ def approx_distinct_orders_per_month(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_revenue_quantiles_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.revenue_quantiles_by_segment(sales.merged(spark, folder))
+    return sketches.revenue_quantiles_by_segment(sales.kpi_lines(spark, folder))
 
 
 def approx_top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
-    joined = sales.merged(spark, folder).where(F.col("CUSTOMERID").isNotNull())
-    return sketches.approx_heavy_hitters(joined, "CUSTOMERID", share=0.01)
+    return sketches.approx_heavy_hitters(sales.kpi_lines(spark, folder), "CUSTOMERID", share=0.01)
 
 
 def stratified_sample_lines(spark: SparkSession, folder: str, k: int = 100, seed: int = 7) -> DataFrame:
@@ -38,11 +37,11 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return learning.customer_clusters(sales.merged(spark, folder))
+    return learning.customer_clusters(sales.kpi_lines(spark, folder))
 
 
 def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return learning.segment_classifier(sales.merged(spark, folder))
+    return learning.segment_classifier(sales.kpi_lines(spark, folder))
 
 
 def _monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from starmart.operators.star import COPIES, Star, conformed_star, join_star, spl
 from starmart.operators.star import dimension_key_conflicts as star_key_conflicts
 from starmart.session import new_work_folder, saved, shared_folder
 from starmart.sources import hadoopfs, store, tables
+from starmart.sources.anonymise import anonymise_inactive
 
 SHEET = "Sales"
 
@@ -189,6 +190,17 @@ def conformed_sales_star(spark: SparkSession, folder: str) -> DataFrame:
     return join_star(store.load_star(spark, root, listing.name).star)
 
 
+def anonymise_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a star with one row per dimension key, remove the identity of customers without orders for a year, and join it."""
+    root = new_work_folder(spark, "anonymised")
+    star = conformed_star(tables.sales_sheet(spark, folder), sales_spec(spark, folder))
+    listing = store.publish_star(star, root)
+    left = anonymise_inactive(spark, root, listing.name)
+    if left:
+        raise RuntimeError(f"earlier tables still hold customers' identities: {left}")
+    return join_star(store.load_star(spark, root, listing.name).star)
+
+
 def orders_open_together(spark: SparkSession, folder: str) -> DataFrame:
     """Every order that was open for a time, with how many others of its customer were open then, and the next of them."""
     sheet = convert_date_columns(normalize_headers(tables.sales_sheet(spark, folder)))

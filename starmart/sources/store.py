@@ -279,6 +279,14 @@ def remove_replaced(spark: SparkSession, root: str, name: str, after: dt.timedel
     return expired
 
 
+def replaced_folders(spark: SparkSession, root: str, name: str, column: str) -> list[str]:
+    """Folders still on disk that hold ``column`` for earlier stars but not for the current one."""
+    folder = star_folder(root, name)
+    lists = [_table_list(spark, folder, g) for g in _generations(spark, folder)]
+    ever, now = ({f for one in some for t in one.tables if column in t.columns for f in t.folders()} for some in (lists, lists[-1:]))
+    return sorted(f for f in ever - now if hadoopfs.exists(spark, f))
+
+
 def branch_star(spark: SparkSession, root: str, name: str, new_root: str) -> TableList:
     """Start a star under ``new_root`` from the stored files of another, without copying them.
 
