@@ -7,9 +7,9 @@ micro-batch passes on the contents that it named, with their first arrival.
 A content that is named again comes again with the same arrival, so whatever takes the latest row
 of each order line is not misled by it.
 
-The rows go to one of two sinks: a :class:`BatchLog`, from which revenue,
-counts and top customers are read at any time, or the stored star, whose fact
-takes every batch as changes beside its base files.
+The rows go to one of three sinks: ``live_months.LiveMonths``, which keeps monthly totals up to date;
+a :class:`BatchLog`, from which revenue, counts and top customers can be counted at any time; or the
+stored star, whose fact takes every batch as changes beside its base files.
 """
 
 from __future__ import annotations
@@ -78,7 +78,12 @@ def monthly_lines(log: BatchLog) -> DataFrame:
 
 def monthly_lines_with_gaps(log: BatchLog) -> DataFrame:
     """Current lines per month from the first to the last that has any, empty months as 0."""
-    filled = fill_month_gaps(monthly_lines(log), "MONTHSTART", {"ORDERSPERMONTH": F.col("LINES")})
+    return with_empty_months(monthly_lines(log))
+
+
+def with_empty_months(months: DataFrame) -> DataFrame:
+    """MONTHSTART, MONTH and ORDERSPERMONTH from monthly LINES, with the months between them that have none."""
+    filled = fill_month_gaps(months, "MONTHSTART", {"ORDERSPERMONTH": F.col("LINES")})
     return filled.select("MONTHSTART", month_label(F.col("MONTHSTART")).alias("MONTH"), "ORDERSPERMONTH").orderBy("MONTHSTART")
 
 
