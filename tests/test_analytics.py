@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.months import month_start
-from starmart.operators import identity, sampling
+from starmart.operators import identity, learning, sampling
 from starmart.plans import analytics, sales
 
 
@@ -98,3 +98,12 @@ def test_forecast_shape(spark, folder):
     out = analytics.monthly_revenue_forecast(spark, folder).collect()
     assert sum(r.REVENUE is None for r in out) == 6
     assert all(r.FORECAST is not None and math.isfinite(r.FORECAST) for r in out)
+
+
+def test_counted_products_give_the_same_customer_features(spark, data_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    whole, counted = (sorted(map(tuple, learning.customer_features(lines(spark, small)).collect())) for lines in (sales.merged, sales.kpi_lines))
+    assert whole == counted
+    clusters = analytics.customer_clusters(spark, small).collect()
+    assert sorted(r.CUSTOMERID for r in clusters) == [row[0] for row in counted]
+    assert {r.CLUSTER for r in clusters} == {0, 1, 2, 3}
