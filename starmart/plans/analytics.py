@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.months import month_start
 from starmart.operators import baskets, customers, identity, kpi, learning, sampling, sketches
+from starmart.operators.star import join_star, with_version
 from starmart.plans import sales
-from starmart.sources import tables
+from starmart.sources import store, tables
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +29,13 @@ def approx_top_customers_by_volume(spark: SparkSession, folder: str) -> DataFram
 
 
 def stratified_sample_lines(spark: SparkSession, folder: str, k: int = 100, seed: int = 7) -> DataFrame:
-    joined = sales.merged(spark, folder)
-    return sampling.stratified_sample(joined, month_start(F.col("ORDERDATE")), k, seed)
+    """Up to ``k`` rows of the joined star from each month.
+
+    Products are only counted while rows are drawn, and joined to the lines that were."""
+    star = store.load_star(spark, *sales.stored_sales_star(spark, folder)).star
+    lines = join_star(star, counted=("PRODUCT",))
+    drawn = sampling.stratified_sample(lines, month_start(F.col("ORDERDATE")), k, seed)
+    return with_version(drawn, star, "PRODUCT", sampling.COPY)
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:

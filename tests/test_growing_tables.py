@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.star import join_star, split_star
+from starmart.operators.sampling import COPY, stratified_sample
+from starmart.operators.star import COPIES, join_star, split_star, with_version
 from tests.fixtures import d, edge_sheet, edge_spec
 
 
@@ -46,3 +47,12 @@ def test_dimension_with_most_attributes_is_joined_last(star, shuffled_joins):
     # A shuffle after that join would move the rows that it multiplies.
     last = next(line for line in plan(join_star(star)).splitlines() if "Join" in line)
     assert "PRODUCTID" in last and "CUSTOMERID" not in last.split("]")[0]
+
+
+def test_sample_draws_single_copies_of_counted_lines(star):
+    lines = join_star(star, counted=("PRODUCT",))
+    drawn = stratified_sample(lines, F.lit("all"), 50, seed=3)
+    assert COPIES not in drawn.columns and drawn.where(f"{COPY} > 300 OR {COPY} < 1").isEmpty()
+    rows = with_version(drawn, star, "PRODUCT", COPY)
+    assert rows.columns == join_star(star).columns
+    assert rows.count() == 50 and rows.exceptAll(join_star(star)).isEmpty()
