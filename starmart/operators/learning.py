@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import money_sum
 from starmart.operators.star import line_copies
+from starmart.session import saved
 
 FEATURES = ["LIFETIMEREVENUE", "LIFETIMEORDERVOLUME", "ORDERS", "RECENCYDAYS"]
 
@@ -38,7 +39,7 @@ def customer_features(joined: DataFrame) -> DataFrame:
 
 def customer_clusters(joined: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """CUSTOMERID, features and CLUSTER from k-means on standardised features."""
-    features = customer_features(joined)
+    features = saved(customer_features(joined), "customer-features")  # fitting reads them many times
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
@@ -71,6 +72,7 @@ def segment_classifier(joined: DataFrame, seed: int = 42) -> DataFrame:
     """
     data = customer_features(joined).join(customer_segments(joined), "CUSTOMERID") \
         .withColumn("HELDOUT", held_out("CUSTOMERID"))
+    data = saved(data, "customer-segments")  # fitting reads them many times
     indexer = StringIndexer(inputCol="SEGMENT", outputCol="__label", handleInvalid="keep").fit(data)
     pipeline = Pipeline(stages=[
         indexer,

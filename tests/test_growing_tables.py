@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import learning
 from starmart.operators.sampling import COPY, stratified_sample
 from starmart.operators.star import COPIES, join_star, split_star, with_version
 from tests.fixtures import d, edge_sheet, edge_spec
@@ -56,3 +57,8 @@ def test_sample_draws_single_copies_of_counted_lines(star):
     rows = with_version(drawn, star, "PRODUCT", COPY)
     assert rows.columns == join_star(star).columns
     assert rows.count() == 50 and rows.exceptAll(join_star(star)).isEmpty()
+
+
+def test_models_are_fitted_to_stored_features(star):
+    for found in (learning.customer_clusters(join_star(star), k=2), learning.segment_classifier(join_star(star))):
+        assert found.count() == 7 and "Join" not in plan(found)
