@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import learning
+from starmart.operators import kpi, learning
 from starmart.operators.sampling import COPY, stratified_sample
 from starmart.operators.star import COPIES, join_star, split_star, with_version
 from tests.fixtures import d, edge_sheet, edge_spec
@@ -59,6 +59,19 @@ def test_sample_draws_single_copies_of_counted_lines(star):
     assert rows.count() == 50 and rows.exceptAll(join_star(star)).isEmpty()
 
 
+def test_cube_counts_orders_without_a_copy_of_every_line_per_grouping(spark):
+    rows = [(1, d("2018-01-05"), "Garden", "North", "Retail", 1.5), (1, d("2018-01-05"), "Kitchen", "North", "Retail", 2.0),
+            (2, d("2018-01-06"), "Garden", "North", None, 4.0), (None, d("2018-01-06"), "Garden", "North", "Retail", 8.0)]
+    lines = spark.createDataFrame(rows, "ORDERID long, ORDERDATE timestamp_ntz, PRODUCTCATEGORY string, CUSTOMERREGION string, "
+                                        "CUSTOMERSEGMENT string, REVENUE double")
+    cube = kpi.sales_cube(lines)
+    assert "Expand" not in plan(cube)
+    found = {tuple(r)[:3]: (r.REVENUE, r.ORDERS) for r in cube.where("MONTHSTART IS NULL").collect()}
+    assert found[None, None, None] == found[None, "North", None] == (15.5, 2)
+    assert found["Garden", None, None] == (13.5, 2) and found["Garden", None, "Retail"] == (9.5, 1)
+    assert found[None, None, "Retail"] == (11.5, 1)
+
+
 def test_models_are_fitted_to_stored_features(star):
     for found in (learning.customer_clusters(join_star(star), k=2), learning.segment_classifier(join_star(star))):
         assert found.count() == 7 and "Join" not in plan(found)
