@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import kpi, learning
+from starmart.operators.profile import duplicate_line_report
 from starmart.operators.sampling import COPY, stratified_sample
 from starmart.operators.star import COPIES, join_star, split_star, with_version
+from starmart.sources.store import write_distinct_parquet
 from tests.fixtures import d, edge_sheet, edge_spec
 
 
@@ -59,6 +61,13 @@ def test_sample_draws_single_copies_of_counted_lines(star):
     assert rows.count() == 50 and rows.exceptAll(join_star(star)).isEmpty()
 
 
+def test_rows_that_seldom_repeat_are_shuffled_before_they_are_compared(spark, star, scratch):
+    sheet = edge_sheet(spark)
+    for rows in (star.fact, duplicate_line_report(sheet)):
+        assert "Aggregate" not in below_first_shuffle(rows)
+    assert write_distinct_parquet(sheet, f"{scratch}/rows").count() == sheet.distinct().count() == 7
+
+
 def test_cube_counts_orders_without_a_copy_of_every_line_per_grouping(spark):
     rows = [(1, d("2018-01-05"), "Garden", "North", "Retail", 1.5), (1, d("2018-01-05"), "Kitchen", "North", "Retail", 2.0),
             (2, d("2018-01-06"), "Garden", "North", None, 4.0), (None, d("2018-01-06"), "Garden", "North", "Retail", 8.0)]
