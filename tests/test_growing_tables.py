@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import kpi, learning
+from starmart.operators.feed import drop_resends
 from starmart.operators.profile import duplicate_line_report
 from starmart.operators.sampling import COPY, stratified_sample
 from starmart.operators.star import COPIES, join_star, split_star, with_version
@@ -68,6 +69,14 @@ def test_rows_that_seldom_repeat_are_shuffled_before_they_are_compared(spark, st
     assert write_distinct_parquet(sheet, f"{scratch}/rows").count() == sheet.distinct().count() == 7
 
 
+def test_resends_and_lines_of_a_feed_share_a_shuffle(spark):
+    feed = spark.createDataFrame([(1, 1, "insert", 1, 5, 2.0), (2, 2, "insert", 1, 5, 2.0), (3, 3, "update", 1, 5, float("nan"))],
+                                 "FEEDOFFSET long, RECEIVEDAT long, CHANGETYPE string, ORDERID long, PRODUCTID long, TOTAL double")
+    kept = drop_resends(feed)
+    assert sorted(r.FEEDOFFSET for r in kept.collect()) == [1, 3]
+    assert "Aggregate" not in below_first_shuffle(kept)
+
+
 def test_cube_counts_orders_without_a_copy_of_every_line_per_grouping(spark):
     rows = [(1, d("2018-01-05"), "Garden", "North", "Retail", 1.5), (1, d("2018-01-05"), "Kitchen", "North", "Retail", 2.0),
             (2, d("2018-01-06"), "Garden", "North", None, 4.0), (None, d("2018-01-06"), "Garden", "North", "Retail", 8.0)]
