@@ -50,7 +50,7 @@ def test_lines_without_product_are_joined_by_many_tasks(star, shuffled_joins):
 def test_dimension_with_most_attributes_is_joined_last(star, shuffled_joins):
     # A shuffle after that join would move the rows that it multiplies.
     last = next(line for line in plan(join_star(star)).splitlines() if "Join" in line)
-    assert "PRODUCTID" in last and "CUSTOMERID" not in last.split("]")[0]
+    assert "[coalesce(CUSTOMERID" in last  # customers have two attributes here, products and orders one
 
 
 def test_sample_draws_single_copies_of_counted_lines(star):
