@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.headers import normalize_headers
 from starmart.operators import kpi, learning
 from starmart.operators.feed import drop_resends
-from starmart.operators.profile import duplicate_line_report
+from starmart.operators.profile import duplicate_line_report, join_difference, multiset_difference
 from starmart.operators.sampling import COPY, stratified_sample
 from starmart.operators.star import COPIES, join_star, split_star, with_version
 from starmart.sources.store import write_distinct_parquet
@@ -93,3 +94,20 @@ def test_cube_counts_orders_without_a_copy_of_every_line_per_grouping(spark):
 def test_models_are_fitted_to_stored_features(star):
     for found in (learning.customer_clusters(join_star(star), k=2), learning.segment_classifier(join_star(star))):
         assert found.count() == 7 and "Join" not in plan(found)
+
+
+def test_rows_that_only_the_join_has_are_not_shuffled(spark, star, shuffled_joins):
+    joined = join_star(star)
+    sheet = joined.limit(5).unionByName(joined.limit(1).withColumn("REVENUE", F.lit(float("nan"))))
+    found = join_difference(star, sheet)
+    assert "Exchange" not in plan(found).split("Join", 1)[0]
+    known = multiset_difference(joined, sheet)
+    assert found.count() == known.count() and found.exceptAll(known).isEmpty()
+
+
+def test_join_difference_counts_equal_rows_of_the_tables(spark, star):
+    rows = normalize_headers(edge_sheet(spark)).distinct()
+    twice = split_star(rows, edge_spec())
+    twice.fact = twice.fact.unionByName(twice.fact)
+    found = join_difference(twice, rows.select(*join_star(twice).columns))
+    assert found.groupBy("SIDE", "COPIES").count().collect() == [("extra", 1, 7)]
