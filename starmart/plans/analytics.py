@@ -9,6 +9,7 @@ from starmart.functions.months import month_start
 from starmart.operators import baskets, customers, identity, kpi, learning, sampling, sketches
 from starmart.operators.star import join_star, with_version
 from starmart.plans import sales
+from starmart.session import saved
 from starmart.sources import store, tables
 
 
@@ -51,11 +52,8 @@ def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue by month, and whether the month has orders."""
-    joined = sales.kpi_lines(spark, folder)
-    months = joined.select(month_start(F.col("ORDERDATE")).alias("MONTHSTART")).distinct().withColumn("__o", F.lit(True))
-    return (kpi.revenue_by_month(joined).join(months, "MONTHSTART", "left")
-            .select("MONTHSTART", "REVENUE", F.coalesce("__o", F.lit(False)).alias("HASORDERS")))
+    """Revenue by month, and whether the month has orders; stored, since fitting reads it many times."""
+    return saved(kpi.monthly_series(sales.kpi_lines(spark, folder)), "monthly-revenue")
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from starmart.operators.feed import drop_resends
 from starmart.operators.profile import duplicate_line_report, join_difference, multiset_difference
 from starmart.operators.sampling import COPY, stratified_sample
 from starmart.operators.star import COPIES, join_star, split_star, with_version
+from starmart.plans import analytics
 from starmart.sources.store import write_distinct_parquet
 from tests.fixtures import d, edge_sheet, edge_spec
 
@@ -111,3 +112,7 @@ def test_join_difference_counts_equal_rows_of_the_tables(spark, star):
     twice.fact = twice.fact.unionByName(twice.fact)
     found = join_difference(twice, rows.select(*join_star(twice).columns))
     assert found.groupBy("SIDE", "COPIES").count().collect() == [("extra", 1, 7)]
+
+
+def test_forecast_is_fitted_to_stored_months(spark, data_dir):
+    assert "Join" not in plan(analytics.monthly_revenue_forecast(spark, f"{data_dir}/sf0.001"))
