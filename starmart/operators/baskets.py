@@ -14,12 +14,13 @@ def bought_together(lines: DataFrame, order_col: str = "ORDERID", product_col: s
     product are left out.
 
     The lines are shuffled once, by order; removing repeats and pairing both
-    use that partitioning.
+    use that partitioning.  Most pairs are rare, so they are shuffled before they are counted:
+    counting them first would only fill memory.
     """
     lines = lines.select(F.col(order_col).alias("__order"), F.col(product_col).alias("PRODUCTA")).dropna()
     baskets = lines.repartition("__order").distinct()
     pairs = (baskets.join(baskets.withColumnRenamed("PRODUCTA", "PRODUCTB"), "__order")
-             .where("PRODUCTA < PRODUCTB").groupBy("PRODUCTA", "PRODUCTB").agg(F.count("*").alias("ORDERS")))
+             .where("PRODUCTA < PRODUCTB").repartition("PRODUCTA", "PRODUCTB").groupBy("PRODUCTA", "PRODUCTB").agg(F.count("*").alias("ORDERS")))
     orders = lines.agg(F.countDistinct("__order")).first()[0]
     sold = baskets.groupBy("PRODUCTA").agg(F.count("*").alias("__a"))
     sold_too = sold.select(F.col("PRODUCTA").alias("PRODUCTB"), F.col("__a").alias("__b"))

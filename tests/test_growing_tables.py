@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.headers import normalize_headers
 from starmart.operators import kpi, learning
+from starmart.operators.baskets import bought_together
 from starmart.operators.feed import drop_resends
 from starmart.operators.profile import duplicate_line_report, join_difference, multiset_difference
 from starmart.operators.sampling import COPY, stratified_sample
@@ -114,5 +115,13 @@ def test_join_difference_counts_equal_rows_of_the_tables(spark, star):
     assert found.groupBy("SIDE", "COPIES").count().collect() == [("extra", 1, 7)]
 
 
+def test_pairs_are_shuffled_before_they_are_counted(spark, shuffled_joins):
+    lines = spark.createDataFrame([(1, 5), (1, 6), (1, 6), (2, 5), (2, 6), (3, 7)], "ORDERID long, PRODUCTID long")
+    found = bought_together(lines)
+    above = plan(found).split("SortMergeJoin [__order", 1)[0].rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in above
+    assert found.collect() == [(5, 6, 2, 2 * 3 / 2 / 2)]
+
+
 def test_forecast_is_fitted_to_stored_months(spark, data_dir):
     assert "Join" not in plan(analytics.monthly_revenue_forecast(spark, f"{data_dir}/sf0.001"))
