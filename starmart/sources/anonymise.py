@@ -4,8 +4,8 @@ Every inactive customer gets a new random id in all tables, and loses the name.
 values stay, so no sales figure changes.
 
 The new ids can't be traced back: they come from the order of random numbers, and no list of old and new
-ids is left.  Changed tables are also dealt and sorted anew by what
-their rows hold now, since their old places depended on the old ids.
+ids is left.  Changed rows are also dealt and sorted anew by what
+they hold now, since their old places depended on the old ids.  All other rows are copied without a shuffle.
 """
 
 from __future__ import annotations
@@ -25,13 +25,17 @@ from starmart.sources import hadoopfs, store
 FIRST_NEW_ID = 1 << 62
 
 
-def inactive_customers(star: Star, days: int = 365, customer: str = "CUSTOMERID", date: str = "ORDERDATE") -> DataFrame:
+def latest_orders(star: Star, customer: str = "CUSTOMERID", date: str = "ORDERDATE") -> DataFrame:
+    """OLDID and LATEST: the date of each customer's latest order."""
+    holding = [d for d, rows in star.dims.items() if date in rows.columns]
+    return join_star(star, only=holding).groupBy(F.col(customer).alias("OLDID")).agg(F.max(date).alias("LATEST"))
+
+
+def inactive_customers(latest: DataFrame, days: int = 365) -> DataFrame:
     """OLDID of customers whose latest order lies more than ``days`` before the latest of all.
 
-    Customers without any order date are not inactive.
+    ``latest`` is read twice, so store it first.  Customers without any order date are not inactive.
     """
-    holding = [d for d, rows in star.dims.items() if date in rows.columns]
-    latest = join_star(star, only=holding).groupBy(F.col(customer).alias("OLDID")).agg(F.max(date).alias("LATEST"))
     newest = F.broadcast(latest.agg(F.max("LATEST").alias("NEWEST")))  # one row
     return (latest.join(newest, F.col("LATEST") < F.col("NEWEST") - F.expr(f"INTERVAL {int(days)} DAYS"))
             .where("OLDID IS NOT NULL").select("OLDID"))
@@ -50,18 +54,22 @@ def with_new_ids(old: DataFrame, above: int | None) -> DataFrame:
 
 
 def replaced(rows: DataFrame, ids: DataFrame, customer: str, names: tuple[str, ...]) -> DataFrame:
-    """``rows`` with new ids and without the names of the customers in ``ids``, dealt and sorted by their new content."""
+    """``rows`` with new ids and without the names of the customers in ``ids``.
+
+    Rows that change are dealt and sorted by their new content; the others stay where they are.
+    """
     columns = []
     for name in rows.columns:
         value = F.col(quote(name))
         if name == customer:
-            value = F.coalesce("NEWID", value)
+            value = F.col("NEWID")
         elif name in names:
-            value = F.when(F.col("NEWID").isNull(), value)
+            value = F.lit(None).cast(rows.schema[name].dataType)
         columns.append(value.alias(name))
-    changed = rows.join(ids, F.col(quote(customer)) == F.col("OLDID"), "left").select(*columns)
+    theirs = F.col(quote(customer)) == F.col("OLDID")
+    changed = rows.join(ids, theirs).select(*columns)
     content = [F.col(quote(c)) for c in changed.columns]
-    return changed.repartition(*content).sortWithinPartitions(*content)
+    return rows.join(ids, theirs, "left_anti").unionByName(changed.repartition(*content).sortWithinPartitions(*content))
 
 
 def anonymise_inactive(spark: SparkSession, root: str, name: str, days: int = 365, customer: str = "CUSTOMERID",
@@ -80,7 +88,8 @@ def anonymise_inactive(spark: SparkSession, root: str, name: str, days: int = 36
             raise TypeError(f"{customer} of {table} is no bigint")
     work = new_work_folder(spark, "new-identities")
     try:
-        inactive_customers(store.load_star(spark, root, name).star, days, customer, date).write.parquet(f"{work}/old")
+        latest_orders(store.load_star(spark, root, name).star, customer, date).write.parquet(f"{work}/latest")
+        inactive_customers(spark.read.parquet(f"{work}/latest"), days).write.parquet(f"{work}/old")
         top = [rows.agg(F.max(customer)).first()[0] for rows in holding.values()]
         with_new_ids(spark.read.parquet(f"{work}/old"), max((n for n in top if n is not None), default=None)).write.parquet(f"{work}/new")
         ids = spark.read.parquet(f"{work}/new")

@@ -10,7 +10,7 @@ from starmart.operators.layout import StarSpec
 from starmart.operators.star import join_star, split_star
 from starmart.plans import sales
 from starmart.sources import store
-from starmart.sources.anonymise import FIRST_NEW_ID, anonymise_inactive, with_new_ids
+from starmart.sources.anonymise import FIRST_NEW_ID, anonymise_inactive, replaced, with_new_ids
 
 SPEC = StarSpec.of("Sales", {"CUSTOMER": [], "ORDER": ["ORDERDATE"]}, [])
 DAY = dt.datetime(2018, 6, 30, 12)
@@ -70,6 +70,14 @@ def test_new_ids_are_distinct_and_random(spark):
     assert 800 < rising < 1200
 
 
+def test_rows_of_active_customers_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(10, "Ann"), (12, "Cy"), (None, "?")], "CUSTOMERID long, CUSTOMERNAME string")
+    found = replaced(rows, spark.createDataFrame([(12, FIRST_NEW_ID)], "OLDID long, NEWID long").hint("broadcast"), "CUSTOMERID", ("CUSTOMERNAME",))
+    assert {tuple(r) for r in found.collect()} == {(10, "Ann"), (FIRST_NEW_ID, None), (None, "?")}
+    steps = found._jdf.queryExecution().sparkPlan().toString()
+    assert "RepartitionByExpression" not in steps.split("LeftAnti")[0] and "Exchange" not in steps.split("LeftAnti")[0]
+
+
 def test_sales_figures_stay(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plain, changed = sales.conformed_sales_star(spark, folder), sales.anonymise_inactive_customers(spark, folder)
