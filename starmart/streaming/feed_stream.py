@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.money import money_sum
 from starmart.functions.months import fill_month_gaps, month_label, month_start
-from starmart.operators.feed import OFFSET, RECEIVED, current_lines, drop_resends, in_line_order
+from starmart.operators.feed import OFFSET, RECEIVED, current_lines, drop_resends, first_arrivals, in_line_order
 from starmart.sources import store
 from starmart.streaming.results import BatchLog, compute
 from starmart.streaming.runs import run_available
@@ -50,14 +50,17 @@ def into_star(spark: SparkSession, root: str, name: str, feed_name: str) -> Call
 
 
 def run_feed_job(spark: SparkSession, landing: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                 files_per_batch: int = 1) -> None:
-    """Pass everything in ``landing`` to ``sink``.
+                 files_per_batch: int = 1, columns: tuple[str, ...] | None = None) -> None:
+    """Pass everything in ``landing`` to ``sink``: whole rows, or each line's key, arrival and ``columns``.
+
+    A sink that needs few columns should name them, since the state grows with them.
 
     Progress and state live in ``checkpoint``; running again with the same
     checkpoint resumes after the last completed batch.
     """
     feed = feed_stream(spark, landing, spark.read.parquet(landing).schema, files_per_batch)
-    run_available(drop_resends(feed).writeStream.outputMode("update").foreachBatch(sink)
+    fresh = drop_resends(feed) if columns is None else first_arrivals(feed, columns)
+    run_available(fresh.writeStream.outputMode("update").foreachBatch(sink)
                   .option("checkpointLocation", checkpoint))
 
 
@@ -108,9 +111,10 @@ def late_rows(stream: DataFrame, late_days: int = 7) -> DataFrame:
         F.floor(micros / F.lit(day)).cast("bigint").alias("DAYSLATE"))
 
 
-def run_late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, late_days: int = 7) -> DataFrame:
+def run_late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, late_days: int = 7,
+                  files_per_batch: int = 1) -> DataFrame:
     """Route late feed rows to their own Parquet table (exactly-once file sink)."""
     schema = spark.read.parquet(landing).schema
-    run_available(late_rows(feed_stream(spark, landing, schema), late_days).writeStream.format("parquet")
+    run_available(late_rows(feed_stream(spark, landing, schema, files_per_batch), late_days).writeStream.format("parquet")
                   .option("path", out).option("checkpointLocation", checkpoint))
     return spark.read.parquet(out)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from starmart.functions.money import SUM_TYPE, as_decimal
 from starmart.functions.months import month_start
 from starmart.operators.feed import CHANGE, LINE_KEY, OFFSET, RECEIVED
-from starmart.streaming.results import BatchLog
+from starmart.streaming.results import BatchLog, compute
 
 _COUNTED = T.StructType().add("MONTHSTART", "date").add("REVENUE", SUM_TYPE).add("LINES", "long")
 
@@ -28,6 +28,9 @@ class LiveMonths:
     A batch that comes again after a stop changes nothing, and one that stopped half-way is finished.
     """
 
+    #: What it needs of a line besides its key and arrival.
+    COLUMNS = (CHANGE, "ORDERDATE", "REVENUE")
+
     def __init__(self, spark: SparkSession, path: str, feed: T.StructType):
         keys = [feed[c] for c in (*LINE_KEY, RECEIVED, OFFSET)]
         self._lines = BatchLog(spark, f"{path}/lines", T.StructType([*keys, *_COUNTED.fields]))
@@ -38,14 +41,20 @@ class LiveMonths:
         return self._months.batches()
 
     def __call__(self, rows: DataFrame, batch: int) -> None:
+        if batch in self._lines.batches():
+            compute(rows)
+        else:
+            self._lines(self._latest_lines(rows), batch)
+        if batch not in self.batches():
+            self._months(self._changed_months(batch), batch)
+
+    def _latest_lines(self, rows: DataFrame) -> DataFrame:
         is_line = (F.col(CHANGE) != "delete") & F.col("ORDERDATE").isNotNull()
         counted = F.struct(RECEIVED, OFFSET, F.when(is_line, month_start(F.col("ORDERDATE"))).alias("MONTHSTART"),
                            F.when(is_line, F.coalesce(as_decimal(F.col("REVENUE")), F.lit(0))).otherwise(0).cast(SUM_TYPE).alias("REVENUE"),
                            is_line.cast("long").alias("LINES"))
         latest = rows.groupBy(*LINE_KEY).agg(F.max_by(counted, F.struct(RECEIVED, OFFSET)).alias("_now"))
-        self._lines(latest.select(*LINE_KEY, "_now.*"), batch)
-        if batch not in self.batches():
-            self._months(self._changed_months(batch), batch)
+        return latest.select(*LINE_KEY, "_now.*")
 
     def _changed_months(self, batch: int) -> DataFrame:
         now = self._lines.read([self._lines.batches()[batch]])

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from starmart.operators.feed import drop_resends, first_arrivals
 from starmart.streaming.live_months import LiveMonths
 
 SCHEMA = "FEEDOFFSET long, RECEIVEDAT timestamp_ntz, CHANGETYPE string, ORDERID long, PRODUCTID long, ORDERDATE timestamp_ntz, REVENUE double"
@@ -49,3 +50,15 @@ def test_months_equal_a_recount_after_every_batch(spark, scratch, monkeypatch):
         assert {r.MONTHSTART: (r.REVENUE, r.LINES) for r in live.months().collect()} == recount(so_far)
     changed = {(r.BATCH, r.MONTHSTART.month) for r in live.updates().collect()}
     assert changed == {(0, 7), (0, 8), (1, 7), (1, 8), (1, 9), (2, 7), (2, 9), (3, 7), (3, 9), (4, 8)}
+
+
+def test_short_rows_tell_the_same_contents_apart_as_whole_rows(spark):
+    schema = SCHEMA + ", TOTAL double"
+    rows = [(*row(1, "insert", 1, JUL, 5.0), None), (*row(2, "insert", 1, JUL, None), 5.0),  # the same value in another column
+            (*row(3, "insert", 1, JUL, 5.0), None), (*row(4, "insert", 2, JUL, float("nan")), 0.0),
+            (*row(5, "insert", 2, JUL, float("nan")), -0.0), (*row(6, "insert", 2, None, None, None), None), (*row(7, "delete", 2, None, None, None), None)]
+    feed = spark.createDataFrame(rows, schema)
+    short = first_arrivals(feed, LiveMonths.COLUMNS)
+    assert "TOTAL" not in short.columns
+    assert sorted(map(str, short.collect())) == sorted(map(str, drop_resends(feed).select(short.columns).collect()))
+    assert {r.FEEDOFFSET for r in short.collect()} == {1, 2, 4, 6, 7}
